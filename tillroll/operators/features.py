@@ -80,10 +80,11 @@ def anchor_of(customers: DataFrame, column: str = "last_ts") -> DataFrame:
     return customers.agg(F.max(column).alias("anchor"))
 
 
-def finish_features(customers: DataFrame, anchor: DataFrame | Column) -> DataFrame:
+def finish_features(customers: DataFrame, anchor: DataFrame | Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Turn per-customer rollup rows (spend, orders, last_ts) into feature columns.
 
-    ``anchor`` is a one-row frame with column ``anchor`` or a literal column.
+    ``anchor`` is a one-row frame with column ``anchor`` or a literal column;
+    ``keep`` names further columns (``anchor`` included) to carry along.
     """
     if isinstance(anchor, DataFrame):
         with_anchor = customers.crossJoin(F.broadcast(anchor.select("anchor")))
@@ -99,6 +100,7 @@ def finish_features(customers: DataFrame, anchor: DataFrame | Column) -> DataFra
         orders.alias("NumOrders"),
         F.try_divide(total, orders.cast("double")).alias("AvgOrderValue"),
         whole_days_between(F.col("last_ts"), anchor_col).alias("RecencyDays"),
+        *keep,
     )
 
 

@@ -1,6 +1,171 @@
-"""Placeholder."""
+"""Customer features kept current from invoice lines that arrive over time.
 
+The same batch step serves a Structured Streaming query (one step per
+micro-batch, through ``foreachBatch``) and scheduled incremental runs (one
+step per run, over the lines received since the previous run's cutoff).
 
+State, committed atomically per batch (see :mod:`tillroll.streaming.state`):
 
-def incremental_features_refresh_job(spark, tables_dir):
-    raise NotImplementedError
+* ``customers``: per customer, exact spend, number of distinct invoices and
+  latest invoice time. Replaced each batch by merging the batch's partial
+  totals into the previous totals (one join on the customer key).
+* ``invoices``: every (customer, invoice) pair already counted, appended per
+  batch and never rewritten. A late line of a known invoice adds its amount
+  but no order, so an invoice spread over several batches counts once.
+
+Features are derived from ``customers`` on read: RecencyDays uses the latest
+invoice time seen so far, so it moves as that anchor moves. After every line
+has been applied they equal a full rebuild over all lines. Late lines count
+whenever they arrive; repeated lines count each time, as in a rebuild.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from tillroll.operators.features import anchor_of, finish_features, identified_lines, invoice_rollup
+from tillroll.session import fresh_dir, session_is_utc
+from tillroll.sources.tables import read_invoice_lines
+from tillroll.streaming import state as st
+
+CUSTOMER_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("spend", T.DecimalType(38, 4)),
+        T.StructField("orders", T.LongType()),
+        T.StructField("last_ts", T.TimestampNTZType()),
+    ]
+)
+INVOICE_STATE_SCHEMA = T.StructType(
+    [T.StructField("customer_id", T.LongType()), T.StructField("invoice_no", T.StringType())]
+)
+
+# A batch with at most this many distinct (customer, invoice) pairs is
+# broadcast to find the pairs already counted, so the large pair history is
+# scanned in place instead of shuffled.
+BROADCAST_PAIRS_LIMIT = 2_000_000
+
+
+def _new_invoices(batch_pairs: DataFrame, seen: DataFrame) -> DataFrame:
+    keys = ["customer_id", "invoice_no"]
+    n = batch_pairs.count()
+    if n <= BROADCAST_PAIRS_LIMIT:
+        already = seen.join(F.broadcast(batch_pairs), keys, "left_semi")
+        return batch_pairs.join(already, keys, "left_anti")
+    return batch_pairs.join(seen, keys, "left_anti")
+
+
+def apply_lines(spark: SparkSession, lines: DataFrame, root: str, batch_id: int, note: dict | None = None) -> st.State:
+    """Fold one batch of raw lines into the feature state at ``root``.
+
+    Skips a batch already committed (same or lower ``batch_id``). Fails, and
+    commits nothing, when an identified line has invalid time text.
+    """
+    prev = st.current(spark, root)
+    if batch_id <= prev.batch_id:
+        return prev
+    ident = identified_lines(lines, zone_safe=not session_is_utc(spark))
+    inv = invoice_rollup(ident).persist()
+    pairs = inv.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no").persist()
+    seen = st.read_part(spark, prev, "invoices", INVOICE_STATE_SCHEMA)
+    new_pairs = _new_invoices(pairs, seen).persist()
+    new_orders = new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_orders"))
+    delta = (
+        inv.groupBy("customer_id")
+        .agg(F.sum("spend").alias("d_spend"), F.max("last_ts").alias("d_last"))
+        .join(new_orders, "customer_id", "left")
+    )
+    old = st.read_part(spark, prev, "customers", CUSTOMER_STATE_SCHEMA)
+    merged = old.join(delta, "customer_id", "full_outer").select(
+        "customer_id",
+        F.when(F.col("spend").isNull() & F.col("d_spend").isNull(), F.lit(None).cast("decimal(38,4)"))
+        .otherwise(F.coalesce("spend", F.lit(0).cast("decimal(38,4)")) + F.coalesce("d_spend", F.lit(0).cast("decimal(38,4)")))
+        .cast("decimal(38,4)")
+        .alias("spend"),
+        (F.coalesce("orders", F.lit(0)) + F.coalesce("new_orders", F.lit(0))).cast("long").alias("orders"),
+        F.greatest("last_ts", "d_last").alias("last_ts"),
+    )
+    customers_path = st.write_part(merged, root, "customers")
+    invoices_path = st.write_part(new_pairs, root, "invoices")
+    for df in (inv, pairs, new_pairs):
+        df.unpersist()
+    parts = {"customers": [customers_path], "invoices": [*prev.parts.get("invoices", []), invoices_path]}
+    return st.commit(spark, root, prev, batch_id, parts, json.dumps(note or {}, default=str))
+
+
+def current_features(spark: SparkSession, root: str) -> DataFrame:
+    """Features from the committed state, anchored at the latest invoice time seen."""
+    customers = st.read_part(spark, st.current(spark, root), "customers", CUSTOMER_STATE_SCHEMA)
+    return finish_features(customers, anchor_of(customers))
+
+
+def refresh_features(spark: SparkSession, lines: DataFrame, root: str, cutoff: dt.datetime) -> st.State:
+    """One incremental run: apply the lines received after the last run's cutoff, up to ``cutoff``.
+
+    The run's cutoff is recorded with the state. Repeating a run with the
+    same cutoff, or rerunning it after a failure, applies nothing twice.
+    """
+    prev = st.current(spark, root)
+    last_cut = json.loads(prev.note)["cutoff"] if prev.note else None
+    last_cut = dt.datetime.fromisoformat(last_cut) if last_cut else None
+    if last_cut is not None and cutoff <= last_cut:
+        return prev
+    window = F.col("received_at") <= F.lit(cutoff).cast("timestamp_ntz")
+    if last_cut is not None:
+        window = window & (F.col("received_at") > F.lit(last_cut).cast("timestamp_ntz"))
+    return apply_lines(spark, lines.where(window), root, prev.batch_id + 1, {"cutoff": cutoff.isoformat()})
+
+
+def run_cutoffs(lines: DataFrame, runs: int) -> list[dt.datetime]:
+    """``runs`` evenly spaced receive-time cutoffs, the last at the latest received_at."""
+    r = lines.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    lo, hi = r["lo"], r["hi"]
+    step = (hi - lo) / runs
+    return [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
+
+
+def incremental_features_refresh_job(spark: SparkSession, tables_dir: str, runs: int = 4, root: str | None = None) -> DataFrame:
+    """Refresh stored features in ``runs`` receive-time runs over the raw lines.
+
+    The last run's cutoff is the greatest received_at, so the final stored
+    features equal a full rebuild. The last run is repeated once to show it
+    changes nothing. Returns the stored features after the last run.
+    """
+    root = root or fresh_dir(spark, "features-state")
+    lines = read_invoice_lines(spark, tables_dir)
+    cutoffs = run_cutoffs(lines, runs)
+    for cut in cutoffs:
+        refresh_features(spark, lines, root, cut)
+    refresh_features(spark, lines, root, cutoffs[-1])
+    return current_features(spark, root)
+
+
+def start_feature_stream(
+    lines_stream: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Start a stream that folds each micro-batch of raw lines into the feature state.
+
+    Progress is checkpointed at ``checkpoint``; a restarted query resumes
+    after the last committed micro-batch, and a micro-batch replayed after a
+    failure is recognised by its id and skipped.
+    """
+    spark = lines_stream.sparkSession
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        apply_lines(spark, batch, root, batch_id, {"micro_batch": batch_id})
+
+    writer = lines_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    if query_name:
+        writer = writer.queryName(query_name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

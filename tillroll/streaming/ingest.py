@@ -1,5 +1,48 @@
-"""Placeholder."""
+"""Streaming ingest of raw invoice lines into the typed line table.
 
+Every micro-batch is parsed once and written twice: typed rows to
+``<out>/typed_lines/batch_id=<id>`` and lines with invalid time text, unchanged,
+to ``<out>/quarantine/batch_id=<id>``. Writing a micro-batch replaces exactly
+its own folders, so a micro-batch replayed after a failure rewrites the same
+rows instead of adding them again; with the query checkpoint this writes
+every source line once. No watermark is set, so no line is dropped for
+arriving late.
+"""
 
-def __getattr__(name):
-    raise AttributeError(name)
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tillroll.operators.ingest import TYPED_LINE_COLUMNS, parse_lines, quarantined_lines, typed_lines
+from tillroll.session import session_is_utc
+from tillroll.sources.tables import INVOICE_LINES_SCHEMA
+
+
+def ingest_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's typed rows and quarantined rows, replacing that batch's folders."""
+    spark = batch.sparkSession
+    parsed = parse_lines(batch, zone_safe=not session_is_utc(spark)).persist()
+    typed_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/typed_lines/batch_id={batch_id}")
+    quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+    parsed.unpersist()
+
+
+def start_ingest_stream(lines_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the streaming ingest; progress is checkpointed at ``checkpoint``."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(batch, out_dir, batch_id)
+
+    writer = lines_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_typed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed line table written so far, without the batch column."""
+    return spark.read.parquet(f"{out_dir}/typed_lines").select(*TYPED_LINE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/quarantine").select(*[f.name for f in INVOICE_LINES_SCHEMA.fields])

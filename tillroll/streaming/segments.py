@@ -1,5 +1,75 @@
-"""Placeholder."""
+"""Applying segment updates that arrive as a stream to the stored segment table.
 
+Each micro-batch is reduced to the latest row per customer and compared with
+the latest update already applied for that customer; only strictly newer
+rows (by ``updated_at``, then by the rest of the row, the same order the
+batch merge uses) are merged into the stored table. An older row that
+arrives late therefore never overwrites a newer one, and the final table
+equals the batch merge of all updates whatever the arrival order.
 
-def __getattr__(name):
-    raise AttributeError(name)
+The stored segments and the latest applied updates are committed together,
+per micro-batch, with the batch id; a replayed micro-batch is skipped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillroll.operators.merge import latest_updates, merge_segments
+from tillroll.sources.tables import SEGMENT_UPDATES_SCHEMA, SEGMENTS_SCHEMA
+from tillroll.streaming import state as st
+
+
+def _order_key(prefix: str = "") -> Column:
+    cols = ["updated_at", "total_spend", "num_orders", "avg_order_value", "recency_days", "cluster"]
+    return F.struct(*[F.col(f"{prefix}{c}") for c in cols])
+
+
+def initialize(spark: SparkSession, segments: DataFrame, root: str) -> st.State:
+    """Start the state from a stored segment table (no-op when already started)."""
+    prev = st.current(spark, root)
+    if prev.version >= 0:
+        return prev
+    path = st.write_part(segments.select(*SEGMENTS_SCHEMA.fieldNames()), root, "segments")
+    return st.commit(spark, root, prev, -1, {"segments": [path], "latest": []}, "initial")
+
+
+def apply_updates(spark: SparkSession, updates: DataFrame, root: str, batch_id: int) -> st.State:
+    """Merge one batch of update rows into the stored segments, newest-wins."""
+    prev = st.current(spark, root)
+    if batch_id <= prev.batch_id:
+        return prev
+    cand = latest_updates(updates.select(*SEGMENT_UPDATES_SCHEMA.fieldNames()))
+    applied = st.read_part(spark, prev, "latest", SEGMENT_UPDATES_SCHEMA)
+    old = applied.select(F.col("customer_id"), _order_key().alias("__old"))
+    newer = (
+        cand.join(old, "customer_id", "left")
+        .where(F.col("__old").isNull() | (_order_key() > F.col("__old")))
+        .drop("__old")
+        .persist()
+    )
+    stored = st.read_part(spark, prev, "segments", SEGMENTS_SCHEMA)
+    merged = merge_segments(stored, newer)
+    latest = applied.join(newer.select("customer_id"), "customer_id", "left_anti").unionByName(newer)
+    seg_path = st.write_part(merged, root, "segments")
+    latest_path = st.write_part(latest, root, "latest")
+    newer.unpersist()
+    return st.commit(spark, root, prev, batch_id, {"segments": [seg_path], "latest": [latest_path]}, f"batch {batch_id}")
+
+
+def stored_segments(spark: SparkSession, root: str) -> DataFrame:
+    return st.read_part(spark, st.current(spark, root), "segments", SEGMENTS_SCHEMA)
+
+
+def start_segment_stream(updates_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps the stored segment table current."""
+    spark = updates_stream.sparkSession
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        apply_updates(spark, batch, root, batch_id)
+
+    writer = updates_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -1,0 +1,84 @@
+"""Versioned multi-part state on shared storage, committed atomically.
+
+Incremental and streaming jobs keep several tables that must change together
+(for example per-customer totals and the set of invoices already counted).
+Each part is a list of Parquet folders; a commit appends one log row naming
+every part's folders together with the id of the batch it applied. Spark's
+job commit makes that row appear at once, so a reader, or a job restarted
+after a failure, sees either the state before a batch or after it.
+
+A batch whose id is not above the last committed id has already been
+applied and is skipped, which makes replays after a restart harmless.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+STATE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("parts", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+        T.StructField("note", T.StringType()),
+    ]
+)
+
+
+@dataclass
+class State:
+    version: int = -1
+    batch_id: int = -1
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    note: str | None = None
+
+
+def _log(root: str) -> str:
+    return f"{root.rstrip('/')}/_state_log"
+
+
+def current(spark: SparkSession, root: str) -> State:
+    """The last committed state, or an empty state before the first commit."""
+    try:
+        log = spark.read.schema(STATE_LOG_SCHEMA).parquet(_log(root))
+    except AnalysisException:
+        return State()
+    rows = log.orderBy(F.desc("version")).limit(1).collect()
+    if not rows:
+        return State()
+    r = rows[0]
+    return State(int(r["version"]), int(r["batch_id"]), {k: list(v) for k, v in (r["parts"] or {}).items()}, r["note"])
+
+
+def history(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(STATE_LOG_SCHEMA).parquet(_log(root))
+    except AnalysisException:
+        return None
+
+
+def write_part(df: DataFrame, root: str, name: str) -> str:
+    """Write one new folder of a part; it is not visible until committed."""
+    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_part(spark: SparkSession, state: State, name: str, schema: T.StructType) -> DataFrame:
+    paths = state.parts.get(name, [])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def commit(spark: SparkSession, root: str, previous: State, batch_id: int, parts: dict[str, list[str]], note: str | None = None) -> State:
+    """Commit the next state as one visible change."""
+    row = [(previous.version + 1, int(batch_id), parts, note)]
+    spark.createDataFrame(row, STATE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log(root))
+    return State(previous.version + 1, int(batch_id), parts, note)
