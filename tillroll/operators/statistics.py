@@ -169,7 +169,7 @@ def histogram_by(
         (F.col("lo") + F.col("bin").cast("double") * F.col("w")).alias("upper"),
         F.coalesce("n", F.lit(0)).cast("long").alias("count"),
     )
-    return out
+    return out.orderBy(*group, "bin")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
@@ -333,7 +333,10 @@ def correlations(df: DataFrame, columns: Sequence[str] | None = None, by: str |
             entries.append(F.struct(F.lit(columns[j]).alias("column_a"), F.lit(columns[i]).alias("column_b"), r.alias("r")))
     keep = ["Cluster"] if by else []
     return moments.select(*keep, F.explode(F.array(*entries)).alias("e")).select(
-        *keep, "e.column_a", "e.column_b", F.least(F.greatest(F.col("e.r"), F.lit(-1.0)), F.lit(1.0)).alias("r")
+        *keep,
+        "e.column_a",
+        "e.column_b",
+        F.when(F.col("e.r").isNotNull(), F.least(F.greatest(F.col("e.r"), F.lit(-1.0)), F.lit(1.0))).alias("r"),
     )
 
 
@@ -448,7 +451,7 @@ def _correlation_sql(by_cluster: bool) -> str:
                     f"regr_sxy({ya}, {xb}) / sqrt(regr_sxx({ya}, {xb}) * regr_syy({ya}, {xb})) END"
                 )
             parts.append(f"SELECT {key}'{a}' AS column_a, '{b}' AS column_b, CAST({r} AS DOUBLE) AS r FROM customer_segments{group}")
-    return f"SELECT {keep}column_a, column_b, least(greatest(r, -1.0), 1.0) AS r FROM (" + " UNION ALL ".join(parts) + ")"
+    return f"SELECT {keep}column_a, column_b, CASE WHEN r IS NOT NULL THEN least(greatest(r, -1.0), 1.0) END AS r FROM (" + " UNION ALL ".join(parts) + ")"
 
 
 # Pearson matrices of the numeric segment columns, whole table and per cluster, as DuckDB SQL.
