@@ -31,7 +31,7 @@ def test_latin1_roundtrip_keeps_every_value(spark, scratch):
     assert back.schema == df.schema
     expected = sorted((tuple(None if v == "" else v for v in r) for r in df.collect()), key=repr)
     assert sorted((tuple(r) for r in back.collect()), key=repr) == expected
-    raw = b"".join(open(p, "rb").read() for p in __import__("glob").glob(f"{scratch}/csv/*.csv"))
+    raw = b"".join(open(p, "rb").read() for p in __import__("glob").glob(f"{scratch}/csv/data-*/*.csv"))
     assert "CAFÉ".encode("latin-1") in raw and b'"LAMP 12"", RED"' in raw
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.timeparse import invalid_time_text, parse_invoice_time
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA, RAW_LINE_COLUMNS, require_columns
@@ -21,6 +22,13 @@ TYPED_LINE_COLUMNS = (
     "received_at",
 )
 
+TYPED_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField(name, T.TimestampNTZType() if name == "invoice_ts" else INVOICE_LINES_SCHEMA[name].dataType)
+        for name in TYPED_LINE_COLUMNS
+    ]
+)
+
 
 def parse_lines(raw: DataFrame, zone_safe: bool = False) -> DataFrame:
     """Raw lines (matched by name) with every declared column plus ``invoice_ts``.

@@ -21,7 +21,7 @@ from tillroll.operators.summaries import FEATURE_TO_SEGMENT_NAMES, as_segment_co
 from tillroll.plans.features import build_features
 from tillroll.session import fresh_dir, work_dir
 from tillroll.sources import store
-from tillroll.sources.files import write_csv
+from tillroll.sources.files import csv_write_options
 from tillroll.sources.tables import FEATURES_SCHEMA, RAW_LINE_COLUMNS, read_invoice_lines, read_segments, require_columns
 
 log = logging.getLogger(__name__)
@@ -46,11 +46,11 @@ def customer_segmentation(features: DataFrame, out_dir: str, k: int = sg.DEFAULT
     for customers missing a feature).
     """
     elbow = sg.elbow_curve(features, max_k=max_k, seed=seed)
-    write_csv(elbow, f"{out_dir}/elbow_curve", single_file=True, order_by="k")
+    store.replace(elbow, f"{out_dir}/elbow_curve", fmt="csv", options=csv_write_options(), single_file=True, order_by=["k"])
     clustered, result = sg.segment_customers(features, k=k, seed=seed)
     log.info("cluster sizes %s, inertia %s", result.sizes, result.inertia)
-    clustered.write.mode("overwrite").parquet(f"{out_dir}/segments")
-    return features.sparkSession.read.parquet(f"{out_dir}/segments")
+    store.replace(clustered, f"{out_dir}/segments", SEGMENTATION_SCHEMA, note="segments")
+    return store.read(features.sparkSession, f"{out_dir}/segments")
 
 
 def customer_segmentation_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,9 +78,10 @@ def fresh_cluster_summary(segments: DataFrame, out_dir: str) -> DataFrame:
     """
     seg = as_segment_columns(segments)
     clusters = cluster_summary(seg)
-    write_csv(clusters, f"{out_dir}/summary_metrics", single_file=True, order_by="Cluster")
-    write_csv(segment_summary(seg), f"{out_dir}/segment_summary", single_file=True)
-    return seg.sparkSession.read.options(header="true").schema(clusters.schema).csv(f"{out_dir}/summary_metrics").orderBy("Cluster")
+    opts = csv_write_options()
+    store.replace(clusters, f"{out_dir}/summary_metrics", fmt="csv", options=opts, single_file=True, order_by=["Cluster"])
+    store.replace(segment_summary(seg), f"{out_dir}/segment_summary", fmt="csv", options=opts, single_file=True)
+    return store.read(seg.sparkSession, f"{out_dir}/summary_metrics").orderBy("Cluster")
 
 
 def fresh_cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,18 +93,18 @@ def fresh_cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def etl_full_run(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """The main run: features → stored features → segmentation → stored segments.
 
-    Writes ``features`` (CSV file), replaces the stored ``features_table``,
-    writes the elbow curve, writes ``segments`` and replaces the stored
-    ``segments_table``. Any failure stops the run; no later step runs. A rerun
+    Replaces the stored ``features_table``, writes the ``features`` CSV file,
+    writes the elbow curve and the ``segments`` file, and replaces the stored
+    ``segments_table``; each file is a new version of its stored folder. Any failure stops the run; no later step runs. A rerun
     on the same input leaves the same stored contents.
     """
     require_columns(lines, RAW_LINE_COLUMNS)
     features_table = f"{out_dir}/features_table"
     store.replace(customer_features(lines), features_table, FEATURES_SCHEMA, note="full run")
     features = store.read(spark, features_table)
-    write_csv(features, f"{out_dir}/features")
+    store.replace(features, f"{out_dir}/features", fmt="csv", options=csv_write_options())
     segments = customer_segmentation(features, out_dir)
-    write_csv(segments, f"{out_dir}/segments_csv")
+    store.replace(segments, f"{out_dir}/segments_csv", fmt="csv", options=csv_write_options())
     segments_table = f"{out_dir}/segments_table"
     store.replace(segments, segments_table, SEGMENTATION_SCHEMA, note="full run")
     return store.read(spark, segments_table)

@@ -43,6 +43,7 @@ from tillroll.operators.features import (
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.plans.features import build_features
 from tillroll.session import session_is_utc, work_dir
+from tillroll.sources import store
 from tillroll.sources.tables import read_invoice_lines
 
 log = logging.getLogger(__name__)
@@ -109,9 +110,9 @@ def churn_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     scored, auc = churn_model(churn_training_set(lines, zone_safe=not session_is_utc(spark)))
     out_dir = out_dir or work_dir(spark, "churn_model")
     log.info("churn model held-out AUC %.4f", auc)
-    scored.write.mode("overwrite").parquet(f"{out_dir}/scores")
-    spark.createDataFrame([(auc,)], "held_out_auc double").write.mode("overwrite").json(f"{out_dir}/metrics")
-    return spark.read.parquet(f"{out_dir}/scores")
+    store.replace(scored, f"{out_dir}/scores", note="churn scores")
+    store.replace(spark.createDataFrame([(auc,)], "held_out_auc double"), f"{out_dir}/metrics", note="held-out AUC")
+    return store.read(spark, f"{out_dir}/scores")
 
 
 def clv_estimate(

@@ -14,7 +14,8 @@ from tillroll.operators import reporting as rep
 from tillroll.operators import statistics as st
 from tillroll.operators import summaries as sm
 from tillroll.session import work_dir
-from tillroll.sources.files import write_csv
+from tillroll.sources import store
+from tillroll.sources.files import csv_write_options
 from tillroll.sources.tables import read_segments
 
 
@@ -45,15 +46,16 @@ def approx_cluster_profile_job(spark: SparkSession, tables_dir: str) -> DataFram
 def summary_export(segments: DataFrame, out_dir: str) -> DataFrame:
     """Write the cluster summary (ordered by cluster) and the segment summary as CSV files.
 
-    Both files replace older output, each as one part. Returns the cluster
+    Each file is a new version of its stored folder, replacing the older
+    output as one visible change, in one part. Returns the cluster
     summary as written.
     """
     clusters = sm.cluster_summary(segments)
     segments_by_name = sm.segment_summary(segments)
-    write_csv(clusters, f"{out_dir}/summary_metrics", single_file=True, order_by="Cluster")
-    write_csv(segments_by_name, f"{out_dir}/segment_summary", single_file=True, order_by="Segment")
-    spark = segments.sparkSession
-    return spark.read.options(header="true").schema(clusters.schema).csv(f"{out_dir}/summary_metrics").orderBy("Cluster")
+    opts = csv_write_options()
+    store.replace(clusters, f"{out_dir}/summary_metrics", fmt="csv", options=opts, single_file=True, order_by=["Cluster"])
+    store.replace(segments_by_name, f"{out_dir}/segment_summary", fmt="csv", options=opts, single_file=True, order_by=["Segment"])
+    return store.read(segments.sparkSession, f"{out_dir}/summary_metrics").orderBy("Cluster")
 
 
 def summary_export_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -193,12 +195,12 @@ def exploration_tables(segments: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each named table as Parquet under ``out_dir`` and return (table, path, rows)."""
+    """Store each named table as a new version under ``out_dir``; return (table, path, rows)."""
     rows = []
     for name, df in tables.items():
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        rows.append((name, path, spark.read.parquet(path).count()))
+        store.replace(df, path, note=name)
+        rows.append((name, path, store.read(spark, path).count()))
     return spark.createDataFrame(rows, "table string, path string, rows long")
 
 

@@ -3,7 +3,8 @@
 A stored table is a folder on the cluster's shared file system::
 
     <root>/_log/      one small Parquet file per committed change
-    <root>/<data-id>/ Parquet data written by one change
+    <root>/<data-id>/ data written by one change (Parquet, or CSV for files
+                      that people open)
 
 Each log row names the version, the data folders that make up the table at
 that version, and the table's declared schema (its definition). A change
@@ -37,6 +38,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("schema_json", T.StringType()),
         T.StructField("operation", T.StringType()),
         T.StructField("note", T.StringType()),
+        T.StructField("format", T.StringType()),
+        T.StructField("options", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -48,6 +51,20 @@ class Version:
     schema: T.StructType
     operation: str
     note: str | None
+    format: str = "parquet"
+    options: dict[str, str] | None = None
+
+
+def _version_of(r) -> Version:
+    return Version(
+        version=int(r["version"]),
+        paths=list(r["paths"]),
+        schema=T.StructType.fromJson(json.loads(r["schema_json"])),
+        operation=r["operation"],
+        note=r["note"],
+        format=r["format"] or "parquet",
+        options=dict(r["options"] or {}),
+    )
 
 
 def _log_path(root: str) -> str:
@@ -68,16 +85,7 @@ def current(spark: SparkSession, root: str) -> Version | None:
     if log is None:
         return None
     rows = log.orderBy(F.desc("version")).limit(1).collect()
-    if not rows:
-        return None
-    r = rows[0]
-    return Version(
-        version=int(r["version"]),
-        paths=list(r["paths"]),
-        schema=T.StructType.fromJson(json.loads(r["schema_json"])),
-        operation=r["operation"],
-        note=r["note"],
-    )
+    return _version_of(rows[0]) if rows else None
 
 
 def exists(spark: SparkSession, root: str) -> bool:
@@ -91,20 +99,26 @@ def read(spark: SparkSession, root: str, version: int | None = None) -> DataFram
     else:
         log = history(spark, root)
         rows = [] if log is None else log.where(F.col("version") == version).collect()
-        v = (
-            Version(int(rows[0]["version"]), list(rows[0]["paths"]), T.StructType.fromJson(json.loads(rows[0]["schema_json"])), rows[0]["operation"], rows[0]["note"])
-            if rows
-            else None
-        )
+        v = _version_of(rows[0]) if rows else None
     if v is None:
         raise FileNotFoundError(f"no stored table at {root}" + (f" version {version}" if version is not None else ""))
     if not v.paths:
         return spark.createDataFrame([], v.schema)
-    return spark.read.schema(v.schema).parquet(*v.paths)
-
-
-def _commit(spark: SparkSession, root: str, version: int, paths: Sequence[str], schema: T.StructType, operation: str, note: str | None) -> None:
-    row = [(version, list(paths), json.dumps(schema.jsonValue()), operation, note)]
+    return spark.read.format(v.format).options(**(v.options or {})).schema(v.schema).load(v.paths)
+
+
+def _commit(
+    spark: SparkSession,
+    root: str,
+    version: int,
+    paths: Sequence[str],
+    schema: T.StructType,
+    operation: str,
+    note: str | None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> None:
+    row = [(version, list(paths), json.dumps(schema.jsonValue()), operation, note, fmt, dict(options or {}))]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
 
 
@@ -115,9 +129,9 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _write_data(df: DataFrame, root: str) -> str:
+def _write_data(df: DataFrame, root: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
     path = f"{root.rstrip('/')}/data-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
     return path
 
 
@@ -130,15 +144,32 @@ def create(spark: SparkSession, root: str, schema: T.StructType, note: str | Non
     return current(spark, root)
 
 
-def replace(df: DataFrame, root: str, schema: T.StructType | None = None, note: str | None = None) -> Version:
+def replace(
+    df: DataFrame,
+    root: str,
+    schema: T.StructType | None = None,
+    note: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    single_file: bool = False,
+    order_by: Sequence[str] | None = None,
+) -> Version:
     """Replace the whole content as one visible change, keeping the definition.
 
-    The table is created with ``schema`` (default: the rows' schema) when absent.
+    The table is created with ``schema`` (default: the rows' schema) when
+    absent. ``fmt`` and ``options`` choose the file format of this version
+    (Parquet by default, CSV for files people open); ``single_file`` writes
+    one part, in ``order_by`` order, and suits small outputs only.
     """
     spark = df.sparkSession
     v = current(spark, root) or create(spark, root, schema or df.schema, note)
-    path = _write_data(_conform(df, v.schema), root)
-    _commit(spark, root, v.version + 1, [path], v.schema, "replace", note)
+    rows = _conform(df, v.schema)
+    if order_by:
+        rows = rows.orderBy(*order_by)
+    if single_file:
+        rows = rows.coalesce(1)
+    path = _write_data(rows, root, fmt, options)
+    _commit(spark, root, v.version + 1, [path], v.schema, "replace", note, fmt, options)
     return current(spark, root)
 
 

@@ -1,12 +1,12 @@
 """Streaming ingest of raw invoice lines into the typed line table.
 
-Every micro-batch is parsed once and written twice: typed rows to
-``<out>/typed_lines/batch_id=<id>`` and lines with invalid time text, unchanged,
-to ``<out>/quarantine/batch_id=<id>``. Writing a micro-batch replaces exactly
-its own folders, so a micro-batch replayed after a failure rewrites the same
-rows instead of adding them again; with the query checkpoint this writes
-every source line once. No watermark is set, so no line is dropped for
-arriving late.
+Every micro-batch is parsed once and written twice: typed rows to a new
+``typed`` folder and lines with invalid time text, unchanged, to a new
+``quarantine`` folder. Both folders are committed together with the
+micro-batch id (see :mod:`tillroll.streaming.state`); a micro-batch replayed
+after a failure is recognised by its id and skipped, so with the query
+checkpoint every source line is written once. No watermark is set, so no
+line is dropped for arriving late.
 """
 
 from __future__ import annotations
@@ -14,18 +14,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.ingest import TYPED_LINE_COLUMNS, parse_lines, quarantined_lines, typed_lines
+from tillroll.operators.ingest import TYPED_LINES_SCHEMA, parse_lines, quarantined_lines, typed_lines
 from tillroll.session import session_is_utc
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
+from tillroll.streaming import state as st
 
 
-def ingest_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's typed rows and quarantined rows, replacing that batch's folders."""
+def ingest_batch(batch: DataFrame, out_dir: str, batch_id: int) -> st.State:
+    """Write and commit one micro-batch's typed and quarantined rows."""
     spark = batch.sparkSession
+    prev = st.current(spark, out_dir)
+    if batch_id <= prev.batch_id:
+        return prev
     parsed = parse_lines(batch, zone_safe=not session_is_utc(spark)).persist()
-    typed_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/typed_lines/batch_id={batch_id}")
-    quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+    typed_path = st.write_part(typed_lines(parsed), out_dir, "typed")
+    quarantine_path = st.write_part(quarantined_lines(parsed), out_dir, "quarantine")
     parsed.unpersist()
+    parts = {
+        "typed": [*prev.parts.get("typed", []), typed_path],
+        "quarantine": [*prev.parts.get("quarantine", []), quarantine_path],
+    }
+    return st.commit(spark, out_dir, prev, batch_id, parts, f"micro-batch {batch_id}")
 
 
 def start_ingest_stream(lines_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -40,9 +49,10 @@ def start_ingest_stream(lines_stream: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_typed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The typed line table written so far, without the batch column."""
-    return spark.read.parquet(f"{out_dir}/typed_lines").select(*TYPED_LINE_COLUMNS)
+    """The typed line table committed so far."""
+    return st.read_part(spark, st.current(spark, out_dir), "typed", TYPED_LINES_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine").select(*[f.name for f in INVOICE_LINES_SCHEMA.fields])
+    """The quarantined raw lines committed so far."""
+    return st.read_part(spark, st.current(spark, out_dir), "quarantine", INVOICE_LINES_SCHEMA)
