@@ -9,6 +9,7 @@ from tillroll.functions.money import (
     exact_line_amount,
     line_amount,
     money_sum,
+    money_value,
     round_half_even,
 )
 from tillroll.functions.labels import churn_label, exact_label_is
@@ -29,6 +30,7 @@ __all__ = [
     "invalid_time_text",
     "line_amount",
     "money_sum",
+    "money_value",
     "parse_invoice_time",
     "require_valid_time",
     "round_half_even",

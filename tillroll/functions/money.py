@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scale used when money is summed exactly; four decimals hold every price
-# the shop system prints (two decimals) with room for unit fractions.
+# Money is summed exactly as whole units of 1/10,000: four decimals hold
+# every price the shop system prints (two decimals) with room for fractions.
 MONEY_SCALE = 4
+MONEY_UNIT = 10**MONEY_SCALE
 
 
 def _col(c: Column | str) -> Column:
@@ -22,22 +23,28 @@ def line_amount(quantity: Column | str = "quantity", unit_price: Column | str =
     return _col(quantity).cast("double") * _col(unit_price).cast("double")
 
 
-def exact_line_amount(
-    quantity: Column | str = "quantity",
-    unit_price: Column | str = "unit_price",
-    scale: int = MONEY_SCALE,
-) -> Column:
-    """quantity × unit_price as a decimal, so that sums do not depend on row order."""
-    return _col(unit_price).cast(f"decimal(18,{scale})") * _col(quantity).cast("decimal(20,0)")
+def exact_line_amount(quantity: Column | str = "quantity", unit_price: Column | str = "unit_price") -> Column:
+    """quantity × unit_price as a whole number of 1/10,000 units (bigint).
 
+    The price is rounded half up to four decimals, as a cast to
+    ``decimal(18,4)`` would. Integer sums are exact and do not depend on row
+    order or partitioning, and they stay in Spark's fast fixed-width
+    aggregation buffers (a ``decimal(38,4)`` sum would use big-decimal
+    objects). An amount or a sum beyond the bigint range fails the job under
+    ANSI mode instead of wrapping.
+    """
+    price_units = F.round(_col(unit_price).cast("double") * F.lit(float(MONEY_UNIT)), 0).cast("long")
+    return price_units * _col(quantity).cast("long")
 
-def money_sum(amount: Column | str) -> Column:
-    """Exact sum of decimal amounts, 0 when every amount is NULL, as double.
 
-    Summing in decimal makes the total independent of partitioning and
-    arrival order; the conversion to double happens once, at the end.
-    """
-    return F.coalesce(F.sum(_col(amount)), F.lit(0).cast("decimal(38,4)")).cast("double")
+def money_value(units: Column | str) -> Column:
+    """A sum of 1/10,000 units as a double amount, 0 when NULL; rounded once, correctly."""
+    return F.coalesce(_col(units), F.lit(0).cast("long")).cast("double") / F.lit(float(MONEY_UNIT))
+
+
+def money_sum(amount: Column | str) -> Column:
+    """Exact sum of :func:`exact_line_amount` units as a double amount, 0 when all are NULL."""
+    return money_value(F.sum(_col(amount)))
 
 
 def round_half_even(value: Column | str, places: int = 2) -> Column:

@@ -32,13 +32,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact_line_amount
+from tillroll.functions.money import exact_line_amount, money_value
 from tillroll.functions.timeparse import parse_invoice_time, require_valid_time, whole_days_between
 from tillroll.sources.tables import RAW_LINE_COLUMNS, require_columns
 
 
 def identified_lines(lines: DataFrame, zone_safe: bool = False) -> DataFrame:
-    """Lines that carry a customer, with parsed ``invoice_ts`` and exact ``amount``.
+    """Lines that carry a customer, with parsed ``invoice_ts`` and exact ``amount`` (1/10,000 units).
 
     Anonymous lines are dropped first, so their time text never matters. An
     identified line whose time text is present but invalid fails the job.
@@ -92,7 +92,7 @@ def finish_features(customers: DataFrame, anchor: DataFrame | Column, keep: tupl
     else:
         with_anchor = customers
         anchor_col = anchor
-    total = F.coalesce(F.col("spend"), F.lit(0).cast("decimal(38,4)")).cast("double")
+    total = money_value("spend")
     orders = F.col("orders").cast("long")
     return with_anchor.select(
         F.col("customer_id").alias("CustomerID"),

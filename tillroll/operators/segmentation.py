@@ -18,6 +18,7 @@ map-side combined aggregation of k rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -34,6 +35,10 @@ Z_COLUMNS = ("z_total_spend", "z_num_orders", "z_avg_order_value", "z_recency_da
 DEFAULT_K = 4
 DEFAULT_SEED = 42
 DEFAULT_MAX_K = 10  # the elbow sweep covers k = 2 .. max_k - 1
+# Rows per k-means partition: four doubles and a vector per row, so a few
+# hundred thousand rows keep each task well inside executor memory while
+# small customer tables are not spread over many near-empty tasks.
+ROWS_PER_PARTITION = 200_000
 
 
 def standardize(
@@ -116,6 +121,30 @@ def _cluster_stats(assigned: DataFrame, label: Column, dist: Column, moved: Colu
     return {r["__l"]: r for r in rows}
 
 
+def prepare_points(
+    scored: DataFrame,
+    z_cols: Sequence[str] = Z_COLUMNS,
+    key: str = "CustomerID",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Rows with complete z-scores, laid out for k-means and persisted.
+
+    Hash-partitioned by ``key`` into a number of partitions that follows
+    from the row count alone (about ``ROWS_PER_PARTITION`` rows each) and
+    sorted within them, so MLlib's seeded initialisation sees the same
+    layout on every run of the same input, whatever the cluster size; the
+    feature vector is assembled once for all fits.
+    """
+    complete = F.lit(True)
+    for c in z_cols:
+        complete = complete & F.col(c).isNotNull()
+    rows = scored.where(complete)
+    parts = partitions or max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    laid_out = rows.repartition(parts, key).sortWithinPartitions(key)
+    points = VectorAssembler(inputCols=list(z_cols), outputCol="__features").transform(laid_out)
+    return points.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def kmeans_fixed_point(
     scored: DataFrame,
     k: int = DEFAULT_K,
@@ -124,6 +153,7 @@ def kmeans_fixed_point(
     key: str = "CustomerID",
     max_iter: int = 300,
     partitions: int | None = None,
+    prepared: bool = False,
 ) -> KMeansResult:
     """Partition rows with non-null z-scores into k non-empty clusters at a k-means fixed point.
 
@@ -132,28 +162,16 @@ def kmeans_fixed_point(
     refinement step is one pass: it assigns every row to the nearest mean of
     the current partition and, in the same aggregation, counts the rows that
     would move and collects the next means. A step where nothing moves proves
-    the fixed point.
+    the fixed point. ``prepared=True`` takes rows from :func:`prepare_points`.
     """
-    spark = scored.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    complete = F.lit(True)
-    for c in z_cols:
-        complete = complete & F.col(c).isNotNull()
-    data = (
-        scored.where(complete)
-        .repartition(parts, key)
-        .sortWithinPartitions(key)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    data = scored if prepared else prepare_points(scored, z_cols, key, partitions)
     n = data.count()
     if n < k:
-        data.unpersist()
         raise ValueError(f"k-means needs at least {k} customers with all features; found {n}")
 
-    vectors = VectorAssembler(inputCols=list(z_cols), outputCol="__features").transform(data)
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__features", predictionCol="__mllib"
-    ).fit(vectors)
+    ).fit(data)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centers) < k:  # MLlib may return fewer centres when points coincide
         centers.append(centers[-1])
@@ -197,43 +215,79 @@ def kmeans_fixed_point(
     mapping = F.create_map(*[x for old, new in relabel.items() for x in (F.lit(old), F.lit(new))])
     sizes = [int(stats[old]["n"]) for old in order]
     inertia = float(sum(float(r["ss"]) for r in nxt.values()))
-    assigned = current.withColumn("Cluster", mapping[F.col("__c")].cast("int")).drop("__c")
-    data.unpersist()
+    assigned = current.withColumn("Cluster", mapping[F.col("__c")].cast("int")).drop("__c", "__features")
+    if not prepared:
+        data.unpersist()
     return KMeansResult(assigned=assigned, centers=[centers[old] for old in order], sizes=sizes, inertia=inertia)
 
 
-def segment_customers(features: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> tuple[DataFrame, KMeansResult]:
-    """Features plus ``Cluster``; customers with a NULL feature get a NULL cluster."""
-    z = standardize(features)
-    result = kmeans_fixed_point(z, k=k, seed=seed)
+def sweep(
+    features: DataFrame,
+    ks: Sequence[int],
+    seed: int = DEFAULT_SEED,
+    parallel_fits: int = 4,
+) -> dict[int, KMeansResult]:
+    """k-means fixed points for several k over one shared, persisted point set.
+
+    The fits are independent, so up to ``parallel_fits`` run at once as
+    concurrent Spark jobs; each returns only centroids, sizes and inertia,
+    plus its assigned rows as a lazy frame.
+    """
+    points = prepare_points(standardize(features))
+
+    def fit(k: int) -> tuple[int, KMeansResult]:
+        return k, kmeans_fixed_point(points, k=k, seed=seed, prepared=True)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        return dict(pool.map(fit, sorted(set(ks))))
+
+
+def _with_unscored(features: DataFrame, result: KMeansResult) -> DataFrame:
     clustered = result.assigned.select(*features.columns, "Cluster")
     complete = F.lit(True)
     for c in FEATURE_COLUMNS:
         complete = complete & F.col(c).isNotNull()
     unscored = features.where(~complete).withColumn("Cluster", F.lit(None).cast("int"))
-    return clustered.unionByName(unscored), result
+    return clustered.unionByName(unscored)
 
 
-def elbow_curve(features: DataFrame, max_k: int = DEFAULT_MAX_K, seed: int = DEFAULT_SEED, parallel_fits: int = 4) -> DataFrame:
-    """Within-cluster sum of squares of a k-means fixed point for k = 2 .. max_k − 1.
-
-    The fits are independent, so up to ``parallel_fits`` run at once as
-    concurrent Spark jobs over the same persisted z-scores; each returns
-    only its inertia.
-    """
-    z = standardize(features).select("CustomerID", *Z_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+def segment_customers(features: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> tuple[DataFrame, KMeansResult]:
+    """Features plus ``Cluster``; customers with a NULL feature get a NULL cluster."""
+    result = kmeans_fixed_point(standardize(features), k=k, seed=seed)
+    return _with_unscored(features, result), result
 
-    def fit(k: int) -> tuple[int, float]:
-        result = kmeans_fixed_point(z, k=k, seed=seed)
-        result.assigned.unpersist()
-        return k, result.inertia
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
-        rows = sorted(pool.map(fit, range(2, max_k)))
-    z.unpersist()
+def elbow_curve(features: DataFrame, max_k: int = DEFAULT_MAX_K, seed: int = DEFAULT_SEED, parallel_fits: int = 4) -> DataFrame:
+    """Within-cluster sum of squares of a k-means fixed point for k = 2 .. max_k − 1."""
+    results = sweep(features, range(2, max_k), seed, parallel_fits)
+    rows = [(k, r.inertia) for k, r in sorted(results.items())]
+    for r in results.values():
+        r.assigned.unpersist()
     return features.sparkSession.createDataFrame(rows, "k int, inertia double")
 
 
+def segment_with_elbow(
+    features: DataFrame,
+    k: int = DEFAULT_K,
+    seed: int = DEFAULT_SEED,
+    max_k: int = DEFAULT_MAX_K,
+    parallel_fits: int = 4,
+) -> tuple[DataFrame, KMeansResult, DataFrame]:
+    """The segmentation at ``k`` and the elbow curve for k = 2 .. max_k − 1, in one sweep.
+
+    The fit at ``k`` is the sweep's own fit (same seed, same points), so the
+    segmentation costs no extra clustering when k lies in the sweep.
+    Returns (features plus Cluster, the k result, the elbow curve).
+    """
+    results = sweep(features, [*range(2, max_k), k], seed, parallel_fits)
+    elbow_rows = [(j, r.inertia) for j, r in sorted(results.items()) if 2 <= j < max_k]
+    elbow = features.sparkSession.createDataFrame(elbow_rows, "k int, inertia double")
+    for j, r in results.items():
+        if j != k:
+            r.assigned.unpersist()
+    return _with_unscored(features, results[k]), results[k], elbow
+
+
 def cluster_centroids(features: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per cluster: size, mean z-vector and mean unscaled features."""
     z = standardize(features)

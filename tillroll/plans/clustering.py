@@ -45,9 +45,8 @@ def customer_segmentation(features: DataFrame, out_dir: str, k: int = sg.DEFAULT
     Returns the segments as written (one row per customer, ``Cluster`` NULL
     for customers missing a feature).
     """
-    elbow = sg.elbow_curve(features, max_k=max_k, seed=seed)
+    clustered, result, elbow = sg.segment_with_elbow(features, k=k, seed=seed, max_k=max_k)
     store.replace(elbow, f"{out_dir}/elbow_curve", fmt="csv", options=csv_write_options(), single_file=True, order_by=["k"])
-    clustered, result = sg.segment_customers(features, k=k, seed=seed)
     log.info("cluster sizes %s, inertia %s", result.sizes, result.inertia)
     store.replace(clustered, f"{out_dir}/segments", SEGMENTATION_SCHEMA, note="segments")
     return store.read(features.sparkSession, f"{out_dir}/segments")

@@ -6,7 +6,7 @@ step per run, over the lines received since the previous run's cutoff).
 
 State, committed atomically per batch (see :mod:`tillroll.streaming.state`):
 
-* ``customers``: per customer, exact spend, number of distinct invoices and
+* ``customers``: per customer, exact spend (in 1/10,000 units), number of distinct invoices and
   latest invoice time. Replaced each batch by merging the batch's partial
   totals into the previous totals (one join on the customer key).
 * ``invoices``: every (customer, invoice) pair already counted, appended per
@@ -37,7 +37,7 @@ from tillroll.streaming import state as st
 CUSTOMER_STATE_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
-        T.StructField("spend", T.DecimalType(38, 4)),
+        T.StructField("spend", T.LongType()),
         T.StructField("orders", T.LongType()),
         T.StructField("last_ts", T.TimestampNTZType()),
     ]
@@ -84,9 +84,8 @@ def apply_lines(spark: SparkSession, lines: DataFrame, root: str, batch_id: int,
     old = st.read_part(spark, prev, "customers", CUSTOMER_STATE_SCHEMA)
     merged = old.join(delta, "customer_id", "full_outer").select(
         "customer_id",
-        F.when(F.col("spend").isNull() & F.col("d_spend").isNull(), F.lit(None).cast("decimal(38,4)"))
-        .otherwise(F.coalesce("spend", F.lit(0).cast("decimal(38,4)")) + F.coalesce("d_spend", F.lit(0).cast("decimal(38,4)")))
-        .cast("decimal(38,4)")
+        F.when(F.col("spend").isNull() & F.col("d_spend").isNull(), F.lit(None).cast("long"))
+        .otherwise(F.coalesce("spend", F.lit(0).cast("long")) + F.coalesce("d_spend", F.lit(0).cast("long")))
         .alias("spend"),
         (F.coalesce("orders", F.lit(0)) + F.coalesce("new_orders", F.lit(0))).cast("long").alias("orders"),
         F.greatest("last_ts", "d_last").alias("last_ts"),
