@@ -37,6 +37,16 @@ from tillroll.functions.timeparse import parse_invoice_time, require_valid_time,
 from tillroll.sources.tables import RAW_LINE_COLUMNS, require_columns
 
 
+def drop_anonymous(lines: DataFrame) -> DataFrame:
+    """Lines that carry a customer; guest sales have no customer_id."""
+    return lines.where(F.col("customer_id").isNotNull())
+
+
+def with_line_amount(lines: DataFrame, name: str = "line_amount") -> DataFrame:
+    """Lines plus quantity × unit price as a double; negatives stay negative."""
+    return lines.withColumn(name, F.col("quantity").cast("double") * F.col("unit_price").cast("double"))
+
+
 def identified_lines(lines: DataFrame, zone_safe: bool = False) -> DataFrame:
     """Lines that carry a customer, with parsed ``invoice_ts`` and exact ``amount`` (1/10,000 units).
 
@@ -45,7 +55,7 @@ def identified_lines(lines: DataFrame, zone_safe: bool = False) -> DataFrame:
     """
     require_columns(lines, RAW_LINE_COLUMNS)
     parsed = parse_invoice_time(F.col("invoice_date"), zone_safe)
-    return lines.where(F.col("customer_id").isNotNull()).select(
+    return drop_anonymous(lines).select(
         F.col("customer_id"),
         F.col("invoice_no"),
         require_valid_time("invoice_date", parsed, F.col("customer_id").isNotNull()).alias("invoice_ts"),
@@ -182,12 +192,7 @@ def approx_order_counts(lines: DataFrame, rsd: float = 0.01, zone_safe: bool = F
 
 def line_amounts(lines: DataFrame) -> DataFrame:
     """Every line's amount, quantity × unit price, unrounded; NULL when either is NULL."""
-    return lines.select(
-        "invoice_no",
-        "stock_code",
-        "customer_id",
-        (F.col("quantity").cast("double") * F.col("unit_price").cast("double")).alias("line_amount"),
-    )
+    return with_line_amount(lines).select("invoice_no", "stock_code", "customer_id", "line_amount")
 
 
 # Features of every customer, as DuckDB SQL over the raw invoice_lines table:

@@ -8,9 +8,10 @@ one task. Here each quantile is found in three bounded steps:
    (``percentile_approx``) at q ± 3/accuracy. The sketch's rank error is at
    most n/accuracy, so the two sketch values bracket the ranks needed.
 2. A second pass counts, per group and quantile, the values below the bracket
-   and the occurrences of each distinct value inside it. The bracket holds
-   about 8·n/accuracy values, and groups smaller than 2·accuracy use their
-   whole range, so no step holds more than a bounded number of values.
+   and the occurrences of each distinct value inside it, in one shuffle. The
+   bracket holds about 8·n/accuracy values, and groups smaller than
+   2·accuracy use their whole range, so no step holds more than a bounded
+   number of values. The input itself is never persisted; it is read twice.
 3. A running count over the bracket (a window over bounded rows) finds the
    values at ranks floor(h) and floor(h)+1, h = (n − 1)·q, and interpolates.
 
@@ -53,9 +54,8 @@ def exact_quantiles(
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
     eps = 3.0 / accuracy
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    values = values.persist()
 
-    # Step 1: counts, ranges and sketch brackets.
+    # Step 1: counts, ranges and sketch brackets (one map-side combined pass).
     sketch_probs = []
     for p in probs:
         sketch_probs += [max(0.0, p - eps), min(1.0, p + eps)]
@@ -89,17 +89,22 @@ def exact_quantiles(
     n_groups = brackets.count() // max(1, len(probs))
     side = F.broadcast(brackets) if n_groups <= BROADCAST_GROUP_LIMIT else brackets
 
-    # Step 2: values below each bracket, and distinct values inside it.
-    joined = values.join(side, group_cols, "inner")
-    below = joined.where(F.col("v") < F.col("lo")).groupBy(*group_cols, "qi").agg(F.count(F.lit(1)).alias("below"))
-    inside = (
-        joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .groupBy(*group_cols, "qi", "v")
+    # Step 2: one pass over the values. A value below its bracket is counted
+    # under a NULL key, a value inside it under its own value; values above
+    # are dropped before the shuffle.
+    keys = [*group_cols, "qi"]
+    counts = (
+        values.join(side.select(*group_cols, "qi", "lo", "hi"), group_cols, "inner")
+        .where(F.col("v") <= F.col("hi"))
+        .select(*keys, F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("bv"))
+        .groupBy(*keys, "bv")
         .agg(F.count(F.lit(1)).alias("c"))
+        .persist()
     )
+    below = counts.where(F.col("bv").isNull()).select(*keys, F.col("c").alias("below"))
+    inside = counts.where(F.col("bv").isNotNull()).select(*keys, F.col("bv").alias("v"), "c")
 
     # Step 3: running counts over the bracket rows only.
-    keys = [*group_cols, "qi"]
     w = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = (
         inside.join(brackets.select(*keys, "n", "h", "r0"), keys)

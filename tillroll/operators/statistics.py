@@ -72,7 +72,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, exact: bool =
     A column with no values gives count 0 and NULLs.
     """
     columns = list(columns) if columns else numeric_columns(df)
-    long = _long_form(df, columns).persist()
+    long = _long_form(df, columns)
     moments = long.groupBy("column_name").agg(
         F.count("value").cast("long").alias("count"),
         F.avg("value").alias("mean"),
@@ -182,7 +182,8 @@ def density(df: DataFrame, col: str, points: int = 200, bins: int = 50) -> DataF
 
     Bandwidth h = s·n^(−1/5) (Scott's rule, s the sample deviation). Equal
     values are first counted together, so each distinct value is expanded to
-    the grid once with its weight; each map task then emits at most one
+    the grid once with its weight, and only to the grid points its kernel
+    reaches in double precision; each map task then emits at most one
     partial sum per grid point. ``scaled_density`` multiplies by n·(hi−lo)/bins
     so the curve overlays a ``bins``-bin histogram of counts. Fewer than two
     values, or s = 0, give no rows.
@@ -200,8 +201,18 @@ def density(df: DataFrame, col: str, points: int = 200, bins: int = 50) -> DataF
     )
     weighted = values.groupBy("x").agg(F.count(F.lit(1)).alias("wt"))
     step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    expanded = weighted.crossJoin(F.broadcast(stats)).select(
-        "wt", "x", "h", "lo", "n", "hi", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
+    # Only grid points within KERNEL_REACH bandwidths of x get a non-zero
+    # kernel in double precision; the others would add exactly 0.0, so each
+    # value is expanded to its reachable points only.
+    reach = F.lit(KERNEL_REACH) * F.col("h")
+    first = F.greatest(F.lit(1), F.floor((F.col("x") - reach - F.col("lo")) / step).cast("int") + 1)
+    last = F.least(F.lit(points), F.ceil((F.col("x") + reach - F.col("lo")) / step).cast("int") + 1)
+    expanded = (
+        weighted.crossJoin(F.broadcast(stats))
+        .withColumn("__first", first)
+        .withColumn("__last", last)
+        .where(F.col("__first") <= F.col("__last"))
+        .select("wt", "x", "h", "lo", "n", "hi", F.explode(F.sequence("__first", "__last")).alias("point"))
     )
     px = F.col("lo") + (F.col("point") - 1).cast("double") * step
     u = (px - F.col("x")) / F.col("h")
@@ -218,6 +229,9 @@ def density(df: DataFrame, col: str, points: int = 200, bins: int = 50) -> DataF
 
 BOX_MEASURES = ("total_spend", "recency_days")
 
+# exp(-u*u/2) is exactly 0.0 in double precision beyond |u| of about 38.6.
+KERNEL_REACH = 39.0
+
 
 def _box_long(segments: DataFrame, measures: Sequence[str]) -> DataFrame:
     return segments.where(F.col("cluster").isNotNull()).select(
@@ -250,7 +264,7 @@ def box_stats(segments: DataFrame, measures: Sequence[str] = BOX_MEASURES) -> Da
     The fences (one row per cluster and measure) are broadcast back to the
     rows; whiskers and outlier counts are then one conditional aggregation.
     """
-    long = _box_long(segments, measures).persist()
+    long = _box_long(segments, measures)
     fences = _fences(long).persist()
     within = (F.col("value") >= F.col("lo_fence")) & (F.col("value") <= F.col("hi_fence"))
     whiskers = (
@@ -278,7 +292,7 @@ def box_stats(segments: DataFrame, measures: Sequence[str] = BOX_MEASURES) -> Da
 
 def box_outliers(segments: DataFrame, measures: Sequence[str] = BOX_MEASURES) -> DataFrame:
     """Every row and measure whose value lies outside its cluster's 1.5·IQR fences."""
-    long = _box_long(segments, measures).persist()
+    long = _box_long(segments, measures)
     fences = _fences(long)
     return (
         long.join(F.broadcast(fences.select("Cluster", "measure", "lo_fence", "hi_fence")), ["Cluster", "measure"])

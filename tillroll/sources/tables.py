@@ -101,6 +101,17 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Lower-case every column name, as databases fold unquoted names."""
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Iterable[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a distributed top-k), or any ``n`` rows."""
+    ordered = df.orderBy(*order_by) if order_by else df
+    return ordered.limit(n)
+
+
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "invoice_lines")
 
