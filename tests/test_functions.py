@@ -76,3 +76,18 @@ def test_money_text_and_numpy_rounding(spark):
     got2 = [r[0] for r in df2.select(round_half_even("v", 2)).collect()]
     assert got2[:4] == [float(np.round(v * 100) / 100) for v in (90.625, 1.015, 2.675, 0.125)]
     assert got2[4] is None
+
+
+def test_ntz_literal_ignores_session_zone(spark):
+    from tillroll.functions import ntz_literal
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        value = dt.datetime(2023, 3, 12, 2, 30, 0, 5)
+        got = spark.range(1).select(ntz_literal(value).alias("t")).first()["t"]
+        assert got == value
+        df = spark.createDataFrame([("3/12/2023 2:30",)], "d string")
+        assert df.select(parse_invoice_time("d", zone_safe=True)).first()[0] == dt.datetime(2023, 3, 12, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -16,6 +16,7 @@ from tillroll.functions.labels import churn_label, exact_label_is
 from tillroll.functions.timeparse import (
     INVOICE_TIME_FORMATS,
     invalid_time_text,
+    ntz_literal,
     parse_invoice_time,
     require_valid_time,
     whole_days_between,
@@ -31,6 +32,7 @@ __all__ = [
     "line_amount",
     "money_sum",
     "money_value",
+    "ntz_literal",
     "parse_invoice_time",
     "require_valid_time",
     "round_half_even",

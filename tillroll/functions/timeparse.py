@@ -13,6 +13,8 @@ ingest job sends it to quarantine.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,6 +79,17 @@ def require_valid_time(
     ).otherwise(parsed)
 
 
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal from a datetime or ISO text.
+
+    Built from text, so neither the Python process zone nor the session zone
+    shifts it.
+    """
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, rounded down, as int.
 

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_line_amount, money_value
-from tillroll.functions.timeparse import parse_invoice_time, require_valid_time, whole_days_between
+from tillroll.functions.timeparse import ntz_literal, parse_invoice_time, require_valid_time, whole_days_between
 from tillroll.sources.tables import RAW_LINE_COLUMNS, require_columns
 
 
@@ -164,7 +164,7 @@ def features_as_of(lines: DataFrame, cutoff: dt.datetime | str, zone_safe: bool
     Every identified line is still checked for valid time text. Customers
     without a line up to the cutoff get no row; recency is never negative.
     """
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     lines_upto = identified_lines(lines, zone_safe).where(F.col("invoice_ts") <= cut)
     customers = customer_rollup(invoice_rollup(lines_upto))
     return finish_features(customers, cut)

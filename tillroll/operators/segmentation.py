@@ -9,7 +9,7 @@ cluster's mean z-vector as to any other. Where floating-point stopping rules
 leave a customer on the wrong side, further Lloyd steps run until no customer
 moves.
 
-Scale. Only k centroids and k per-cluster sums ever reach the driver. The
+Scale. Only k centroids and k per-cluster sums ever reach the Spark driver. The
 scored rows are hash-partitioned by customer into a fixed number of
 partitions and sorted, so the same seed gives the same clusters on every run
 whatever the input file layout. Each refinement step is one pass with a

@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import DEFAULT_CHURN_DAYS
+from tillroll.functions.timeparse import ntz_literal
 from tillroll.operators.features import (
     anchor_of,
     features_as_of,
@@ -69,7 +70,7 @@ def churn_training_set(lines: DataFrame, horizon_days: int = DEFAULT_CHURN_DAYS,
     feats = features_as_of(lines, cutoff, zone_safe)
     later = last.select(
         F.col("customer_id").alias("CustomerID"),
-        F.when(F.col("last_ts") > F.lit(cutoff).cast("timestamp_ntz"), 0).otherwise(1).alias("churned"),
+        F.when(F.col("last_ts") > ntz_literal(cutoff), 0).otherwise(1).alias("churned"),
     )
     return feats.join(later, "CustomerID").withColumn("churned", F.col("churned").cast("int"))
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.timeparse import ntz_literal
 from tillroll.operators.features import anchor_of, finish_features, identified_lines, invoice_rollup
 from tillroll.session import fresh_dir, session_is_utc
 from tillroll.sources.tables import read_invoice_lines
@@ -115,9 +116,9 @@ def refresh_features(spark: SparkSession, lines: DataFrame, root: str, cutoff: d
     last_cut = dt.datetime.fromisoformat(last_cut) if last_cut else None
     if last_cut is not None and cutoff <= last_cut:
         return prev
-    window = F.col("received_at") <= F.lit(cutoff).cast("timestamp_ntz")
+    window = F.col("received_at") <= ntz_literal(cutoff)
     if last_cut is not None:
-        window = window & (F.col("received_at") > F.lit(last_cut).cast("timestamp_ntz"))
+        window = window & (F.col("received_at") > ntz_literal(last_cut))
     return apply_lines(spark, lines.where(window), root, prev.batch_id + 1, {"cutoff": cutoff.isoformat()})
 
 
