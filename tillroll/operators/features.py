@@ -170,23 +170,48 @@ def features_as_of(lines: DataFrame, cutoff: dt.datetime | str, zone_safe: bool
     return finish_features(customers, cut)
 
 
-def approx_order_counts(lines: DataFrame, rsd: float = 0.01, zone_safe: bool = False) -> DataFrame:
-    """Per customer, a HyperLogLog++ estimate of distinct invoices.
-
-    For line tables too large for exact distinct counting: one map-side
-    combined aggregation with a fixed-size sketch per customer and no
-    invoice-level shuffle. A customer without invoice numbers gets exactly 0,
-    and repeated lines never change the estimate.
+# Below this many estimated invoices a customer is counted exactly: a single
+# register collision in the sketch is already several percent of a small count.
+EXACT_BELOW = 1_000
+# Customers counted exactly are matched to their lines through a broadcast
+# when there are at most this many of them, otherwise through a shuffle join.
+BROADCAST_KEYS_LIMIT = 1_000_000
+
+
+def approx_order_counts(lines: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per customer, an estimate of distinct invoices, exact for small counts.
+
+    A HyperLogLog++ sketch per customer (relative standard deviation
+    ``rsd``) is one map-side combined aggregation with fixed-size buffers and
+    no invoice-level shuffle; it carries the customers with very many
+    invoices, for whom exact counting is what costs. Customers whose estimate
+    is below ``exact_below`` are then counted exactly from their own lines, so
+    a register collision never shifts a small count: a customer without
+    invoice numbers gets exactly 0 and repeated lines never change a value.
     """
     require_columns(lines, RAW_LINE_COLUMNS)
-    return (
-        lines.where(F.col("customer_id").isNotNull())
+    ident = drop_anonymous(lines).select("customer_id", "invoice_no")
+    sketch = (
+        ident.groupBy("customer_id")
+        .agg(F.approx_count_distinct("invoice_no", rsd).alias("estimate"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    small = sketch.where(F.col("estimate") < exact_below).select("customer_id")
+    n_small = small.count()
+    keys = F.broadcast(small) if n_small <= BROADCAST_KEYS_LIMIT else small
+    exact = (
+        ident.join(keys, "customer_id", "left_semi")
+        .where(F.col("invoice_no").isNotNull())
+        .dropDuplicates(["customer_id", "invoice_no"])
         .groupBy("customer_id")
-        .agg(F.approx_count_distinct("invoice_no", rsd).alias("approx_num_orders"))
-        .select(
-            F.col("customer_id").alias("CustomerID"),
-            F.col("approx_num_orders").cast("long").alias("approx_num_orders"),
-        )
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return sketch.join(exact, "customer_id", "left").select(
+        F.col("customer_id").alias("CustomerID"),
+        F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
+        .otherwise(F.col("estimate"))
+        .cast("long")
+        .alias("approx_num_orders"),
     )
 
 
