@@ -41,6 +41,27 @@ def parse_lines(raw: DataFrame, zone_safe: bool = False) -> DataFrame:
     return raw.select(*cols).withColumn("invoice_ts", parse_invoice_time("invoice_date", zone_safe))
 
 
+# Time status of a line: parsed, no time text, or time text that is not a time.
+VALID, MISSING, INVALID = "valid", "missing", "invalid"
+
+
+def with_time_status(parsed: DataFrame) -> DataFrame:
+    """Parsed lines plus ``time_status``: valid, missing (no text) or invalid."""
+    status = (
+        F.when(F.col("invoice_ts").isNotNull(), F.lit(VALID))
+        .when(F.col("invoice_date").isNull(), F.lit(MISSING))
+        .otherwise(F.lit(INVALID))
+    )
+    return parsed.withColumn("time_status", status)
+
+
+# Stored layout of ingested lines: every raw column, the parsed time and the
+# time status, so that one write serves both the typed table and the quarantine.
+INGESTED_LINES_SCHEMA = T.StructType(
+    [*INVOICE_LINES_SCHEMA.fields, T.StructField("invoice_ts", T.TimestampNTZType()), T.StructField("time_status", T.StringType())]
+)
+
+
 def typed_lines(parsed: DataFrame) -> DataFrame:
     """One typed row per raw line; invalid or missing times are NULL."""
     return parsed.select(*TYPED_LINE_COLUMNS)

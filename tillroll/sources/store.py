@@ -129,9 +129,18 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _write_data(df: DataFrame, root: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
+def _write_data(
+    df: DataFrame,
+    root: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    partition_by: Sequence[str] | None = None,
+) -> str:
     path = f"{root.rstrip('/')}/data-{uuid.uuid4().hex}"
-    df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
+    writer = df.write.format(fmt).options(**(options or {})).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return path
 
 
@@ -153,6 +162,7 @@ def replace(
     options: dict[str, str] | None = None,
     single_file: bool = False,
     order_by: Sequence[str] | None = None,
+    partition_by: Sequence[str] | None = None,
 ) -> Version:
     """Replace the whole content as one visible change, keeping the definition.
 
@@ -160,6 +170,8 @@ def replace(
     absent. ``fmt`` and ``options`` choose the file format of this version
     (Parquet by default, CSV for files people open); ``single_file`` writes
     one part, in ``order_by`` order, and suits small outputs only.
+    ``partition_by`` lays the data out in one folder per value, so readers
+    that filter on those columns skip the other folders.
     """
     spark = df.sparkSession
     v = current(spark, root) or create(spark, root, schema or df.schema, note)
@@ -168,8 +180,11 @@ def replace(
         rows = rows.orderBy(*order_by)
     if single_file:
         rows = rows.coalesce(1)
-    path = _write_data(rows, root, fmt, options)
-    _commit(spark, root, v.version + 1, [path], v.schema, "replace", note, fmt, options)
+    path = _write_data(rows, root, fmt, options, partition_by)
+    opts = dict(options or {})
+    if partition_by:
+        opts["basePath"] = path
+    _commit(spark, root, v.version + 1, [path], v.schema, "replace", note, fmt, opts)
     return current(spark, root)
 
 
