@@ -133,7 +133,6 @@ def cluster_profile(segments: DataFrame, exact: bool = True, accuracy: int = 1_0
         "avg_order_value",
         "recency_days",
     )
-    seg = seg.persist()
     base = seg.groupBy("cluster").agg(
         F.avg("total_spend").alias("totalspend_mean"),
         F.sum("total_spend").alias("totalspend_sum"),
