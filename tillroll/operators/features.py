@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_line_amount, money_value
 from tillroll.functions.timeparse import ntz_literal, parse_invoice_time, require_valid_time, whole_days_between
+from tillroll.operators.scalars import attach_scalars
 from tillroll.sources.tables import RAW_LINE_COLUMNS, require_columns
 
 
@@ -97,7 +98,7 @@ def finish_features(customers: DataFrame, anchor: DataFrame | Column, keep: tupl
     ``keep`` names further columns (``anchor`` included) to carry along.
     """
     if isinstance(anchor, DataFrame):
-        with_anchor = customers.crossJoin(F.broadcast(anchor.select("anchor")))
+        with_anchor = attach_scalars(customers, anchor.select("anchor"))
         anchor_col = F.col("anchor")
     else:
         with_anchor = customers
@@ -150,7 +151,7 @@ def customer_recency(lines: DataFrame, zone_safe: bool = False) -> DataFrame:
         .agg(F.max("invoice_ts").alias("last_ts"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return last.crossJoin(F.broadcast(anchor_of(last))).select(
+    return attach_scalars(last, anchor_of(last)).select(
         F.col("customer_id").alias("CustomerID"),
         F.col("last_ts").alias("last_purchase"),
         F.col("anchor"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import currency_text, round_half_even
+from tillroll.operators.scalars import attach_scalars
 from tillroll.operators.statistics import histogram_by
 
 # Largest number of distinct churn labels zero-filled per cluster; the label
@@ -161,7 +162,7 @@ def bubble_points(segments: DataFrame, size_col: str = "clv_estimate", sizes=(20
     scaled = F.when(v.isNull(), F.lit(None).cast("double")).when(span == 0, F.lit(lo_size)).otherwise(
         F.lit(lo_size) + F.lit(hi_size - lo_size) * (v - F.col("_lo")) / span
     )
-    return segments.crossJoin(F.broadcast(bounds)).select(
+    return attach_scalars(segments, bounds).select(
         F.col("customer_id").alias("CustomerID"),
         F.col("total_spend").alias("TotalSpend"),
         F.col("recency_days").alias("RecencyDays"),

@@ -29,6 +29,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.scalars import attach_scalars
 from tillroll.sources.tables import FEATURE_COLUMNS
 
 Z_COLUMNS = ("z_total_spend", "z_num_orders", "z_avg_order_value", "z_recency_days")
@@ -63,7 +64,7 @@ def standardize(
         m, d = F.col(f"__m{i}"), F.col(f"__d{i}")
         value = F.when(d == 0, F.lit(0.0)).otherwise((F.col(c).cast("double") - m) / d)
         zs.append(F.when(complete, value).alias(z))
-    return features.crossJoin(F.broadcast(moments)).select(*features.columns, *zs)
+    return attach_scalars(features, moments).select(*features.columns, *zs)
 
 
 def standardized_features(features: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.quantiles import approx_quantiles, exact_quantiles
+from tillroll.operators.scalars import attach_scalars
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -147,7 +148,7 @@ def histogram_by(
     rng = rng.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(bins))
     group = [by] if by else []
     v = F.col(col).cast("double")
-    values = df.where(v.isNotNull()).select(*group, v.alias("v")).crossJoin(F.broadcast(rng))
+    values = attach_scalars(df.where(v.isNotNull()).select(*group, v.alias("v")), rng)
     inside = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
     counts = (
         values.where(inside)
@@ -159,7 +160,7 @@ def histogram_by(
         groups = df.where(F.col(by).isNotNull()).select(by).distinct()
     else:
         groups = rng.select(F.lit(1).alias("__one"))
-    grid = groups.crossJoin(F.broadcast(rng)).select(
+    grid = attach_scalars(groups, rng).select(
         *group, "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
     )
     out = grid.join(counts, [*group, "bin"], "left").select(
@@ -208,7 +209,7 @@ def density(df: DataFrame, col: str, points: int = 200, bins: int = 50) -> DataF
     first = F.greatest(F.lit(1), F.floor((F.col("x") - reach - F.col("lo")) / step).cast("int") + 1)
     last = F.least(F.lit(points), F.ceil((F.col("x") + reach - F.col("lo")) / step).cast("int") + 1)
     expanded = (
-        weighted.crossJoin(F.broadcast(stats))
+        attach_scalars(weighted, stats)
         .withColumn("__first", first)
         .withColumn("__last", last)
         .where(F.col("__first") <= F.col("__last"))
@@ -219,7 +220,7 @@ def density(df: DataFrame, col: str, points: int = 200, bins: int = 50) -> DataF
     kernel_sum = expanded.groupBy("point").agg(F.sum(F.col("wt") * F.exp(-u * u / 2)).alias("ksum"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
     dens = F.col("ksum") / norm
-    return kernel_sum.crossJoin(F.broadcast(stats)).select(
+    return attach_scalars(kernel_sum, stats).select(
         F.col("point").cast("int").alias("point"),
         px.alias("x"),
         dens.alias("density"),

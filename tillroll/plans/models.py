@@ -42,6 +42,7 @@ from tillroll.operators.features import (
     invoice_rollup,
 )
 from tillroll.operators.quantiles import exact_quantiles
+from tillroll.operators.scalars import attach_scalars
 from tillroll.plans.features import build_features
 from tillroll.session import session_is_utc, work_dir
 from tillroll.sources import store
@@ -148,7 +149,7 @@ def clv_estimate(
     lifetime = F.when(F.col("churn_rate") > 0, 1.0 / F.col("churn_rate"))
     value = F.col("AvgOrderValue") * F.col("orders_per_year") * F.col("expected_lifetime_years")
     return (
-        feats.crossJoin(F.broadcast(churn_rate))
+        attach_scalars(feats, churn_rate)
         .withColumn("tenure_days", tenure.cast("int"))
         .withColumn("orders_per_year", per_year)
         .withColumn("expected_lifetime_years", lifetime)
@@ -186,7 +187,7 @@ def segment_labels(features: DataFrame) -> DataFrame:
     for (name, _), col in reversed(list(zip(SEGMENT_THRESHOLDS, names))):
         label = F.when(F.col("TotalSpend") >= F.col(col), F.lit(name)).otherwise(label)
     label = F.when(F.col("TotalSpend").isNull(), F.lit(None).cast("string")).otherwise(label)
-    return features.crossJoin(F.broadcast(thresholds)).select(
+    return attach_scalars(features, thresholds).select(
         "CustomerID", "TotalSpend", "NumOrders", "AvgOrderValue", "RecencyDays", label.alias("Segment")
     )
 
