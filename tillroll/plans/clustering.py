@@ -53,19 +53,23 @@ def customer_segmentation(features: DataFrame, out_dir: str, k: int = sg.DEFAULT
 
 
 def customer_segmentation_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build features, cluster them with k = 4 and store the segments and elbow curve."""
     features = _stored_features(spark, tables_dir)
     return customer_segmentation(features, out_dir or work_dir(spark, "segmentation"))
 
 
 def standardized_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Z-scores of the four features as fed to the clustering."""
     return sg.standardized_features(build_features(spark, tables_dir))
 
 
 def elbow_curve_job(spark: SparkSession, tables_dir: str, max_k: int = sg.DEFAULT_MAX_K) -> DataFrame:
+    """Within-cluster sum of squares for k = 2 .. max_k - 1."""
     return sg.elbow_curve(_stored_features(spark, tables_dir), max_k=max_k)
 
 
 def cluster_centroids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k = 4 centroids in z and original units, with sizes."""
     return sg.cluster_centroids(_stored_features(spark, tables_dir))
 
 
@@ -84,6 +88,7 @@ def fresh_cluster_summary(segments: DataFrame, out_dir: str) -> DataFrame:
 
 
 def fresh_cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment freshly built features and summarise them per cluster."""
     out = fresh_dir(spark, "fresh-summary")
     segments = customer_segmentation(_stored_features(spark, tables_dir), out)
     return fresh_cluster_summary(segments, out)
@@ -110,6 +115,7 @@ def etl_full_run(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
 
 
 def etl_full_run_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full run over the raw lines, storing under the shared work folder."""
     return etl_full_run(spark, read_invoice_lines(spark, tables_dir), out_dir or work_dir(spark, "etl"))
 
 
@@ -136,6 +142,7 @@ def _seeded_segments_store(spark: SparkSession, tables_dir: str) -> str:
 
 
 def segment_script_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster built features and upsert them into a copy of the stored segments."""
     table = _seeded_segments_store(spark, tables_dir)
     return segment_script_upsert(spark, _stored_features(spark, tables_dir), table, fresh_dir(spark, "segment-script"))
 
@@ -152,6 +159,7 @@ def features_table_append(spark: SparkSession, features: DataFrame, table: str)
 
 
 def features_table_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append built features to a features table holding the stored rows."""
     table = fresh_dir(spark, "features-append")
     existing = read_segments(spark, tables_dir).select(*STORED_FEATURES_SCHEMA.fieldNames())
     store.replace(existing, table, STORED_FEATURES_SCHEMA, note="existing features")
@@ -165,6 +173,7 @@ def features_table_replace(spark: SparkSession, features: DataFrame, table: str)
 
 
 def features_table_replace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace a features table holding older rows with built features."""
     table = fresh_dir(spark, "features-replace")
     old = read_segments(spark, tables_dir).select(
         *[F.col(FEATURE_TO_SEGMENT_NAMES[f.name]).alias(f.name) for f in FEATURES_SCHEMA.fields]

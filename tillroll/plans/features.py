@@ -49,14 +49,17 @@ def customer_features_job(spark: SparkSession, tables_dir: str, table: str | Non
 
 
 def line_amounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount of every raw line: quantity times unit price, signs kept."""
     return feat.line_amounts(read_invoice_lines(spark, tables_dir))
 
 
 def customer_recency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: last purchase, global anchor and whole days between."""
     return feat.customer_recency(read_invoice_lines(spark, tables_dir), zone_safe=_zone_safe(spark))
 
 
 def recency_anchor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest invoice time of identified lines, and how many there are."""
     return feat.recency_anchor(read_invoice_lines(spark, tables_dir), zone_safe=_zone_safe(spark))
 
 
@@ -67,6 +70,7 @@ def churn_risk_flags_job(spark: SparkSession, tables_dir: str, days: int = DEFAU
 
 
 def churn_group_profile_job(spark: SparkSession, tables_dir: str, days: int = DEFAULT_CHURN_DAYS) -> DataFrame:
+    """Counts and feature means of rule-labelled High and Low customers."""
     return churn_group_profile(build_features(spark, tables_dir), days)
 
 
@@ -88,6 +92,7 @@ def features_as_of_job(spark: SparkSession, tables_dir: str, cutoff: dt.datetime
 
 
 def approx_order_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer, distinct invoices estimated by sketch, exact when small."""
     return feat.approx_order_counts(read_invoice_lines(spark, tables_dir))
 
 

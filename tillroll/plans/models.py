@@ -168,6 +168,7 @@ def clv_estimate(
 
 
 def clv_estimate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime value estimate of every customer from the raw lines."""
     return clv_estimate(read_invoice_lines(spark, tables_dir), zone_safe=not session_is_utc(spark))
 
 
@@ -193,4 +194,5 @@ def segment_labels(features: DataFrame) -> DataFrame:
 
 
 def segment_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze, Silver, Gold or Platinum value segment of every customer."""
     return segment_labels(build_features(spark, tables_dir))

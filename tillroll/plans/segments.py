@@ -24,22 +24,27 @@ def _seg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-cluster customers, means, CLV and exact-"High" count of the stored segments."""
     return sm.cluster_summary(_seg(spark, tables_dir))
 
 
 def segment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and mean CLV per exact segment name of the stored segments."""
     return sm.segment_summary(_seg(spark, tables_dir))
 
 
 def cluster_segment_crosstab_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, mean CLV and high-risk count per (cluster, segment name)."""
     return sm.cluster_segment_crosstab(_seg(spark, tables_dir))
 
 
 def cluster_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-cluster means, sums and exact medians of the stored segments."""
     return sm.cluster_profile(_seg(spark, tables_dir), exact=True)
 
 
 def approx_cluster_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster profile with sketch medians, for clusters too large to sort exactly."""
     return sm.cluster_profile(_seg(spark, tables_dir), exact=False)
 
 
@@ -59,50 +64,62 @@ def summary_export(segments: DataFrame, out_dir: str) -> DataFrame:
 
 
 def summary_export_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cluster and segment summary files of the stored segments."""
     return summary_export(_seg(spark, tables_dir), out_dir or work_dir(spark, "summaries"))
 
 
 def selection_kpis_job(spark: SparkSession, tables_dir: str, cluster: int | None = None) -> DataFrame:
+    """Dashboard headline numbers for one cluster, or all clusters when None."""
     return rep.selection_kpis(_seg(spark, tables_dir), cluster)
 
 
 def kpis_by_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard headline numbers for "All" and every cluster at once."""
     return rep.kpis_by_selection(_seg(spark, tables_dir))
 
 
 def value_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend and recency ranges of the whole stored table (dashboard axes)."""
     return rep.value_ranges(_seg(spark, tables_dir))
 
 
 def largest_churn_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of the largest exact churn-label group (churn chart axis)."""
     return rep.largest_churn_group(_seg(spark, tables_dir))
 
 
 def churn_breakdown_job(spark: SparkSession, tables_dir: str, cluster: int | None = None) -> DataFrame:
+    """Customers per churn label in the selection, zero-filled over all labels."""
     return rep.churn_breakdown(_seg(spark, tables_dir), cluster)
 
 
 def churn_by_cluster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled churn-label counts for every cluster."""
     return rep.churn_by_cluster(_seg(spark, tables_dir))
 
 
 def cluster_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cluster numbers, ascending: the dashboard's choices."""
     return rep.cluster_ids(_seg(spark, tables_dir))
 
 
 def cluster_selection_job(spark: SparkSession, tables_dir: str, cluster: int | None = None) -> DataFrame:
+    """The stored rows of one cluster, or all rows when None."""
     return rep.select_cluster(_seg(spark, tables_dir), cluster)
 
 
 def spend_recency_points_job(spark: SparkSession, tables_dir: str, cluster: int | None = None) -> DataFrame:
+    """Spend-versus-recency scatter points of the selection."""
     return rep.spend_recency_points(_seg(spark, tables_dir), cluster)
 
 
 def bubble_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scatter points sized 20 to 300 by lifetime value estimate."""
     return rep.bubble_points(_seg(spark, tables_dir))
 
 
 def spend_histogram_by_cluster_job(spark: SparkSession, tables_dir: str, cluster: int | None = None) -> DataFrame:
+    """Forty-bin spend histogram per cluster on the whole table's range."""
     return rep.spend_histogram_by_cluster(_seg(spark, tables_dir), cluster)
 
 
@@ -113,46 +130,57 @@ def segments_preview_job(spark: SparkSession, tables_dir: str, n: int = 5) -> Da
 
 
 def segments_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shape, types and non-null counts of the stored segment table."""
     return st.table_profile(_seg(spark, tables_dir))
 
 
 def describe_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, deviation, min, exact quartiles and max of each numeric column."""
     return st.describe(_seg(spark, tables_dir), st.SEGMENT_NUMERIC_COLUMNS, exact=True)
 
 
 def approx_describe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Descriptive statistics with sketch quartiles, for tables too large to sort."""
     return st.describe(_seg(spark, tables_dir), st.SEGMENT_NUMERIC_COLUMNS, exact=False)
 
 
 def spend_histogram_job(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+    """Fifty-bin spend histogram over the full range, empty bins kept."""
     return st.histogram(_seg(spark, tables_dir), "total_spend", bins)
 
 
 def recency_histogram_job(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+    """Fifty-bin recency histogram over the full range, empty bins kept."""
     return st.histogram(_seg(spark, tables_dir), "recency_days", bins)
 
 
 def spend_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density of spend at 200 points."""
     return st.density(_seg(spark, tables_dir), "total_spend")
 
 
 def recency_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density of recency at 200 points."""
     return st.density(_seg(spark, tables_dir), "recency_days")
 
 
 def box_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-cluster box-plot statistics of spend and recency."""
     return st.box_stats(_seg(spark, tables_dir))
 
 
 def box_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outlier points of the per-cluster box plots."""
     return st.box_outliers(_seg(spark, tables_dir))
 
 
 def feature_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson matrix of the numeric segment columns, pairwise complete."""
     return st.correlations(_seg(spark, tables_dir), st.SEGMENT_NUMERIC_COLUMNS)
 
 
 def cluster_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Pearson matrix computed within each cluster."""
     return st.correlations(_seg(spark, tables_dir), st.SEGMENT_NUMERIC_COLUMNS, by="cluster")
 
 

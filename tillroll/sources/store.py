@@ -89,6 +89,7 @@ def current(spark: SparkSession, root: str) -> Version | None:
 
 
 def exists(spark: SparkSession, root: str) -> bool:
+    """True when a table has been created at ``root``."""
     return current(spark, root) is not None
 
 
@@ -117,9 +118,10 @@ def _commit(
     note: str | None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
-) -> None:
+) -> Version:
     row = [(version, list(paths), json.dumps(schema.jsonValue()), operation, note, fmt, dict(options or {}))]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
+    return Version(version, list(paths), schema, operation, note, fmt, dict(options or {}))
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -149,8 +151,7 @@ def create(spark: SparkSession, root: str, schema: T.StructType, note: str | Non
     v = current(spark, root)
     if v is not None:
         return v
-    _commit(spark, root, 0, [], schema, "create", note)
-    return current(spark, root)
+    return _commit(spark, root, 0, [], schema, "create", note)
 
 
 def replace(
@@ -184,8 +185,7 @@ def replace(
     opts = dict(options or {})
     if partition_by:
         opts["basePath"] = path
-    _commit(spark, root, v.version + 1, [path], v.schema, "replace", note, fmt, opts)
-    return current(spark, root)
+    return _commit(spark, root, v.version + 1, [path], v.schema, "replace", note, fmt, opts)
 
 
 def append(df: DataFrame, root: str, schema: T.StructType | None = None, note: str | None = None) -> Version:
@@ -196,8 +196,7 @@ def append(df: DataFrame, root: str, schema: T.StructType | None = None, note: s
     spark = df.sparkSession
     v = current(spark, root) or create(spark, root, schema or df.schema, note)
     path = _write_data(_conform(df, v.schema), root)
-    _commit(spark, root, v.version + 1, [*v.paths, path], v.schema, "append", note)
-    return current(spark, root)
+    return _commit(spark, root, v.version + 1, [*v.paths, path], v.schema, "append", note)
 
 
 def commit_rows(df: DataFrame, root: str, operation: str, note: str | None = None) -> Version:
@@ -211,8 +210,7 @@ def commit_rows(df: DataFrame, root: str, operation: str, note: str | None = Non
     if v is None:
         raise FileNotFoundError(f"no stored table at {root}")
     path = _write_data(_conform(df, v.schema), root)
-    _commit(spark, root, v.version + 1, [path], v.schema, operation, note)
-    return current(spark, root)
+    return _commit(spark, root, v.version + 1, [path], v.schema, operation, note)
 
 
 def upsert(updates: DataFrame, root: str, keys: Sequence[str], note: str | None = None) -> Version:

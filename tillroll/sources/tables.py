@@ -78,6 +78,7 @@ FEATURE_COLUMNS = ("TotalSpend", "NumOrders", "AvgOrderValue", "RecencyDays")
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -113,12 +114,15 @@ def preview(df: DataFrame, n: int = 5, order_by: Iterable[str] | None = None) ->
 
 
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw invoice lines as they landed."""
     return read_table(spark, tables_dir, "invoice_lines")
 
 
 def read_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored customer segment table, typed by its declared schema."""
     return conform(read_table(spark, tables_dir, "customer_segments"), SEGMENTS_SCHEMA)
 
 
 def read_segment_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch of segment updates, typed by its declared schema."""
     return conform(read_table(spark, tables_dir, "segment_updates"), SEGMENT_UPDATES_SCHEMA)

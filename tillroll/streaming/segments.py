@@ -60,6 +60,7 @@ def apply_updates(spark: SparkSession, updates: DataFrame, root: str, batch_id:
 
 
 def stored_segments(spark: SparkSession, root: str) -> DataFrame:
+    """The stored segment table as last committed by the stream."""
     return st.read_part(spark, st.current(spark, root), "segments", SEGMENTS_SCHEMA)
 
 

@@ -57,6 +57,7 @@ def current(spark: SparkSession, root: str) -> State:
 
 
 def history(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every committed state of ``root``, or None before the first commit."""
     try:
         return spark.read.schema(STATE_LOG_SCHEMA).parquet(_log(root))
     except AnalysisException:
@@ -71,6 +72,7 @@ def write_part(df: DataFrame, root: str, name: str) -> str:
 
 
 def read_part(spark: SparkSession, state: State, name: str, schema: T.StructType) -> DataFrame:
+    """The rows of one committed part, empty with ``schema`` when it has no folders."""
     paths = state.parts.get(name, [])
     if not paths:
         return spark.createDataFrame([], schema)
