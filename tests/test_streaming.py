@@ -93,3 +93,18 @@ def test_segment_stream_newest_wins_in_any_order(spark, sf001, scratch):
     ss.apply_updates(spark, ordered.where("__b = 1").drop("__b"), root, 1)
     ss.apply_updates(spark, updates, root, 2)
     assert rows_of(ss.stored_segments(spark, root)) == expected
+
+
+def test_invalid_time_stops_a_batch_and_commits_nothing(spark, sf0001, scratch):
+    import pytest
+
+    lines = read_invoice_lines(spark, sf0001)
+    root = f"{scratch}/state"
+    sf.apply_lines(spark, lines, root, 0)
+    before = sf.st.current(spark, root)
+    # A made-up identified line whose time text is not a time.
+    bad = lines.limit(1).withColumn("invoice_date", F.lit("31/31/2024 99:99")).withColumn("customer_id", F.lit(1).cast("long"))
+    with pytest.raises(Exception, match="invalid invoice_date"):
+        sf.apply_lines(spark, bad, root, 1)
+    after = sf.st.current(spark, root)
+    assert (after.version, after.batch_id) == (before.version, before.batch_id)

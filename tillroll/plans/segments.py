@@ -16,7 +16,7 @@ from tillroll.operators import summaries as sm
 from tillroll.session import work_dir
 from tillroll.sources import store
 from tillroll.sources.files import csv_write_options
-from tillroll.sources.tables import read_segments
+from tillroll.sources.tables import read_segments, read_table
 
 
 def _seg(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def segments_preview_job(spark: SparkSession, tables_dir: str, n: int = 5) -> Da
 
 def segments_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape, types and non-null counts of the stored segment table."""
-    return st.table_profile(_seg(spark, tables_dir))
+    return st.table_profile(read_table(spark, tables_dir, "customer_segments"))
 
 
 def describe_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
