@@ -108,3 +108,14 @@ def test_invalid_time_stops_a_batch_and_commits_nothing(spark, sf0001, scratch):
         sf.apply_lines(spark, bad, root, 1)
     after = sf.st.current(spark, root)
     assert (after.version, after.batch_id) == (before.version, before.batch_id)
+
+
+def test_invoice_history_is_compacted(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(sf, "COMPACT_AFTER", 2)
+    lines = read_invoice_lines(spark, sf0001)
+    root = f"{scratch}/state"
+    cutoffs = sf.run_cutoffs(lines, 4)
+    for cut in cutoffs:
+        sf.refresh_features(spark, lines, root, cut)
+    assert len(sf.st.current(spark, root).parts["invoices"]) <= 2
+    assert rows_of(sf.current_features(spark, root)) == rows_of(customer_features(lines))

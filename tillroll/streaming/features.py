@@ -10,8 +10,9 @@ State, committed atomically per batch (see :mod:`tillroll.streaming.state`):
   latest invoice time. Replaced each batch by merging the batch's partial
   totals into the previous totals (one join on the customer key).
 * ``invoices``: every (customer, invoice) pair already counted, appended per
-  batch and never rewritten. A late line of a known invoice adds its amount
-  but no order, so an invoice spread over several batches counts once.
+  batch (and compacted into one folder every ``COMPACT_AFTER`` batches). A
+  late line of a known invoice adds its amount but no order, so an invoice
+  spread over several batches counts once.
 
 Features are derived from ``customers`` on read: RecencyDays uses the latest
 invoice time seen so far, so it moves as that anchor moves. After every line
@@ -51,6 +52,10 @@ INVOICE_STATE_SCHEMA = T.StructType(
 # broadcast to find the pairs already counted, so the large pair history is
 # scanned in place instead of shuffled.
 BROADCAST_PAIRS_LIMIT = 2_000_000
+# The invoice history gains one folder per batch; once it has more than this
+# many, the batch also rewrites it as one folder, so reads stay cheap in a
+# stream that runs for months.
+COMPACT_AFTER = 64
 
 
 def _new_invoices(batch_pairs: DataFrame, seen: DataFrame) -> DataFrame:
@@ -92,10 +97,13 @@ def apply_lines(spark: SparkSession, lines: DataFrame, root: str, batch_id: int,
         F.greatest("last_ts", "d_last").alias("last_ts"),
     )
     customers_path = st.write_part(merged, root, "customers")
-    invoices_path = st.write_part(new_pairs, root, "invoices")
+    invoice_paths = [*prev.parts.get("invoices", []), st.write_part(new_pairs, root, "invoices")]
+    if len(invoice_paths) > COMPACT_AFTER:
+        history = spark.read.schema(INVOICE_STATE_SCHEMA).parquet(*invoice_paths)
+        invoice_paths = [st.write_part(history, root, "invoices")]
     for df in (inv, pairs, new_pairs):
         df.unpersist()
-    parts = {"customers": [customers_path], "invoices": [*prev.parts.get("invoices", []), invoices_path]}
+    parts = {"customers": [customers_path], "invoices": invoice_paths}
     return st.commit(spark, root, prev, batch_id, parts, json.dumps(note or {}, default=str))
 
 
