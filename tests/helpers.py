@@ -3,7 +3,6 @@
 import math
 
 import duckdb
-import pandas as pd
 
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA, SEGMENTS_SCHEMA
 

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from helpers import lines_frame
 from tillroll.plans.loads import invoice_csv_roundtrip
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 

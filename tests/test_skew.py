@@ -4,10 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from helpers import rows_of
 from tillroll.operators import features as feat
 from tillroll.operators.quantiles import exact_quantiles
-from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 
 
 def skewed_lines(spark, n=30000):

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.operators.merge import latest_updates, merge_segments
 from tillroll.plans.loads import segments_upsert

@@ -12,7 +12,6 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.functions.labels import DEFAULT_CHURN_DAYS, churn_label
 from tillroll.operators import features as feat
