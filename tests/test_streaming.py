@@ -93,6 +93,9 @@ def test_segment_stream_newest_wins_in_any_order(spark, sf001, scratch):
     ss.apply_updates(spark, ordered.where("__b = 1").drop("__b"), root, 1)
     ss.apply_updates(spark, updates, root, 2)
     assert rows_of(ss.stored_segments(spark, root)) == expected
+    ss.compact(spark, root)
+    ss.apply_updates(spark, ordered.where("__b = 1").drop("__b"), root, 3)
+    assert rows_of(ss.stored_segments(spark, root)) == expected
 
 
 def test_invalid_time_stops_a_batch_and_commits_nothing(spark, sf0001, scratch):

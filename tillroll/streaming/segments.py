@@ -1,20 +1,28 @@
 """Applying segment updates that arrive as a stream to the stored segment table.
 
-Each micro-batch is reduced to the latest row per customer and compared with
-the latest update already applied for that customer; only strictly newer
-rows (by ``updated_at``, then by the rest of the row, the same order the
-batch merge uses) are merged into the stored table. An older row that
-arrives late therefore never overwrites a newer one, and the final table
-equals the batch merge of all updates whatever the arrival order.
-
-The stored segments and the latest applied updates are committed together,
-per micro-batch, with the batch id; a replayed micro-batch is skipped.
+State, committed per micro-batch with its id (see
+:mod:`tillroll.streaming.state`):
+
+* ``segments``: the stored segment table as of the last compaction.
+* ``latest``: for every customer with updates, the winning update so far:
+  the row with the greatest ``updated_at``, ties broken by the rest of the
+  row, the same order the batch merge uses.
+
+A micro-batch only folds its rows into ``latest`` (one map-side combined
+aggregation over the previous winners and the new rows), so its cost follows
+the number of updated customers, not the size of the stored table. The
+stored table is ``segments`` merged with ``latest`` when it is read
+(:func:`stored_segments`); :func:`compact` writes that merge as the new
+``segments``. Because merging the same winners again changes nothing, reads
+before and after a compaction agree, and the result equals the batch merge of
+all updates whatever their arrival order: an older row arriving later never
+beats a newer one. A replayed micro-batch is recognised by its id and
+skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.merge import latest_updates, merge_segments
@@ -22,11 +30,6 @@ from tillroll.sources.tables import SEGMENT_UPDATES_SCHEMA, SEGMENTS_SCHEMA
 from tillroll.streaming import state as st
 
 
-def _order_key(prefix: str = "") -> Column:
-    cols = ["updated_at", "total_spend", "num_orders", "avg_order_value", "recency_days", "cluster"]
-    return F.struct(*[F.col(f"{prefix}{c}") for c in cols])
-
-
 def initialize(spark: SparkSession, segments: DataFrame, root: str) -> st.State:
     """Start the state from a stored segment table (no-op when already started)."""
     prev = st.current(spark, root)
@@ -37,31 +40,32 @@ def initialize(spark: SparkSession, segments: DataFrame, root: str) -> st.State:
 
 
 def apply_updates(spark: SparkSession, updates: DataFrame, root: str, batch_id: int) -> st.State:
-    """Merge one batch of update rows into the stored segments, newest-wins."""
+    """Fold one batch of update rows into the winning update per customer."""
     prev = st.current(spark, root)
     if batch_id <= prev.batch_id:
         return prev
-    cand = latest_updates(updates.select(*SEGMENT_UPDATES_SCHEMA.fieldNames()))
     applied = st.read_part(spark, prev, "latest", SEGMENT_UPDATES_SCHEMA)
-    old = applied.select(F.col("customer_id"), _order_key().alias("__old"))
-    newer = (
-        cand.join(old, "customer_id", "left")
-        .where(F.col("__old").isNull() | (_order_key() > F.col("__old")))
-        .drop("__old")
-        .persist()
-    )
-    stored = st.read_part(spark, prev, "segments", SEGMENTS_SCHEMA)
-    merged = merge_segments(stored, newer)
-    latest = applied.join(newer.select("customer_id"), "customer_id", "left_anti").unionByName(newer)
-    seg_path = st.write_part(merged, root, "segments")
-    latest_path = st.write_part(latest, root, "latest")
-    newer.unpersist()
-    return st.commit(spark, root, prev, batch_id, {"segments": [seg_path], "latest": [latest_path]}, f"batch {batch_id}")
+    batch = updates.select(*SEGMENT_UPDATES_SCHEMA.fieldNames())
+    winners = latest_updates(applied.unionByName(batch)).select(*SEGMENT_UPDATES_SCHEMA.fieldNames())
+    latest_path = st.write_part(winners, root, "latest")
+    parts = {"segments": prev.parts["segments"], "latest": [latest_path]}
+    return st.commit(spark, root, prev, batch_id, parts, f"batch {batch_id}")
 
 
 def stored_segments(spark: SparkSession, root: str) -> DataFrame:
-    """The stored segment table as last committed by the stream."""
-    return st.read_part(spark, st.current(spark, root), "segments", SEGMENTS_SCHEMA)
+    """The stored segment table: the base merged with every winning update."""
+    state = st.current(spark, root)
+    base = st.read_part(spark, state, "segments", SEGMENTS_SCHEMA)
+    latest = st.read_part(spark, state, "latest", SEGMENT_UPDATES_SCHEMA)
+    return merge_segments(base, latest)
+
+
+def compact(spark: SparkSession, root: str) -> st.State:
+    """Write the merged table as the new base; reads give the same rows before and after."""
+    prev = st.current(spark, root)
+    path = st.write_part(stored_segments(spark, root), root, "segments")
+    parts = {"segments": [path], "latest": prev.parts.get("latest", [])}
+    return st.commit(spark, root, prev, prev.batch_id, parts, "compaction")
 
 
 def start_segment_stream(updates_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
