@@ -6,9 +6,12 @@ step per run, over the lines received since the previous run's cutoff).
 
 State, committed atomically per batch (see :mod:`tillroll.streaming.state`):
 
-* ``customers``: per customer, exact spend (in 1/10,000 units), number of distinct invoices and
-  latest invoice time. Replaced each batch by merging the batch's partial
-  totals into the previous totals (one join on the customer key).
+* ``customers`` and ``deltas``: per customer, exact spend (in 1/10,000
+  units), number of distinct invoices and latest invoice time. Each batch
+  appends one folder of its own per-customer deltas, so its cost follows the
+  batch, not the number of customers; reads add the deltas to the base
+  totals (sums and a maximum, combined map-side), and every
+  ``COMPACT_AFTER`` batches the deltas are folded into a new base.
 * ``invoices``: every (customer, invoice) pair already counted, appended per
   batch (and compacted into one folder every ``COMPACT_AFTER`` batches). A
   late line of a known invoice adds its amount but no order, so an invoice
@@ -25,6 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,9 +56,9 @@ INVOICE_STATE_SCHEMA = T.StructType(
 # broadcast to find the pairs already counted, so the large pair history is
 # scanned in place instead of shuffled.
 BROADCAST_PAIRS_LIMIT = 2_000_000
-# The invoice history gains one folder per batch; once it has more than this
-# many, the batch also rewrites it as one folder, so reads stay cheap in a
-# stream that runs for months.
+# The invoice history and the per-customer deltas gain one folder per batch;
+# once either has more than this many, the batch also rewrites it as one
+# folder, so reads stay cheap in a stream that runs for months.
 COMPACT_AFTER = 64
 
 
@@ -87,29 +91,42 @@ def apply_lines(spark: SparkSession, lines: DataFrame, root: str, batch_id: int,
         .agg(F.sum("spend").alias("d_spend"), F.max("last_ts").alias("d_last"))
         .join(new_orders, "customer_id", "left")
     )
-    old = st.read_part(spark, prev, "customers", CUSTOMER_STATE_SCHEMA)
-    merged = old.join(delta, "customer_id", "full_outer").select(
+    batch_totals = delta.select(
         "customer_id",
-        F.when(F.col("spend").isNull() & F.col("d_spend").isNull(), F.lit(None).cast("long"))
-        .otherwise(F.coalesce("spend", F.lit(0).cast("long")) + F.coalesce("d_spend", F.lit(0).cast("long")))
-        .alias("spend"),
-        (F.coalesce("orders", F.lit(0)) + F.coalesce("new_orders", F.lit(0))).cast("long").alias("orders"),
-        F.greatest("last_ts", "d_last").alias("last_ts"),
+        F.col("d_spend").alias("spend"),
+        F.coalesce("new_orders", F.lit(0)).cast("long").alias("orders"),
+        F.col("d_last").alias("last_ts"),
     )
-    customers_path = st.write_part(merged, root, "customers")
+    delta_paths = [*prev.parts.get("deltas", []), st.write_part(batch_totals, root, "deltas")]
     invoice_paths = [*prev.parts.get("invoices", []), st.write_part(new_pairs, root, "invoices")]
+    customer_paths = prev.parts.get("customers", [])
+    if len(delta_paths) > COMPACT_AFTER:
+        folded = _totals(spark, st.State(parts={"customers": customer_paths, "deltas": delta_paths}))
+        customer_paths, delta_paths = [st.write_part(folded, root, "customers")], []
     if len(invoice_paths) > COMPACT_AFTER:
         history = spark.read.schema(INVOICE_STATE_SCHEMA).parquet(*invoice_paths)
         invoice_paths = [st.write_part(history, root, "invoices")]
     for df in (inv, pairs, new_pairs):
         df.unpersist()
-    parts = {"customers": [customers_path], "invoices": invoice_paths}
+    parts = {"customers": customer_paths, "deltas": delta_paths, "invoices": invoice_paths}
     return st.commit(spark, root, prev, batch_id, parts, json.dumps(note or {}, default=str))
 
 
+def _totals(spark: SparkSession, state: st.State) -> DataFrame:
+    """Per-customer totals: the base plus every delta folder."""
+    rows = st.read_part(spark, state, "customers", CUSTOMER_STATE_SCHEMA).unionByName(
+        st.read_part(spark, state, "deltas", CUSTOMER_STATE_SCHEMA)
+    )
+    return rows.groupBy("customer_id").agg(
+        F.sum("spend").alias("spend"),
+        F.sum("orders").cast("long").alias("orders"),
+        F.max("last_ts").alias("last_ts"),
+    )
+
+
 def current_features(spark: SparkSession, root: str) -> DataFrame:
     """Features from the committed state, anchored at the latest invoice time seen."""
-    customers = st.read_part(spark, st.current(spark, root), "customers", CUSTOMER_STATE_SCHEMA)
+    customers = _totals(spark, st.current(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     return finish_features(customers, anchor_of(customers))
 
 
