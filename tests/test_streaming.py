@@ -122,3 +122,11 @@ def test_invoice_history_is_compacted(spark, sf0001, scratch, monkeypatch):
         sf.refresh_features(spark, lines, root, cut)
     assert len(sf.st.current(spark, root).parts["invoices"]) <= 2
     assert rows_of(sf.current_features(spark, root)) == rows_of(customer_features(lines))
+
+
+def test_ingest_batch_with_no_rows(spark, sf0001, scratch):
+    lines = read_invoice_lines(spark, sf0001)
+    out = f"{scratch}/out"
+    si.ingest_batch(lines.limit(0), out, 0)
+    si.ingest_batch(lines, out, 1)
+    assert si.read_typed(spark, out).count() == lines.count()

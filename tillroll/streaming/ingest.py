@@ -1,22 +1,33 @@
 """Streaming ingest of raw invoice lines into the typed line table.
 
-Every micro-batch is parsed once and written twice: typed rows to a new
-``typed`` folder and lines with invalid time text, unchanged, to a new
-``quarantine`` folder. Both folders are committed together with the
-micro-batch id (see :mod:`tillroll.streaming.state`); a micro-batch replayed
-after a failure is recognised by its id and skipped, so with the query
-checkpoint every source line is written once. No watermark is set, so no
+Every micro-batch is parsed once and written once, to a new ``lines`` folder
+laid out by time status (valid, missing, invalid). The typed line table is
+every committed row's typed columns; the quarantine is the raw columns of the
+``invalid`` folders only. Each folder is committed with its micro-batch id
+(see :mod:`tillroll.streaming.state`); a micro-batch replayed after a failure
+is recognised by its id and skipped, so with the query checkpoint every
+source line is written once. No watermark is set, so no
 line is dropped for arriving late.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.ingest import TYPED_LINES_SCHEMA, parse_lines, quarantined_lines, typed_lines
+from tillroll.operators.ingest import (
+    INGESTED_LINES_SCHEMA,
+    INVALID,
+    parse_lines,
+    quarantined_lines,
+    typed_lines,
+    with_time_status,
+)
 from tillroll.session import session_is_utc
-from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 from tillroll.streaming import state as st
 
 
@@ -26,14 +37,10 @@ def ingest_batch(batch: DataFrame, out_dir: str, batch_id: int) -> st.State:
     prev = st.current(spark, out_dir)
     if batch_id <= prev.batch_id:
         return prev
-    parsed = parse_lines(batch, zone_safe=not session_is_utc(spark)).persist()
-    typed_path = st.write_part(typed_lines(parsed), out_dir, "typed")
-    quarantine_path = st.write_part(quarantined_lines(parsed), out_dir, "quarantine")
-    parsed.unpersist()
-    parts = {
-        "typed": [*prev.parts.get("typed", []), typed_path],
-        "quarantine": [*prev.parts.get("quarantine", []), quarantine_path],
-    }
+    ingested = with_time_status(parse_lines(batch, zone_safe=not session_is_utc(spark)))
+    path = f"{_lines_root(out_dir)}/attempt={batch_id}-{uuid.uuid4().hex}"
+    ingested.write.mode("errorifexists").partitionBy("time_status").parquet(path)
+    parts = {"lines": [*prev.parts.get("lines", []), path]}
     return st.commit(spark, out_dir, prev, batch_id, parts, f"micro-batch {batch_id}")
 
 
@@ -48,11 +55,25 @@ def start_ingest_stream(lines_stream: DataFrame, out_dir: str, checkpoint: str,
     return writer.start()
 
 
+def _lines_root(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/lines"
+
+
+def _ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows of the committed micro-batch folders only; other attempts are never listed."""
+    paths = st.current(spark, out_dir).parts.get("lines", [])
+    if not paths:
+        return spark.createDataFrame([], INGESTED_LINES_SCHEMA)
+    schema = T.StructType([*INGESTED_LINES_SCHEMA.fields, T.StructField("attempt", T.StringType())])
+    rows = spark.read.schema(schema).option("basePath", _lines_root(out_dir)).parquet(*paths)
+    return rows.select(*INGESTED_LINES_SCHEMA.fieldNames())
+
+
 def read_typed(spark: SparkSession, out_dir: str) -> DataFrame:
     """The typed line table committed so far."""
-    return st.read_part(spark, st.current(spark, out_dir), "typed", TYPED_LINES_SCHEMA)
+    return typed_lines(_ingested(spark, out_dir))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The quarantined raw lines committed so far."""
-    return st.read_part(spark, st.current(spark, out_dir), "quarantine", INVOICE_LINES_SCHEMA)
+    """The quarantined raw lines committed so far (only the invalid folders are read)."""
+    return quarantined_lines(_ingested(spark, out_dir).where(F.col("time_status") == INVALID))
