@@ -235,6 +235,7 @@ def sweep(
     plus its assigned rows as a lazy frame.
     """
     points = prepare_points(standardize(features))
+    points.count()  # materialise the shared points once, before concurrent fits read them
 
     def fit(k: int) -> tuple[int, KMeansResult]:
         return k, kmeans_fixed_point(points, k=k, seed=seed, prepared=True)
