@@ -122,3 +122,12 @@ def test_two_stage_plan_scans_lines_once(spark, sf001):
     plan = feat.customer_features(read_invoice_lines(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("InMemoryTableScan") == 2
     assert "ReadSchema: struct<invoice_no:string,quantity:bigint,invoice_date:string,unit_price:double,customer_id:bigint>" in plan
+
+
+def test_timed_rollup_cut_equals_direct_cut(spark, sf001):
+    from tillroll.sources.tables import read_invoice_lines
+
+    for rows in (lines_frame(spark, EDGE_LINES), read_invoice_lines(spark, sf001)):
+        timed = feat.timed_rollup(rows)
+        for cut in (dt.datetime(2011, 12, 9, 11, 30), dt.datetime(2024, 6, 30, 12, 0)):
+            assert rows_of(feat.features_upto(timed, cut)) == rows_of(feat.features_as_of(rows, cut))

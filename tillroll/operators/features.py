@@ -179,6 +179,28 @@ EXACT_BELOW = 1_000
 BROADCAST_KEYS_LIMIT = 1_000_000
 
 
+def timed_rollup(lines: DataFrame, zone_safe: bool = False) -> DataFrame:
+    """One row per (customer, invoice, invoice time) with its exact ``amount``.
+
+    Lines of one invoice normally share one time, so this is about as small
+    as the invoice rollup, yet any later cut by invoice time stays exact. It
+    lets a job find the anchor and then cut at a time derived from it with a
+    single scan of the lines.
+    """
+    return (
+        identified_lines(lines, zone_safe)
+        .groupBy("customer_id", "invoice_no", "invoice_ts")
+        .agg(F.sum("amount").alias("amount"))
+    )
+
+
+def features_upto(timed: DataFrame, cutoff: dt.datetime | str) -> DataFrame:
+    """Features as of ``cutoff`` from a :func:`timed_rollup`; same result as :func:`features_as_of`."""
+    cut = ntz_literal(cutoff)
+    customers = customer_rollup(invoice_rollup(timed.where(F.col("invoice_ts") <= cut)))
+    return finish_features(customers, cut)
+
+
 def approx_order_counts(lines: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Per customer, an estimate of distinct invoices, exact for small counts.
 

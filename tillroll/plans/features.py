@@ -11,7 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.labels import DEFAULT_CHURN_DAYS, churn_label
 from tillroll.operators import features as feat
@@ -85,9 +87,17 @@ def default_cutoff(spark: SparkSession, tables_dir: str, days_before_anchor: int
 
 
 def features_as_of_job(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | str | None = None) -> DataFrame:
-    """Features from lines invoiced up to ``cutoff`` (default: anchor − 90 days)."""
-    cut = cutoff if cutoff is not None else default_cutoff(spark, tables_dir)
-    return feat.features_as_of(read_invoice_lines(spark, tables_dir), cut, zone_safe=_zone_safe(spark))
+    """Features from lines invoiced up to ``cutoff`` (default: anchor − 90 days).
+
+    Without a cutoff the lines are scanned once: their per-(customer,
+    invoice, time) rollup gives the anchor and is then cut at anchor − 90 days.
+    """
+    lines = read_invoice_lines(spark, tables_dir)
+    if cutoff is not None:
+        return feat.features_as_of(lines, cutoff, zone_safe=_zone_safe(spark))
+    timed = feat.timed_rollup(lines, zone_safe=_zone_safe(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+    anchor = timed.agg(F.max("invoice_ts")).first()[0]
+    return feat.features_upto(timed, anchor - dt.timedelta(days=90))
 
 
 def approx_order_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,10 +36,11 @@ from tillroll.functions.labels import DEFAULT_CHURN_DAYS
 from tillroll.functions.timeparse import ntz_literal
 from tillroll.operators.features import (
     anchor_of,
-    features_as_of,
+    features_upto,
     finish_features,
     identified_lines,
     invoice_rollup,
+    timed_rollup,
 )
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.scalars import attach_scalars
@@ -56,19 +57,15 @@ MODEL_FEATURES = ("TotalSpend", "NumOrders", "AvgOrderValue", "RecencyDays")
 def churn_training_set(lines: DataFrame, horizon_days: int = DEFAULT_CHURN_DAYS, zone_safe: bool = False) -> DataFrame:
     """Features as of C = anchor − horizon, and ``churned`` = no purchase after C.
 
-    One row per customer with a line at or before C. Two passes over the
-    lines: one for the per-customer last purchase (which also gives the
-    anchor), one for the features up to C.
+    One row per customer with a line at or before C. The lines are scanned
+    once: their per-(customer, invoice, time) rollup gives each customer's
+    last purchase, the anchor, and the features up to C.
     """
-    last = (
-        identified_lines(lines, zone_safe)
-        .groupBy("customer_id")
-        .agg(F.max("invoice_ts").alias("last_ts"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    anchor = anchor_of(last).first()["anchor"]
+    timed = timed_rollup(lines, zone_safe).persist(StorageLevel.MEMORY_AND_DISK)
+    last = timed.groupBy("customer_id").agg(F.max("invoice_ts").alias("last_ts"))
+    anchor = timed.agg(F.max("invoice_ts")).first()[0]
     cutoff = anchor - dt.timedelta(days=horizon_days)
-    feats = features_as_of(lines, cutoff, zone_safe)
+    feats = features_upto(timed, cutoff)
     later = last.select(
         F.col("customer_id").alias("CustomerID"),
         F.when(F.col("last_ts") > ntz_literal(cutoff), 0).otherwise(1).alias("churned"),
