@@ -131,3 +131,16 @@ def test_timed_rollup_cut_equals_direct_cut(spark, sf001):
         timed = feat.timed_rollup(rows)
         for cut in (dt.datetime(2011, 12, 9, 11, 30), dt.datetime(2024, 6, 30, 12, 0)):
             assert rows_of(feat.features_upto(timed, cut)) == rows_of(feat.features_as_of(rows, cut))
+
+
+def test_plan_shuffles_on_customer_and_invoice_before_customer(spark, sf001):
+    from tillroll.sources.tables import read_invoice_lines
+
+    lines = read_invoice_lines(spark, sf001)
+    customers = feat.customer_rollup(feat.invoice_rollup(feat.identified_lines(lines)))
+    plan = customers._jdf.queryExecution().executedPlan().toString()
+    first = plan.find("hashpartitioning(customer_id#")
+    assert "hashpartitioning(customer_id" in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("invoice_no" in e for e in exchanges) and any("invoice_no" not in e for e in exchanges)
+    assert first >= 0 and "PushedFilters: [IsNotNull(customer_id)]" in plan
