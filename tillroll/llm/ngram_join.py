@@ -200,9 +200,9 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     """
     texts = docs.select("doc_id", "text")
     known = parked(describe_sets(texts, words, percent), "known")
-    first = parked(known.where("n > 0").groupBy("identity").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "first")
-    firsts = first.select(F.col("first").alias("doc_id"))
-    unique = known.where("n > 0").join(firsts, "doc_id", "left_semi")
+    first = parked(known.where("n > 0").groupBy("identity").agg(F.min("doc_id").alias("first")), "first")
+    repeats = known.select("doc_id", "identity").join(first, "identity").where("doc_id <> first").select("doc_id").distinct()
+    unique = by_ids(known.where("n > 0"), parked(repeats, "repeats"), "left_anti")
     posted = unique.select("doc_id", F.explode(F.array_distinct("marks")).alias("mark"))
     lists = posted.groupBy("mark").agg(F.count("*").alias("members")).where("members > 1")
     shared = parked(posted.join(lists, "mark"), "shared")
