@@ -17,7 +17,7 @@ from tillroll.sources.tables import read_table
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Texts of one Arrow batch are worked on in slices of about this many bytes,
 # so a Python worker's memory does not follow the length of the documents.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 # At most so many document ids are sent to all executors; more are joined by shuffle.
 MOST_SENT_IDS = 1_000_000
 

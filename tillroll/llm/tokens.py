@@ -16,8 +16,8 @@ import numpy as np
 # str.split() also cuts at these separators, which tokenizers keep as text.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 _PIECES = re.compile("[^\t-\r \x85\xa0  -     　]+")
-# Pieces a table keeps before it starts anew; with their ids, some 200 MB.
-MOST_PIECES = 700_000
+# Pieces a table keeps before it starts anew; with their ids, some 150 MB.
+MOST_PIECES = 500_000
 
 EncodePieces = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
