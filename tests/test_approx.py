@@ -36,5 +36,12 @@ def test_approx_profile_and_describe_ranks(spark, sf001):
     approx = {r["cluster"]: r for r in sm.cluster_profile(seg, exact=False).collect()}
     for c, r in exact.items():
         assert approx[c]["totalspend_mean"] == r["totalspend_mean"] and approx[c]["numorders_sum"] == r["numorders_sum"]
-        # Clusters here are small, so the approximate medians are exact.
-        assert approx[c]["totalspend_median"] == r["totalspend_median"]
+        # The median is a value of the column whose rank is within 1% of n of the exact one; below 100 values it is exact.
+        values = np.sort([x.total_spend for x in seg.where(F.col("cluster") == c).select("total_spend").collect()])
+        median = approx[c]["totalspend_median"]
+        if len(values) < 100:
+            assert median == r["totalspend_median"]
+        else:
+            low, high = np.searchsorted(values, median, "left"), np.searchsorted(values, median, "right") - 1
+            target, slack = (len(values) - 1) / 2, len(values) / 100
+            assert median in values and low - slack <= target <= high + slack

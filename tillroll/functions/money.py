@@ -26,8 +26,8 @@ def line_amount(quantity: Column | str = "quantity", unit_price: Column | str =
 def exact_line_amount(quantity: Column | str = "quantity", unit_price: Column | str = "unit_price") -> Column:
     """quantity × unit_price as a whole number of 1/10,000 units (bigint).
 
-    The price is rounded half up to four decimals, as a cast to
-    ``decimal(18,4)`` would. Integer sums are exact and do not depend on row
+    The price is rounded half up to four decimals; :func:`amount_rest` has what
+    that leaves out. Integer sums are exact and do not depend on row
     order or partitioning, and they stay in Spark's fast fixed-width
     aggregation buffers (a ``decimal(38,4)`` sum would use big-decimal
     objects). An amount or a sum beyond the bigint range fails the job under
@@ -37,6 +37,17 @@ def exact_line_amount(quantity: Column | str = "quantity", unit_price: Column |
     return price_units * _col(quantity).cast("long")
 
 
+def amount_rest(quantity: Column | str = "quantity", unit_price: Column | str = "unit_price") -> Column:
+    """What :func:`exact_line_amount` leaves out of quantity × unit_price, as a double.
+
+    Exactly 0 for prices of up to four decimals, so sums of such prices stay
+    exact; finer prices add their rest.
+    """
+    price = _col(unit_price).cast("double")
+    kept = F.round(price * F.lit(float(MONEY_UNIT)), 0).cast("long").cast("double") / F.lit(float(MONEY_UNIT))
+    return (price - kept) * _col(quantity).cast("double")
+
+
 def money_value(units: Column | str) -> Column:
     """A sum of 1/10,000 units as a double amount, 0 when NULL; rounded once, correctly."""
     return F.coalesce(_col(units), F.lit(0).cast("long")).cast("double") / F.lit(float(MONEY_UNIT))

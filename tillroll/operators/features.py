@@ -32,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact_line_amount, money_value
+from tillroll.functions.money import amount_rest, exact_line_amount, money_value
 from tillroll.functions.timeparse import ntz_literal, parse_invoice_time, require_valid_time, whole_days_between
 from tillroll.operators.scalars import attach_scalars
 from tillroll.sources.tables import RAW_LINE_COLUMNS, require_columns
@@ -61,6 +61,7 @@ def identified_lines(lines: DataFrame, zone_safe: bool = False) -> DataFrame:
         F.col("invoice_no"),
         require_valid_time("invoice_date", parsed, F.col("customer_id").isNotNull()).alias("invoice_ts"),
         exact_line_amount("quantity", "unit_price").alias("amount"),
+        amount_rest("quantity", "unit_price").alias("rest"),
     )
 
 
@@ -72,6 +73,7 @@ def invoice_rollup(identified: DataFrame) -> DataFrame:
     """
     return identified.groupBy("customer_id", "invoice_no").agg(
         F.sum("amount").alias("spend"),
+        F.sum("rest").alias("rest"),
         F.max("invoice_ts").alias("last_ts"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -81,6 +83,7 @@ def customer_rollup(invoices: DataFrame) -> DataFrame:
     """One row per customer from the invoice rollup: spend, orders, last time."""
     return invoices.groupBy("customer_id").agg(
         F.sum("spend").alias("spend"),
+        F.sum("rest").alias("rest"),
         F.count("invoice_no").alias("orders"),
         F.max("last_ts").alias("last_ts"),
     )
@@ -92,7 +95,7 @@ def anchor_of(customers: DataFrame, column: str = "last_ts") -> DataFrame:
 
 
 def finish_features(customers: DataFrame, anchor: DataFrame | Column, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Turn per-customer rollup rows (spend, orders, last_ts) into feature columns.
+    """Turn per-customer rollup rows (spend, rest, orders, last_ts) into feature columns.
 
     ``anchor`` is a one-row frame with column ``anchor`` or a literal column;
     ``keep`` names further columns (``anchor`` included) to carry along.
@@ -103,7 +106,7 @@ def finish_features(customers: DataFrame, anchor: DataFrame | Column, keep: tupl
     else:
         with_anchor = customers
         anchor_col = anchor
-    total = money_value("spend")
+    total = money_value("spend") + F.coalesce("rest", F.lit(0.0))
     orders = F.col("orders").cast("long")
     return with_anchor.select(
         F.col("customer_id").alias("CustomerID"),
@@ -171,14 +174,6 @@ def features_as_of(lines: DataFrame, cutoff: dt.datetime | str, zone_safe: bool
     return finish_features(customers, cut)
 
 
-# Below this many estimated invoices a customer is counted exactly: a single
-# register collision in the sketch is already several percent of a small count.
-EXACT_BELOW = 1_000
-# Customers counted exactly are matched to their lines through a broadcast
-# when there are at most this many of them, otherwise through a shuffle join.
-BROADCAST_KEYS_LIMIT = 1_000_000
-
-
 def timed_rollup(lines: DataFrame, zone_safe: bool = False) -> DataFrame:
     """One row per (customer, invoice, invoice time) with its exact ``amount``.
 
@@ -190,7 +185,7 @@ def timed_rollup(lines: DataFrame, zone_safe: bool = False) -> DataFrame:
     return (
         identified_lines(lines, zone_safe)
         .groupBy("customer_id", "invoice_no", "invoice_ts")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(F.sum("amount").alias("amount"), F.sum("rest").alias("rest"))
     )
 
 
@@ -201,41 +196,17 @@ def features_upto(timed: DataFrame, cutoff: dt.datetime | str) -> DataFrame:
     return finish_features(customers, cut)
 
 
-def approx_order_counts(lines: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per customer, an estimate of distinct invoices, exact for small counts.
+def approx_order_counts(lines: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per customer, an estimate of distinct invoices.
 
-    A HyperLogLog++ sketch per customer (relative standard deviation
-    ``rsd``) is one map-side combined aggregation with fixed-size buffers and
-    no invoice-level shuffle; it carries the customers with very many
-    invoices, for whom exact counting is what costs. Customers whose estimate
-    is below ``exact_below`` are then counted exactly from their own lines, so
-    a register collision never shifts a small count: a customer without
-    invoice numbers gets exactly 0 and repeated lines never change a value.
+    One HyperLogLog sketch of 2^``log_size`` registers per customer, built in a
+    single map-side combined pass. Repeated lines never change a value, and a
+    customer without invoice numbers gets 0.
     """
     require_columns(lines, RAW_LINE_COLUMNS)
-    ident = drop_anonymous(lines).select("customer_id", "invoice_no")
-    sketch = (
-        ident.groupBy("customer_id")
-        .agg(F.approx_count_distinct("invoice_no", rsd).alias("estimate"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    small = sketch.where(F.col("estimate") < exact_below).select("customer_id")
-    n_small = small.count()
-    keys = F.broadcast(small) if n_small <= BROADCAST_KEYS_LIMIT else small
-    exact = (
-        ident.join(keys, "customer_id", "left_semi")
-        .where(F.col("invoice_no").isNotNull())
-        .dropDuplicates(["customer_id", "invoice_no"])
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketch.join(exact, "customer_id", "left").select(
-        F.col("customer_id").alias("CustomerID"),
-        F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-        .otherwise(F.col("estimate"))
-        .cast("long")
-        .alias("approx_num_orders"),
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("invoice_no", F.lit(log_size)))
+    counts = drop_anonymous(lines).groupBy(F.col("customer_id").alias("CustomerID"))
+    return counts.agg(F.coalesce(sketch, F.lit(0)).cast("long").alias("approx_num_orders"))
 
 
 def line_amounts(lines: DataFrame) -> DataFrame:

@@ -131,6 +131,10 @@ def exact_quantiles(
     return out
 
 
+# In smaller groups the exact quartiles are as cheap and mean more.
+EXACT_BELOW = 100
+
+
 def approx_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -142,8 +146,7 @@ def approx_quantiles(
     """Per group, GK-sketch quantiles: values whose rank is within n/accuracy of target.
 
     One map-side combined pass with fixed-size sketches. Groups with fewer
-    than ``accuracy`` values are answered exactly (interpolated) instead, so
-    small groups never carry sketch error.
+    than ``EXACT_BELOW`` values are answered exactly (interpolated) instead.
     """
     group_cols = list(group_cols)
     if not group_cols:
@@ -155,9 +158,9 @@ def approx_quantiles(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", list(probs), accuracy).alias("sk"),
     )
-    small_groups = sketch.where(F.col("n") < accuracy).select(*group_cols)
+    small_groups = sketch.where(F.col("n") < EXACT_BELOW).select(*group_cols)
     exact_small = exact_quantiles(base.join(small_groups, group_cols, "left_semi"), group_cols, "v", probs, names=names)
-    large = sketch.where(F.col("n") >= accuracy).select(
+    large = sketch.where(F.col("n") >= EXACT_BELOW).select(
         *group_cols, "n", *[F.col("sk")[i].alias(names[i]) for i in range(len(probs))]
     )
     return large.unionByName(exact_small)

@@ -16,10 +16,6 @@ from tillroll.functions.money import currency_text, round_half_even
 from tillroll.operators.scalars import attach_scalars
 from tillroll.operators.statistics import histogram_by
 
-# Largest number of distinct churn labels zero-filled per cluster; the label
-# domain is shipped to every task, so it must stay small.
-MAX_LABELS = 10_000
-
 
 def select_cluster(segments: DataFrame, cluster: int | None = None) -> DataFrame:
     """The rows of one cluster, or every row when ``cluster`` is None."""
@@ -101,23 +97,12 @@ def churn_breakdown(segments: DataFrame, cluster: int | None = None) -> DataFram
 def churn_by_cluster(segments: DataFrame) -> DataFrame:
     """Counts for every (cluster, label) pair of the table's domains, zero-filled.
 
-    The label domain is small by nature and checked: it is collected once
-    (at most ``MAX_LABELS`` texts) and expanded per cluster as a literal
-    array, then the pair counts are joined on.
+    The pairs are those of the distinct clusters with the distinct labels, both
+    small next to the table; the counts are joined on.
     """
-    labels = [
-        r[0]
-        for r in segments.where(F.col("churn_risk").isNotNull())
-        .select("churn_risk")
-        .distinct()
-        .limit(MAX_LABELS + 1)
-        .collect()
-    ]
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} distinct churn labels; not a label column")
+    labels = segments.where(F.col("churn_risk").isNotNull()).select(F.col("churn_risk").alias("Churn_Risk")).distinct()
     clusters = segments.where(F.col("cluster").isNotNull()).select(F.col("cluster").cast("int").alias("Cluster")).distinct()
-    label_array = F.array(*[F.lit(x) for x in sorted(labels)]) if labels else F.array().cast("array<string>")
-    grid = clusters.select("Cluster", F.explode(label_array).alias("Churn_Risk"))
+    grid = clusters.crossJoin(labels)
     counts = (
         segments.where(F.col("cluster").isNotNull() & F.col("churn_risk").isNotNull())
         .groupBy(F.col("cluster").cast("int").alias("Cluster"), F.col("churn_risk").alias("Churn_Risk"))

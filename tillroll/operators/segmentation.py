@@ -22,6 +22,7 @@ import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -180,16 +181,22 @@ def kmeans_fixed_point(
     label, dist = _assign(centers, z_cols, None)
     current = data.withColumn("__c", label).persist(StorageLevel.MEMORY_AND_DISK)
     stats = _cluster_stats(current, F.col("__c"), F.lit(0.0), None, z_cols)
-    for step in range(max_iter + 1):
+    for step in count():
         empty = [j for j in range(k) if j not in stats]
         if empty:
             # Re-seed an empty cluster at the row farthest from its own mean.
             means = [[float(stats[j][c]) for c in z_cols] if j in stats else centers[j] for j in range(k)]
             _, own = _assign(means, z_cols, "__c")
             far = current.withColumn("__d", own).orderBy(F.desc("__d"), F.col(key)).limit(1).collect()[0]
-            for j in empty:
-                means[j] = [float(far[c]) for c in z_cols]
-            label, _ = _assign(means, z_cols, None)
+            if far["__d"] > 0:
+                for j in empty:
+                    means[j] = [float(far[c]) for c in z_cols]
+                label, _ = _assign(means, z_cols, None)
+            else:
+                # All rows lie on their means: a row of the largest cluster moves over, a tie that keeps the fixed point.
+                largest = max(stats, key=lambda j: int(stats[j]["n"]))
+                one = current.where(F.col("__c") == largest).agg(F.min(key)).first()[0]
+                label = F.when(F.col(key) == F.lit(one), F.lit(empty[0])).otherwise(F.col("__c"))
             moved = None
         else:
             means = [[float(stats[j][c]) for c in z_cols] for j in range(k)]
@@ -200,8 +207,6 @@ def kmeans_fixed_point(
             if sum(int(r["moved"]) for r in nxt.values()) == 0:
                 centers = means
                 break
-        if step == max_iter:
-            raise RuntimeError("k-means did not reach a fixed point within max_iter steps")
         new = current.withColumn("__c", label)
         if step % 10 == 9:
             new = new.checkpoint()
@@ -235,7 +240,9 @@ def sweep(
     plus its assigned rows as a lazy frame.
     """
     points = prepare_points(standardize(features))
-    points.count()  # materialise the shared points once, before concurrent fits read them
+    # Counting also stores the shared points before concurrent fits read them.
+    found = points.count()
+    ks = [k for k in ks if k <= max(found, DEFAULT_K)]
 
     def fit(k: int) -> tuple[int, KMeansResult]:
         return k, kmeans_fixed_point(points, k=k, seed=seed, prepared=True)

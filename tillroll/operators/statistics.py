@@ -186,7 +186,7 @@ def density(df: DataFrame, col: str, points: int = 200, bins: int = 50) -> DataF
     values are first counted together, so each distinct value is expanded to
     the grid once with its weight, and only to the grid points its kernel
     reaches in double precision; each map task then emits at most one
-    partial sum per grid point. ``scaled_density`` multiplies by n·(hi−lo)/bins
+    partial sum per grid point; points that no kernel reaches have density 0. ``scaled_density`` multiplies by n·(hi−lo)/bins
     so the curve overlays a ``bins``-bin histogram of counts. Fewer than two
     values, or s = 0, give no rows.
     """
@@ -220,8 +220,9 @@ def density(df: DataFrame, col: str, points: int = 200, bins: int = 50) -> DataF
     u = (px - F.col("x")) / F.col("h")
     kernel_sum = expanded.groupBy("point").agg(F.sum(F.col("wt") * F.exp(-u * u / 2)).alias("ksum"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    dens = F.col("ksum") / norm
-    return attach_scalars(kernel_sum, stats).select(
+    dens = F.coalesce("ksum", F.lit(0.0)) / norm
+    grid = stats.select(F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"), "n", "lo", "hi", "h")
+    return grid.join(kernel_sum, "point", "left").select(
         F.col("point").cast("int").alias("point"),
         px.alias("x"),
         dens.alias("density"),

@@ -114,6 +114,10 @@ def churn_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return store.read(spark, f"{out_dir}/scores")
 
 
+# A shop that has lost nobody yet still expects a customer to stay ten years at most.
+LEAST_CHURN = 0.1
+
+
 def clv_estimate(
     lines: DataFrame,
     churn_days: int = DEFAULT_CHURN_DAYS,
@@ -122,6 +126,10 @@ def clv_estimate(
 ) -> DataFrame:
     """Per customer: features, tenure, orders per year, expected lifetime and CLV_Estimate.
 
+    The shop's churn rate, with ``LEAST_CHURN`` as its floor, gives the lifetime
+    of a customer who has just bought; it halves with every ``churn_days``
+    since the last purchase.
+
     One pass over the lines builds the invoice rollup; first and last
     purchase come from it. The churn rate is one global aggregate, broadcast.
     """
@@ -130,6 +138,7 @@ def clv_estimate(
         inv.groupBy("customer_id")
         .agg(
             F.sum("spend").alias("spend"),
+            F.sum("rest").alias("rest"),
             F.count("invoice_no").alias("orders"),
             F.max("last_ts").alias("last_ts"),
             F.min("last_ts").alias("first_ts"),
@@ -143,7 +152,8 @@ def clv_estimate(
     tenure = F.timestamp_diff("DAY", F.col("first_ts"), F.col("anchor"))
     years = F.greatest(tenure, F.lit(min_tenure_days)).cast("double") / 365.0
     per_year = F.col("NumOrders").cast("double") / years
-    lifetime = F.when(F.col("churn_rate") > 0, 1.0 / F.col("churn_rate"))
+    present = F.pow(F.lit(0.5), F.coalesce("RecencyDays", F.lit(0)) / F.lit(float(churn_days)))
+    lifetime = present / F.greatest("churn_rate", F.lit(LEAST_CHURN))
     value = F.col("AvgOrderValue") * F.col("orders_per_year") * F.col("expected_lifetime_years")
     return (
         attach_scalars(feats, churn_rate)

@@ -44,6 +44,7 @@ CUSTOMER_STATE_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
         T.StructField("spend", T.LongType()),
+        T.StructField("rest", T.DoubleType()),
         T.StructField("orders", T.LongType()),
         T.StructField("last_ts", T.TimestampNTZType()),
     ]
@@ -88,12 +89,13 @@ def apply_lines(spark: SparkSession, lines: DataFrame, root: str, batch_id: int,
     new_orders = new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_orders"))
     delta = (
         inv.groupBy("customer_id")
-        .agg(F.sum("spend").alias("d_spend"), F.max("last_ts").alias("d_last"))
+        .agg(F.sum("spend").alias("d_spend"), F.sum("rest").alias("rest"), F.max("last_ts").alias("d_last"))
         .join(new_orders, "customer_id", "left")
     )
     batch_totals = delta.select(
         "customer_id",
         F.col("d_spend").alias("spend"),
+        "rest",
         F.coalesce("new_orders", F.lit(0)).cast("long").alias("orders"),
         F.col("d_last").alias("last_ts"),
     )
@@ -119,6 +121,7 @@ def _totals(spark: SparkSession, state: st.State) -> DataFrame:
     )
     return rows.groupBy("customer_id").agg(
         F.sum("spend").alias("spend"),
+        F.sum("rest").alias("rest"),
         F.sum("orders").cast("long").alias("orders"),
         F.max("last_ts").alias("last_ts"),
     )
