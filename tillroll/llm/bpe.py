@@ -23,11 +23,16 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from tillroll.llm.common import read_texts, slices, tokenizer_path
 from tillroll.llm.tokens import PieceTable, ragged
 
 _PAIR = 1 << 20
+# Characters that every Unicode version sees alike: Latin, Cyrillic, kana, common ideographs, Hangul and punctuation.
+# Pieces with others are cut by the tokenizers library, whose Unicode tables may be older or newer than Python's.
+_UNSETTLED = regex.compile("[^\x00-\u024f\u0400-\u0481\u2010-\u2027\u20ac\u3041-\u3093\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]")
 
 
 def byte_characters() -> list[str]:
@@ -52,6 +57,8 @@ class PairIndexBpe:
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.word_or_end = regex.compile(pattern + "|\n")
+        self.normalizer = Tokenizer.from_file(path).normalizer
+        self.splitter = Split(Regex(pattern), "removed", invert=True)
         chars, end = byte_characters(), model["end_of_word_suffix"]
         self.inner = np.array([vocab[c] for c in chars], np.int32)
         self.last = np.array([vocab[c + end] for c in chars], np.int32)
@@ -106,21 +113,25 @@ class PairIndexBpe:
                 index[r].append(p)
         return sym[:-1]
 
-    def _split(self, text: str) -> list[str]:
-        text = unicodedata.normalize("NFC", text)
-        # Character by character where context would change the lower-case sigma.
-        return self.word_or_end.findall("".join(map(str.lower, text)) if "Σ" in text else text.lower())
+    def _plain(self, pieces: list[str]) -> list[str]:
+        text = "\n".join([*pieces, ""])
+        return self.word_or_end.findall(unicodedata.normalize("NFC", text).lower())
 
     def _words(self, pieces: list[str]) -> list[str | int]:
         """The words of all pieces, each piece closed by a line feed; special tokens as their ids."""
-        if not any("<|" in p for p in pieces):
-            return self._split("\n".join([*pieces, ""]))
+        odd = [i for i, p in enumerate(pieces) if not p.isascii() and _UNSETTLED.search(p) or "<|" in p]
         out: list[str | int] = []
-        for piece in pieces:
-            for part in self.cut.split(piece):
-                out += [self.special[part]] if part in self.special else self._split(part)
+        start = 0
+        for i in odd:
+            out += self._plain(pieces[start:i]) if start < i else []
+            for part in self.cut.split(pieces[i]):
+                if part in self.special:
+                    out.append(self.special[part])
+                elif part:
+                    out += [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))]
             out.append("\n")
-        return out
+            start = i + 1
+        return out + (self._plain(pieces[start:]) if start < len(pieces) else [])
 
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts without white space, one after the other, and the count of each."""

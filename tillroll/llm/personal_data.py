@@ -151,7 +151,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace every span in ``text`` by its kind in angle brackets; other columns stay, n_chars follows."""
     spans = F.array_sort(F.transform(F.concat("strict", "added"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    found = personal_spans(docs).select("doc_id", "version", spans.alias("spans")).where(F.size("spans") > 0).distinct()
+    found = personal_spans(docs).select("doc_id", F.col("version").alias("__version"), spans.alias("__spans")).where(F.size("__spans") > 0).distinct()
 
     def step(done: Column, s: Column) -> Column:
         # A span that begins inside the one before it only moves the place where the text goes on.
@@ -162,12 +162,12 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     found = parked(found, "masks")
     few = found.limit(MOST_SENT_MASKS + 1).count() <= MOST_SENT_MASKS
-    joined = docs.withColumn("version", F.xxhash64("text")).join(F.broadcast(found) if few else found, ["doc_id", "version"], "left")
-    done = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), step)
-    masked = joined.withColumn("done", done).withColumn(
-        "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join("done.out", ""), F.substring("text", F.col("done.at") + 1, F.length("text")))))
+    joined = docs.withColumn("__version", F.xxhash64("text")).join(F.broadcast(found) if few else found, ["doc_id", "__version"], "left")
+    done = F.aggregate("__spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), step)
+    masked = joined.withColumn("__done", done).withColumn(
+        "text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join("__done.out", ""), F.substring("text", F.col("__done.at") + 1, F.length("text")))))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
+        masked = masked.withColumn("n_chars", F.when(F.col("__spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return masked.select(*docs.columns)
 
 
