@@ -25,7 +25,7 @@ END_ID = 1
 PATTERN_BINS = 64
 PATTERN_PIECES = 4
 # Pieces of one length that one task ranks together.
-RANKED_TOGETHER = 400
+RANKED_TOGETHER = 100
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
