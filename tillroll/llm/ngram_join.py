@@ -211,7 +211,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     weight = shared.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     facts = parked(unique.select("doc_id", "n", *_BITS).join(weight, "doc_id"), "facts")
     heads = parked(shared.join(facts.select("doc_id", "weight"), "doc_id").groupBy("mark").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("head")), "heads")
-    spokes = parked(shared.join(heads, "mark").where("doc_id <> head").select("head", "doc_id").distinct(), "spokes")
+    rim = parked(shared.join(heads, "mark").where("doc_id <> head"), "rim")
+    spokes = rim.select("head", "doc_id").distinct()
     of = lambda pairs, a, b: (
         pairs.join(facts.alias("a"), F.col(a) == F.col("a.doc_id")).join(facts.alias("b"), F.col(b) == F.col("b.doc_id")).where(_may_link(percent))
     )
@@ -219,9 +220,9 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     links = _linked(near, texts, words, percent)
     roots = component_roots(links)
 
-    # Lists whose members are not all in one group yet: compare across the groups.
+    # Each list's centre has met all its members. Where the others are not all in one group yet, they meet across the groups.
     placed = facts.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")).drop("weight")
-    held = parked(shared.select("mark", "doc_id").join(placed.select("doc_id", "root"), "doc_id"), "held")
+    held = parked(rim.where("members > 2").select("mark", "doc_id").join(placed.select("doc_id", "root"), "doc_id"), "held")
     mixed = held.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("mark")
     open_lists = parked(held.select("mark", "doc_id").join(parked(mixed, "mixed"), "mark").join(placed, "doc_id"), "open")
     across = open_lists.alias("a").join(
