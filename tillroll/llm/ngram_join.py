@@ -2,10 +2,11 @@
 
 Small sets of n-grams are matched by enumerating their subsets of every size
 that a similar partner must share. Large sets are matched through inverted
-lists: each set is dealt by hash into one part more than two similar sets can
-differ by, so similar sets agree on at least one whole part, and the lists are
-keyed by part. The boundary between small and large is where a set's subsets
-cost more rows than its parts and its check.
+lists keyed by parts of a set: each set is dealt by hash into parts, and listed
+under its fullest ones, one more than a similar set can differ by. Similar sets
+so agree on at least one whole listed part, and a part of several n-grams is
+seldom shared by others. The boundary between small and large is where a set's
+subsets cost more rows than its parts and its check.
 
 Equal sets are joined first and count as one. A list then links its members to
 its most central one; only lists that still hold several groups are compared
@@ -78,17 +79,16 @@ def subset_count(size: int, percent: int) -> int:
     return sum(comb(size, r) for r in range(dropped(size, percent) + 1))
 
 
-@cache
-def part_count(largest: int, percent: int) -> int:
-    """One more than similar sets of up to ``largest`` elements can differ by."""
-    return (100 - percent) * 2 * largest // (100 + percent) + 1
+def most_apart(size: int, largest: int, percent: int) -> int:
+    """How many elements only one of two similar sets can have: one of ``size``, the other of up to ``largest``."""
+    return (100 - percent) * (size + min(largest, 100 * size // percent)) // (100 + percent)
 
 
 @cache
 def boundary(percent: int) -> int:
     """The largest small set: up to here, subsets are no more rows than parts plus the set itself."""
     size = 1
-    while subset_count(size + 1, percent) <= 2 * part_count(size + 1, percent) + size + 1:
+    while subset_count(size + 1, percent) <= 2 * most_apart(size + 1, size + 1, percent) + size + 3:
         size += 1
     return size
 
@@ -124,11 +124,14 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         if 100 * size >= percent * (high + 1):
             levels.append((number + 1, size_class(high + 1, percent)[2]))
         for level, largest in levels:
-            parts = part_count(largest, percent)
-            of = (grams >> np.uint64(20)) % np.uint64(parts)
+            parts = 2 * most_apart(largest, largest, percent) + 1
+            of = ((grams >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
             total = np.zeros(parts, np.uint64)
-            np.add.at(total, of.astype(np.int64), grams)
-            out.append(_mix(_mix(total + np.arange(parts, dtype=np.uint64) * _ODD[2]) + np.uint64((level + 1) * int(_ODD[0]) % 2**64)))
+            np.add.at(total, of, grams)
+            marks = _mix(_mix(total + np.arange(parts, dtype=np.uint64) * _ODD[2]) + np.uint64((level + 1) * int(_ODD[0]) % 2**64))
+            # All sets rank their parts alike, so of two similar sets the one that stops earlier names a part that both list.
+            ranked = np.lexsort((marks, np.bincount(of, minlength=parts)))
+            out.append(marks[ranked[-1 - most_apart(size, largest, percent) :]])
     return np.concatenate(out)
 
 
