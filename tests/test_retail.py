@@ -24,6 +24,38 @@ def test_product_returns(spark, sf0001):
     assert rows_of(retail.product_returns_job(spark, sf0001)) == expected
 
 
+def described(code, description):
+    return ("1", code, description, 1, "1/5/2024 9:00", 2.0, 1, "France")
+
+
+def test_product_catalog_takes_the_commonest_clean_name(spark):
+    names = ["red\u00a0 mug ", "RED MUG", "Mug, red", "Mug, red", "red mug"]
+    lines = lines_frame(spark, [described("A", n) for n in names] + [described("B", "zinc"), described("B", "Alum"), described("C", " "), described("C", None)])
+    assert rows_of(retail.product_catalog(lines)) == [("A", "RED MUG"), ("B", "ALUM"), ("C", None)]
+
+
+def test_products_bought_together(spark):
+    lines = lines_frame(spark, [line("1", 1), line("1", 1), line("1", 1, code="B"), line("2", None), line("C3", 1), line("C3", 1, code="B"), line("4", 1, code="D", quantity=-1), line(None, 1, code="B")])
+    assert rows_of(retail.products_bought_together(lines, one_in=2)) == [("A", "B", 1, 0.5, 1.0), ("B", "A", 1, 1.0, 1.0)]
+    assert retail.products_bought_together(lines, one_in=1).count() == 0
+
+
+def test_sales_by_month(spark):
+    lines = lines_frame(spark, [line("1", 1), line("2", 1, "2/5/2024 9:00"), line("2", 2, "2/6/2024 9:00", quantity=3), line("3", 1, None), line("4", None, "TBD", price=None)])
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    expected = [(jan, "new", 2.0, 1, 1), (feb, "returning", 2.0, 1, 1), (feb, "new", 6.0, 1, 1), (None, "unknown", 2.0, 1, 1), (None, "guest", 0.0, 1, 0)]
+    assert rows_of(retail.sales_by_month(lines)) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (retail.product_catalog_job, retail.PRODUCT_CATALOG_SQL),
+    (retail.products_bought_together_job, retail.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (retail.sales_by_month_job, retail.SALES_BY_MONTH_SQL),
+])
+def test_reports_match_sql(spark, sf0001, job, sql):
+    assert rows_of(job(spark, sf0001)) == duck_rows(sf0001, sql)[0]
+
+
 def test_country_summary_folds_spellings(spark):
     lines = lines_frame(
         spark,

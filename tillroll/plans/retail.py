@@ -1,11 +1,18 @@
-"""Shop reports from the raw invoice lines: returns, countries, retention and RFM scores."""
+"""Shop reports from the raw invoice lines.
+
+Returns, the product catalogue, products bought together, countries, monthly
+sales, retention and RFM scores.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import amount_rest, exact_line_amount, money_value
+from tillroll.functions.timeparse import parse_invoice_time, require_valid_time
 from tillroll.operators.features import customer_features, identified_lines
+from tillroll.operators.scalars import attach_scalars
 from tillroll.session import fresh_dir, session_is_utc
 from tillroll.sources.tables import read_invoice_lines
 
@@ -24,6 +31,73 @@ def product_returns(lines: DataFrame) -> DataFrame:
     return sums.withColumn("cancellation_rate", F.try_divide(F.col("units_cancelled").cast("double"), F.col("units_sold").cast("double")))
 
 
+def product_catalog(lines: DataFrame) -> DataFrame:
+    """One name per stock code: the description that most of its lines have.
+
+    Case and white space don't tell descriptions apart. On a tie the first in
+    code point order is taken; a code without any description has a null name.
+    """
+    words = F.trim(F.regexp_replace(F.upper("description"), r"(?U)\s+", " "))
+    names = lines.groupBy("stock_code", F.nullif(words, F.lit("")).alias("name")).agg(F.count("*").alias("n"))
+    best = F.min(F.when(F.col("name").isNotNull(), F.struct(-F.col("n"), "name")))
+    return names.groupBy("stock_code").agg(best["name"].alias("product_name"))
+
+
+def products_bought_together(lines: DataFrame, one_in: int = 100) -> DataFrame:
+    """Ordered pairs of products that at least one in ``one_in`` baskets hold, with confidence and lift.
+
+    A basket is what one invoice sells; cancellations sell nothing. Products
+    that are too rare by themselves are dropped before pairs are formed. At
+    most ``one_in`` times the mean basket size remain, however large the table,
+    and so bound the pairs of even the largest invoice.
+    """
+    spark = lines.sparkSession
+    sold = lines.where((F.col("quantity") > 0) & ~F.col("invoice_no").startswith("C")).select("invoice_no", "stock_code").distinct()
+    path = fresh_dir(spark, "baskets")
+    sold.write.parquet(path)
+    sold = spark.read.schema(sold.schema).parquet(path)
+    total = sold.groupBy("invoice_no").agg(F.lit(1).alias("one")).agg(F.count("*").alias("baskets"))
+    counts = attach_scalars(sold.groupBy("stock_code").agg(F.count("*").alias("holding")), total).where(F.col("holding") * one_in >= F.col("baskets"))
+    often = sold.join(counts.select("stock_code"), "stock_code")
+    other = often.withColumnRenamed("stock_code", "with_stock_code")
+    both = often.join(other, "invoice_no").where("stock_code < with_stock_code").groupBy("stock_code", "with_stock_code").agg(F.count("*").alias("baskets_both"))
+    both = both.union(both.select("with_stock_code", "stock_code", "baskets_both"))
+    with_counts = counts.select(F.col("stock_code").alias("with_stock_code"), F.col("holding").alias("with_holding"))
+    pairs = both.join(counts, "stock_code").join(with_counts, "with_stock_code").where(F.col("baskets_both") * one_in >= F.col("baskets"))
+    confidence = F.col("baskets_both") / F.col("holding")
+    return pairs.select(
+        "stock_code", "with_stock_code", "baskets_both", confidence.alias("confidence"), (confidence / (F.col("with_holding") / F.col("baskets"))).alias("lift")
+    )
+
+
+def sales_by_month(lines: DataFrame, zone_safe: bool = False) -> DataFrame:
+    """Net spend, invoices and customers per month, for new and returning customers and guests.
+
+    A customer is new in the month of the first purchase. Lines without a time
+    have a null month, where customers count as ``unknown``. An identified line
+    with an invalid time fails the job. The lines are read once, into a stored
+    table of one row per month, customer and invoice.
+    """
+    spark = lines.sparkSession
+    time = require_valid_time("invoice_date", parse_invoice_time("invoice_date", zone_safe), F.col("customer_id").isNotNull())
+    invoices = lines.groupBy(F.trunc(time, "month").alias("month"), "customer_id", "invoice_no").agg(
+        F.sum(exact_line_amount()).alias("spend"), F.sum(amount_rest()).alias("rest")
+    )
+    path = fresh_dir(spark, "monthly-invoices")
+    invoices.write.parquet(path)
+    invoices = spark.read.schema(invoices.schema).parquet(path)
+    known = invoices.where("customer_id is not null")
+    first = known.groupBy("customer_id").agg(F.min("month").alias("first_month"))
+    buyer = F.when(F.col("month").isNull(), "unknown").when(F.col("month") == F.col("first_month"), "new").otherwise("returning")
+    known = known.join(first, "customer_id").withColumn("buyer", buyer).drop("first_month")
+    guests = invoices.where("customer_id is null").withColumn("buyer", F.lit("guest"))
+    return known.unionByName(guests).groupBy("month", "buyer").agg(
+        (money_value(F.sum("spend")) + F.coalesce(F.sum("rest"), F.lit(0.0))).alias("net_spend"),
+        F.count_distinct("invoice_no").alias("invoices"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
 def country_summary(lines: DataFrame) -> DataFrame:
     """Net spend, customers and invoices per country, whatever its case and outer blanks.
 
@@ -103,6 +177,21 @@ def product_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_returns(read_invoice_lines(spark, tables_dir))
 
 
+def product_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean name of every stock code."""
+    return product_catalog(read_invoice_lines(spark, tables_dir))
+
+
+def products_bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that one basket in a hundred holds."""
+    return products_bought_together(read_invoice_lines(spark, tables_dir))
+
+
+def sales_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales to new customers, returning customers and guests."""
+    return sales_by_month(read_invoice_lines(spark, tables_dir), zone_safe=not session_is_utc(spark))
+
+
 def country_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net spend, customers and invoices of every country."""
     return country_summary(read_invoice_lines(spark, tables_dir))
@@ -135,3 +224,35 @@ s AS (SELECT *,
 SELECT CustomerID, RecencyDays, NumOrders, TotalSpend, r_score, f_score, m_score,
        CASE WHEN r_score IS NOT NULL THEN concat(r_score, f_score, m_score) END AS rfm_cell FROM s
 """
+
+PRODUCT_CATALOG_SQL = r"""
+WITH named AS (SELECT stock_code, nullif(trim(regexp_replace(upper(description), '[\s\x{00A0}]+', ' ', 'g')), '') AS name FROM invoice_lines),
+counted AS (SELECT stock_code, name, count(*) AS n FROM named GROUP BY ALL)
+SELECT stock_code, first(name ORDER BY name IS NULL, n DESC, name) AS product_name FROM counted GROUP BY stock_code
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH sold AS (SELECT DISTINCT invoice_no, stock_code FROM invoice_lines WHERE quantity > 0 AND NOT starts_with(invoice_no, 'C')),
+total AS (SELECT count(DISTINCT invoice_no) AS baskets FROM sold),
+held AS (SELECT stock_code, count(*) AS n FROM sold GROUP BY stock_code),
+pairs AS (SELECT a.stock_code, b.stock_code AS with_stock_code, count(*) AS baskets_both
+          FROM sold a JOIN sold b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code GROUP BY ALL)
+SELECT p.stock_code, p.with_stock_code, baskets_both, baskets_both / a.n AS confidence, (baskets_both / a.n) / (b.n / baskets) AS lift
+FROM pairs p JOIN held a ON p.stock_code = a.stock_code JOIN held b ON p.with_stock_code = b.stock_code, total
+WHERE baskets_both * 100 >= baskets
+"""
+
+SALES_BY_MONTH_SQL = """
+WITH timed AS (
+    SELECT *, CAST(date_trunc('month', CASE WHEN contains(invoice_date, '/') THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M')
+                                            ELSE try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') END) AS DATE) AS month
+    FROM invoice_lines
+), first AS (SELECT customer_id, min(month) AS first_month FROM timed GROUP BY customer_id),
+sales AS (
+    SELECT t.*, CASE WHEN t.customer_id IS NULL THEN 'guest' WHEN month IS NULL THEN 'unknown' WHEN month = first_month THEN 'new' ELSE 'returning' END AS buyer
+    FROM timed t LEFT JOIN first f ON t.customer_id = f.customer_id
+)
+SELECT month, buyer, CAST(coalesce(sum(CAST(unit_price AS DECIMAL(18,4)) * CAST(quantity AS DECIMAL(20,0))), 0) AS DOUBLE) AS net_spend,
+       count(DISTINCT invoice_no) AS invoices, count(DISTINCT customer_id) AS customers
+FROM sales GROUP BY month, buyer
+"""
