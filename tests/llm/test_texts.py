@@ -131,3 +131,21 @@ def test_digest_query(spark, sf0001):
     text = spark.read.parquet(f"{sf0001}/documents.parquet").where(f"doc_id = {row.doc_id}").first().text
     ids = LIBRARY.encode(text, add_special_tokens=False).ids
     assert row.n_tokens == len(ids) and row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_signature(percent):
+    rng = np.random.default_rng(1)
+    for size in [*range(1, 40), 75, 150, 400, 1500] * 5:
+        one = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        apart = size * (100 - percent) // percent
+        lost = int(rng.integers(0, apart + 1))
+        other = np.unique(np.concatenate([rng.permutation(one)[lost:], rng.integers(0, 2**64, apart - lost, dtype=np.uint64)]))
+        if 100 * len(np.intersect1d(one, other)) >= percent * len(np.union1d(one, other)) > 0:
+            assert len(np.intersect1d(ngram_join.signatures(one, percent), ngram_join.signatures(other, percent)))
+
+
+def test_unrelated_large_sets_share_no_signature():
+    rng = np.random.default_rng(2)
+    marks = np.concatenate([ngram_join.signatures(np.unique(rng.integers(0, 2**64, 3000, dtype=np.uint64)), 80) for _ in range(50)])
+    assert len(np.unique(marks)) == len(marks)
