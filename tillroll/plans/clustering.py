@@ -19,7 +19,7 @@ from tillroll.operators.features import CUSTOMER_FEATURES_SQL, customer_features
 from tillroll.operators.merge import merge_segments, segments_from_clusters
 from tillroll.operators.summaries import FEATURE_TO_SEGMENT_NAMES, as_segment_columns, cluster_summary, segment_summary
 from tillroll.plans.features import build_features
-from tillroll.session import fresh_dir, work_dir
+from tillroll.session import fresh_dir, session_is_utc, work_dir
 from tillroll.sources import store
 from tillroll.sources.files import csv_write_options
 from tillroll.sources.tables import FEATURES_SCHEMA, RAW_LINE_COLUMNS, read_invoice_lines, read_segments, require_columns
@@ -94,7 +94,7 @@ def fresh_cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return fresh_cluster_summary(segments, out)
 
 
-def etl_full_run(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def etl_full_run(spark: SparkSession, lines: DataFrame, out_dir: str, zone_safe: bool = False) -> DataFrame:
     """The main run: features → stored features → segmentation → stored segments.
 
     Replaces the stored ``features_table``, writes the ``features`` CSV file,
@@ -104,7 +104,7 @@ def etl_full_run(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
     """
     require_columns(lines, RAW_LINE_COLUMNS)
     features_table = f"{out_dir}/features_table"
-    store.replace(customer_features(lines), features_table, FEATURES_SCHEMA, note="full run")
+    store.replace(customer_features(lines, zone_safe), features_table, FEATURES_SCHEMA, note="full run")
     features = store.read(spark, features_table)
     store.replace(features, f"{out_dir}/features", fmt="csv", options=csv_write_options())
     segments = customer_segmentation(features, out_dir)
@@ -116,7 +116,7 @@ def etl_full_run(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
 
 def etl_full_run_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The full run over the raw lines, storing under the shared work folder."""
-    return etl_full_run(spark, read_invoice_lines(spark, tables_dir), out_dir or work_dir(spark, "etl"))
+    return etl_full_run(spark, read_invoice_lines(spark, tables_dir), out_dir or work_dir(spark, "etl"), not session_is_utc(spark))
 
 
 def segment_script_upsert(spark: SparkSession, features: DataFrame, segments_table: str, out_dir: str) -> DataFrame:

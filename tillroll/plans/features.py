@@ -91,13 +91,14 @@ def features_as_of_job(spark: SparkSession, tables_dir: str, cutoff: dt.datetime
 
     Without a cutoff the lines are scanned once: their per-(customer,
     invoice, time) rollup gives the anchor and is then cut at anchor − 90 days.
+    Lines without any time give no rows.
     """
     lines = read_invoice_lines(spark, tables_dir)
     if cutoff is not None:
         return feat.features_as_of(lines, cutoff, zone_safe=_zone_safe(spark))
     timed = feat.timed_rollup(lines, zone_safe=_zone_safe(spark)).persist(StorageLevel.MEMORY_AND_DISK)
     anchor = timed.agg(F.max("invoice_ts")).first()[0]
-    return feat.features_upto(timed, anchor - dt.timedelta(days=90))
+    return feat.features_upto(timed, anchor - dt.timedelta(days=90) if anchor else dt.datetime.min)
 
 
 def approx_order_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
