@@ -75,3 +75,34 @@ def test_elbow_curve_shape(spark):
     curve = sg.elbow_curve(grouped_features(spark), max_k=6).collect()
     assert [r["k"] for r in curve] == [2, 3, 4, 5]
     assert all(r["inertia"] >= 0 for r in curve)
+
+
+def test_stored_model_places_customers_without_refitting(spark):
+    feats = grouped_features(spark)
+    clustered, result = sg.segment_customers(feats)
+    model = sg.fitted_model(feats, result)
+    placed = {r["CustomerID"]: r["Cluster"] for r in sg.place_customers(feats, model).collect()}
+    assert placed == {r["CustomerID"]: r["Cluster"] for r in clustered.collect()}
+    # Customer 1 now buys like customer 11; customer 2 has no average order value.
+    later = spark.createDataFrame([(1, 20000.0, 80, 250.0, 5), (2, 0.0, 0, None, 3)], feats.schema)
+    assert {r["CustomerID"]: r["Cluster"] for r in sg.place_customers(later, model).collect()} == {1: placed[11], 2: None}
+
+
+def test_segment_migration_against_numpy(spark, sf0001):
+    from tillroll.plans.clustering import segment_migration_job
+    from tillroll.plans.features import build_features, features_as_of_job
+
+    names = ["TotalSpend", "NumOrders", "AvgOrderValue", "RecencyDays"]
+    moved = segment_migration_job(spark, sf0001).toPandas().set_index("CustomerID")
+    now = build_features(spark, sf0001).toPandas().set_index("CustomerID")
+    assert sorted(moved.index) == sorted(now.index)
+    then = features_as_of_job(spark, sf0001).toPandas().set_index("CustomerID").dropna()
+    before = moved["Previous_Cluster"].dropna()
+    assert sorted(before.index) == sorted(then.index) and set(before) == {0, 1, 2, 3}
+    x = then[names].astype(float)
+    z = (x - x.mean()) / x.std(ddof=0)
+    centers = z.groupby(before.reindex(z.index)).mean().to_numpy()
+    today = ((moved[names].astype(float) - x.mean()) / x.std(ddof=0)).dropna()
+    nearest = ((today.to_numpy()[:, None, :] - centers[None]) ** 2).sum(-1).argmin(1)
+    assert (moved.loc[today.index, "Cluster"].to_numpy() == nearest).all()
+    assert moved["Cluster"].isna().sum() == len(moved) - len(today)

@@ -266,6 +266,35 @@ def segment_customers(features: DataFrame, k: int = DEFAULT_K, seed: int = DEFAU
     return _with_unscored(features, result), result
 
 
+def fitted_model(features: DataFrame, result: KMeansResult) -> DataFrame:
+    """What placing customers later needs, one row per cluster.
+
+    ``center`` is the cluster's mean z-vector; ``means`` and ``deviations``
+    are those of the features over the clustered customers.
+    """
+    clustered = features.where(" AND ".join(f"{c} IS NOT NULL" for c in FEATURE_COLUMNS))
+    moments = clustered.agg(
+        F.array(*[F.avg(F.col(c).cast("double")) for c in FEATURE_COLUMNS]).alias("means"),
+        F.array(*[F.stddev_pop(F.col(c).cast("double")) for c in FEATURE_COLUMNS]).alias("deviations"),
+    )
+    centers = features.sparkSession.createDataFrame(list(enumerate(result.centers)), "Cluster int, center array<double>")
+    return attach_scalars(centers, moments)
+
+
+def place_customers(features: DataFrame, model: DataFrame) -> DataFrame:
+    """Features plus the ``Cluster`` of a :func:`fitted_model` whose mean z-vector is nearest.
+
+    Nothing is fitted again. Customers with a NULL feature get a NULL cluster;
+    a feature that was constant when the model was fitted scores 0.
+    """
+    clusters = model.orderBy("Cluster").collect()
+    moments = zip(FEATURE_COLUMNS, Z_COLUMNS, clusters[0]["means"], clusters[0]["deviations"], strict=True)
+    z = {name: (F.col(c).cast("double") - F.lit(m)) / F.lit(d) if d else F.lit(0.0) for c, name, m, d in moments}
+    nearest, _ = _assign([r["center"] for r in clusters], Z_COLUMNS, None)
+    complete = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in FEATURE_COLUMNS))
+    return features.withColumns(z).select(*features.columns, F.when(complete, nearest).alias("Cluster"))
+
+
 def elbow_curve(features: DataFrame, max_k: int = DEFAULT_MAX_K, seed: int = DEFAULT_SEED, parallel_fits: int = 4) -> DataFrame:
     """Within-cluster sum of squares of a k-means fixed point for k = 2 .. max_k − 1."""
     results = sweep(features, range(2, max_k), seed, parallel_fits)

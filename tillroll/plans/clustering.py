@@ -18,7 +18,7 @@ from tillroll.operators import segmentation as sg
 from tillroll.operators.features import CUSTOMER_FEATURES_SQL, customer_features
 from tillroll.operators.merge import merge_segments, segments_from_clusters
 from tillroll.operators.summaries import FEATURE_TO_SEGMENT_NAMES, as_segment_columns, cluster_summary, segment_summary
-from tillroll.plans.features import build_features
+from tillroll.plans.features import build_features, features_as_of_job
 from tillroll.session import fresh_dir, session_is_utc, work_dir
 from tillroll.sources import store
 from tillroll.sources.files import csv_write_options
@@ -73,6 +73,28 @@ def cluster_centroids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sg.cluster_centroids(_stored_features(spark, tables_dir))
 
 
+def segment_migration_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Who moved between segments in the last 90 days.
+
+    Clusters the features as of 90 days ago, stores the fitted model, and
+    places today's customers with the stored model, so a cluster number means
+    the same then (``Previous_Cluster``) and now (``Cluster``). Lines of the
+    last 90 days never influence the model. Customers without a line back
+    then, or with a NULL feature, have a NULL cluster for that time.
+    """
+    out = out_dir or fresh_dir(spark, "segment-migration")
+    store.replace(features_as_of_job(spark, tables_dir), f"{out}/features_then", FEATURES_SCHEMA, note="features 90 days ago")
+    then = store.read(spark, f"{out}/features_then")
+    clustered, result = sg.segment_customers(then)
+    store.replace(clustered, f"{out}/segments_then", SEGMENTATION_SCHEMA, note="segments 90 days ago")
+    store.replace(sg.fitted_model(then, result), f"{out}/model", note="means, deviations and centroids")
+    result.assigned.unpersist()
+
+    before = store.read(spark, f"{out}/segments_then").select("CustomerID", F.col("Cluster").alias("Previous_Cluster"))
+    now = sg.place_customers(build_features(spark, tables_dir), store.read(spark, f"{out}/model"))
+    return now.join(before, "CustomerID", "left").select(*FEATURES_SCHEMA.fieldNames(), "Previous_Cluster", "Cluster")
+
+
 def fresh_cluster_summary(segments: DataFrame, out_dir: str) -> DataFrame:
     """Summaries of freshly built segments: churn by the recency rule, no CLV column.
 
