@@ -76,3 +76,10 @@ def test_scores_do_not_depend_on_neighbours():
     alone = np.concatenate([net.score([t]) for t in texts])
     assert np.allclose(net.score(texts), alone, atol=1e-5) and np.isfinite(alone).all()
     assert (quality.fit_quality(["a", "b"], [1, 1]).score(texts) == 0.5).all()
+
+
+def test_toxicity_from_blank_texts_scores_close_to_zero():
+    from tillroll.llm.toxicity import fit_toxicity
+
+    assert fit_toxicity([" ", "\n \n", ""], [1, 0, 1]).weights.keys() <= {"\x01"}
+    assert fit_toxicity([" ", ""], [1, 0]).weights == {}

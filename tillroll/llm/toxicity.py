@@ -104,17 +104,20 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> SentenceModel:
     model = SentenceModel(BIAS, {})
     if len(set(labels)) < 2:
         return model
-    _, row, _ = model.sentences(texts)
-    parts = [sentence_pieces(t) for t in texts]
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    codes = np.fromiter(map(model.codes.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
-    of = np.repeat(np.arange(len(parts)), sizes)
-    starts = np.flatnonzero(np.concatenate([[True], model.ends[codes[:-1]] | (of[1:] != of[:-1])]))
+    # Only the words' numbers are kept, so the Spark driver never holds all texts as lists of words.
+    coded = [np.fromiter(map(model.codes.__getitem__, sentence_pieces(t)), np.int64) for t in texts]
+    codes = np.concatenate(coded)
+    if not len(codes):
+        return model
+    of = np.repeat(np.arange(len(coded)), list(map(len, coded)))
+    ends = np.fromiter((p[-1] in ".!?" + _LINE for p in model.codes), bool, len(model.codes))
+    starts = np.flatnonzero(np.concatenate([[True], ends[codes[:-1]] | (of[1:] != of[:-1])]))
+    row = of[starts]
     sentence = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(codes))))
 
     names = _Codes()
-    features = [(i, names[f]) for i, piece in enumerate(model.codes) for f in dict.fromkeys(word_features(piece))]
-    word, feature = np.array(features, np.int64).reshape(-1, 2).T
+    features = (x for i, piece in enumerate(model.codes) for f in dict.fromkeys(word_features(piece)) for x in (i, names[f]))
+    word, feature = np.fromiter(features, np.int64).reshape(-1, 2).T
     pairs = np.unique(of * np.int64(len(model.codes)) + codes)
     share = []
     for label in (1, 0):
