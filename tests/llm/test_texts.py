@@ -110,6 +110,27 @@ def test_page_text(spark):
     assert "Own words" in got[2] and got[3] == "Other words"
 
 
+def text_lines(html):
+    return [line for line, _ in page_text.page_lines(html)]
+
+
+@pytest.mark.parametrize(
+    "block",
+    [
+        "<p class=advert>Buy<p>Text<p>more",
+        "<p class=advert>Buy<div>Text</div><p>more",
+        "<section><p class=advert>Buy</section><p>Text<p>more",
+        "<ul><li class=advert>Buy<ul><li>now</ul><li>Text<li>more</ul>",
+        "<dl><dt class=advert>Buy<dd>Text<dt>more</dl>",
+        "<table><tr><td class=advert>Buy<table><td>now</table><tr><td>Text<tr><td>more</table>",
+        "<table><tr class=advert><td>Buy<tr><td>Text</table><p>more",
+    ],
+)
+def test_furniture_without_end_tag_ends_where_html_ends_it(block):
+    # Pages made up for the test.
+    assert text_lines(f"<body><article>{block}</article><p>after</body>") == ["Text", "more", "after"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert page_text.shared_lines(list("abcbdab"), list("bdcaba")).sum() == 4
     assert not page_text.shared_lines(["a"], []).any()

@@ -38,6 +38,24 @@ ARTICLE_TAGS = frozenset(["article", "main"])
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
+# Start tags that end open elements whose end tag may be left out: which ones, and the elements they do not reach beyond.
+CELLS = frozenset("td th caption".split())
+ROWS = CELLS | {"tr", "colgroup"}
+TABLE_PARTS = ROWS | {"thead", "tbody", "tfoot"}
+P_SCOPE = CELLS | {"table", "button", "object", "template"}
+ENDED_BY_START = (
+    dict.fromkeys(BLOCK_TAGS - TABLE_PARTS - {"body", "html", "legend"}, [(frozenset(["p"]), P_SCOPE)])
+    | dict.fromkeys(("td", "th"), [(CELLS, frozenset(["table"]))])
+    | {"tr": [(ROWS, frozenset(["table"]))]}
+    | dict.fromkeys(("thead", "tbody", "tfoot", "colgroup", "caption"), [(TABLE_PARTS, frozenset(["table"]))])
+)
+_IN_LIST = (BLOCK_TAGS | CELLS) - {"address", "div", "p"}
+ENDED_BY_START["li"] = [(frozenset(["li"]), _IN_LIST - {"li"}), *ENDED_BY_START["li"]]
+ENDED_BY_START |= dict.fromkeys(("dt", "dd"), [(frozenset(["dt", "dd"]), _IN_LIST - {"dt", "dd"}), *ENDED_BY_START["dd"]])
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
+PAGE_TAGS = ARTICLE_TAGS | {"body", "html"}
+
+
 class PageLines(HTMLParser):
     """Text lines of a page with whether each lies in its article; furniture is left out."""
 
@@ -45,19 +63,22 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool]] = []
         self.parts: list[str] = []
-        self.articles = 0
-        self.skipped: str | None = None
-        self.depth = 0
+        self.open: list[str] = []
+        # Place in ``open`` of the furniture element that is being left out.
+        self.skipped: int | None = None
+
+    def _in_article(self) -> bool:
+        return not ARTICLE_TAGS.isdisjoint(self.open)
 
     def _close_line(self) -> None:
         if self.parts:
             line = " ".join("".join(self.parts).split())
             if line:
-                self.lines.append((line, self.articles > 0))
+                self.lines.append((line, self._in_article()))
             self.parts = []
 
     def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in FURNITURE_TAGS or (tag == "header" and not self.articles):
+        if tag in FURNITURE_TAGS or (tag == "header" and not self._in_article()):
             return True
         if tag in ("html", "body") or tag in ARTICLE_TAGS:
             return False
@@ -68,38 +89,71 @@ class PageLines(HTMLParser):
                 return True
         return False
 
+    def _end(self, at: int) -> None:
+        """End the open elements from a place on."""
+        del self.open[at:]
+        if self.skipped is not None and at <= self.skipped:
+            self.skipped = None
+
+    def _end_before(self, tag: str) -> None:
+        """End the elements that a start tag ends."""
+        if self.open and self.open[-1] == "head" and tag not in HEAD_TAGS:
+            self._end(len(self.open) - 1)
+        for ended, beyond in ENDED_BY_START.get(tag, ()):
+            if ended.isdisjoint(self.open):
+                continue
+            last = None
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at] in ended:
+                    last = at
+                elif self.open[at] in beyond:
+                    break
+            if last is not None:
+                self._end(last)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            self.depth += tag == self.skipped
-            return
-        if tag in BLOCK_TAGS:
+        if self.skipped is None and tag in BLOCK_TAGS:
             self._close_line()
-        elif tag in ("br", "td", "th"):
-            self.parts.append(" ")
-        if tag not in VOID_TAGS and self._is_furniture(tag, attrs):
-            self.skipped, self.depth = tag, 1
-        elif tag in ARTICLE_TAGS:
-            self.articles += 1
+        self._end_before(tag)
+        if self.skipped is None:
+            if tag in ("br", "td", "th"):
+                self.parts.append(" ")
+            if tag not in VOID_TAGS and self._is_furniture(tag, attrs):
+                self.skipped = len(self.open)
+        if tag not in VOID_TAGS:
+            self.open.append(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            # An article that begins or ends closes a block that was left open.
-            self.depth -= tag == self.skipped
-            if not self.depth or tag in ("article", "main", "body"):
-                self.skipped = None
-            if self.skipped or tag not in ("article", "main"):
-                return
-        if tag in BLOCK_TAGS:
+        if self.skipped is None and tag in BLOCK_TAGS:
             self._close_line()
-        if tag in ARTICLE_TAGS:
-            self.articles = max(0, self.articles - 1)
+        if tag not in self.open:
+            if tag in ("body", "html"):
+                self._end(0)
+            return
+        at = len(self.open) - 1
+        while self.open[at] != tag:
+            # A list or table inside a skipped block has its own items and cells.
+            if (tag == "li" and self.open[at] in ("ul", "ol", "menu")) or (tag in TABLE_PARTS and self.open[at] == "table"):
+                return
+            # An article ends only with its own end tag or the page's, unless it is furniture itself.
+            if self.open[at] in ARTICLE_TAGS and tag not in PAGE_TAGS and (self.skipped is None or at < self.skipped):
+                self._end(at + 1)
+                return
+            at -= 1
+        if tag in BLOCK_TAGS or tag in CELLS or tag in FURNITURE_TAGS or at == self.skipped:
+            self._end(at)
+        else:
+            # The end of inline markup leaves the blocks inside it open.
+            del self.open[at]
+            if self.skipped is not None and at < self.skipped:
+                self.skipped -= 1
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if self.skipped is None:
             self.parts.append(data)
 
 
