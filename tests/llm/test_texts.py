@@ -131,6 +131,16 @@ def test_furniture_without_end_tag_ends_where_html_ends_it(block):
     assert text_lines(f"<body><article>{block}</article><p>after</body>") == ["Text", "more", "after"]
 
 
+def test_names_made_from_headings_keep_article_text():
+    # A page made up for the test.
+    kept = (
+        "<section id=search-methods><h2 id=related-work>a</h2><p id=notice>b</section><h2><span id=Comments>c</span></h2>"
+        "<div class=section id=search>d</div><div class='search-methods wide'>e</div>"
+    )
+    left_out = "<div class='wide ad'>x</div><div id=comments>x</div><ul class=related-posts><li>x</ul><p class=ad-container>x</p>"
+    assert text_lines(f"<article>{kept}{left_out}</article>") == list("abcde")
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert page_text.shared_lines(list("abcbdab"), list("bdcaba")).sum() == 4
     assert not page_text.shared_lines(["a"], []).any()

@@ -30,6 +30,13 @@ FURNITURE_NAMES = frozenset(
     " nav navbar navigation newsletter notice notices notification overlay pagination popup promo promotion related replies reply respond search share sharing sidebar signup"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside them where a whole name has to mark furniture, as in "related-posts".
+HOLDER_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container content form group header icons inner item items left link links list panel post posts right section slot"
+    " text thread top unit user users widget wrap wrapper".split()
+)
+# Inside an article only these elements are known by id; ids of others are link targets made from headings.
+HOLDER_TAGS = frozenset("div ol ul".split())
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main"
     " menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
@@ -56,6 +63,16 @@ HEAD_TAGS = frozenset("base link meta noscript script style template title".spli
 PAGE_TAGS = ARTICLE_TAGS | {"body", "html"}
 
 
+def _words(name: str) -> set[str]:
+    return {word for word in re.split("[^a-z]+", name.lower()) if word}
+
+
+def _is_furniture_name(name: str) -> bool:
+    """Whether a class or id name as a whole marks furniture: "related-posts" does, "related-work" doesn't."""
+    words = _words(name)
+    return not FURNITURE_NAMES.isdisjoint(words) and words <= FURNITURE_NAMES | HOLDER_NAMES
+
+
 class PageLines(HTMLParser):
     """Text lines of a page with whether each lies in its article; furniture is left out."""
 
@@ -85,8 +102,12 @@ class PageLines(HTMLParser):
         for name, value in attrs:
             if name in ("hidden",) or (name == "role" and (value or "").lower() in FURNITURE_ROLES):
                 return True
-            if name in ("class", "id") and not FURNITURE_NAMES.isdisjoint(re.split("[^a-z]+", (value or "").lower())):
-                return True
+            if name in ("class", "id") and not FURNITURE_NAMES.isdisjoint(_words(value or "")):
+                if not self._in_article():
+                    return True
+                is_target = name == "id" and (tag not in HOLDER_TAGS or "section" in (dict(attrs).get("class") or "").split())
+                if not is_target and any(map(_is_furniture_name, value.split())):
+                    return True
         return False
 
     def _end(self, at: int) -> None:
