@@ -70,6 +70,13 @@ def test_offending_sentence_is_located(docs, made_up_model):
     assert {r.doc_id for r in kept.collect()} == {2, 3} and "score" in kept.columns
 
 
+def test_length_alone_is_not_toxic(docs, made_up_model):
+    long = "fine\n" * 200_000
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs((1, long), (2, long + "you zorgel")), made_up_model).collect()}
+    assert scores[1] == 0 and scores[2] > 0.7
+    assert [r.doc_id for r in toxicity.without_toxic(docs((1, long), (2, long + "you zorgel")), made_up_model).collect()] == [1]
+
+
 def test_scores_do_not_depend_on_neighbours():
     net = quality.ByteNetwork()
     texts = ["abc " * 200, None, "", "é" * 3000, "x"]

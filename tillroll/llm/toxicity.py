@@ -34,7 +34,7 @@ TELLING = 4
 STEPS = 200
 RATE = 2.0
 PRICE = 0.0004
-# Log-odds of a sentence without telling words; so low that thousands of them add up to nothing.
+# Log-odds that telling words add to. While fitting, sentences without any have them too; when scoring, those count nothing.
 BIAS = -11.0
 
 _LINE = "\x01"
@@ -68,7 +68,10 @@ class SentenceModel:
         self.__init__(**state)
 
     def sentences(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log-odds of every sentence, its text's position, and its first word's position in the text."""
+        """Log-odds of every sentence, its text's position, and its first word's position in the text.
+
+        A sentence without telling words has a probability of exactly 0, so length alone makes no text toxic.
+        """
         if len(self.codes) > MOST_PIECES:
             self.codes, self.values, self.ends = _Codes(), np.empty(0), np.empty(0, bool)
         parts = [sentence_pieces(t) for t in texts]
@@ -83,7 +86,8 @@ class SentenceModel:
             return np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)
         row = np.repeat(np.arange(len(parts)), sizes)
         starts = np.flatnonzero(np.concatenate([[True], self.ends[codes[:-1]] | (row[1:] != row[:-1])]))
-        return self.bias + np.add.reduceat(self.values[codes], starts), row[starts], starts - (np.cumsum(sizes) - sizes)[row[starts]]
+        told = np.add.reduceat(self.values[codes], starts)
+        return np.where(told > 0, self.bias + told, -np.inf), row[starts], starts - (np.cumsum(sizes) - sizes)[row[starts]]
 
 
 def _softplus(z: np.ndarray) -> np.ndarray:
@@ -98,7 +102,7 @@ def noisy_or(log_odds: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
 def fit_toxicity(texts: list[str], labels: list[int]) -> SentenceModel:
     """Fit sentence weights so that the noisy-or of a document's sentences meets its label.
 
-    Without examples of both labels every document scores close to 0.
+    Without examples of both labels every document scores 0.
     """
     y = np.array(labels, float)
     model = SentenceModel(BIAS, {})
