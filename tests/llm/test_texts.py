@@ -96,6 +96,19 @@ def test_contexts_reveal_unseen_identifiers(docs):
     assert [(s.kind, s.said) for s in added[50]] == [("phone", "988-555-7766")] and not added[51] and not added[0]
 
 
+def test_contexts_reveal_numbers_written_in_groups(docs):
+    # Numbers made up for the test.
+    known = [(i, f"please call me on +1 (988) 555-24{i:02d} today") for i in range(30)]
+    unseen = ["020 7946 0958", "(020) 7946 0958", "(988) 555-0123", "0044 (0)20 7946.0958", "020-7946 0958", "988-555-7766"]
+    texts = [(50 + i, f"please call me on {said} today") for i, said in enumerate(unseen)]
+    others = [(90, "the total is 020 7946 0958 today"), (91, "please call me on 12 30 today"), (92, "please call me on " + "12 " * 20_000)]
+    added = {r.doc_id: [(s.kind, s.said) for s in r.added] for r in personal_data.personal_spans(docs(*known, *texts, *others)).collect()}
+    assert [added[i] for i, _ in texts] == [[("phone", said)] for said in unseen]
+    assert not any(added[i] for i, _ in others + known)
+    masked = personal_data.mask_personal_data(docs(*known, *texts)).where("doc_id >= 50").select("text").distinct().collect()
+    assert [r.text for r in masked] == ["please call me on <phone> today"]
+
+
 def test_page_text(spark):
     page = "<html><head><title>t</title></head><body><nav><a>Home</a></nav>{}<footer>&copy; x</footer></body></html>"
     # Pages made up for the test.

@@ -27,6 +27,13 @@ PATTERNS = {
 }
 # Strings that could be identifiers: runs of other than white space with an at sign or seven digits.
 LOOSE = r"(?<!\S)(?:[^\s@]*+@|(?:[^\s0-9]*+[0-9]){7})\S*+"
+# Numbers of 7 to 19 digits in groups that spaces part, as in (020) 7946 0958. A number goes on after a space
+# only if what stands before it is no whole number: neither seven digits in a row nor ten in all.
+_JOINT = r"(?: ?\(|\)[ .-]?|[ .-])?"
+GROUPED = (
+    r"(?<!\S)(?<![0-9] )(?=[0-9().-]++ \(?[0-9])(?!\(?[0-9]{7}|(?:[^\s0-9]*+[0-9]){10})"
+    rf"\(?[0-9](?:{_JOINT}[0-9]){{6,18}}+(?!{_JOINT}[0-9])"
+)
 
 CONTEXT_WORDS = 2
 ROUNDS = 3
@@ -92,7 +99,8 @@ def strict_spans(docs: DataFrame) -> DataFrame:
         may = F.col("text").contains("@") if kind == "email" else F.col("text").rlike("[0-9]")
         listed = F.when(may, _matches(F.col("text"), kind, PATTERNS[kind])).otherwise(F.array().cast(_SPAN))
         rows = rows.withColumn(kind, F.filter(listed, _valid(kind)))
-    loose = F.when(F.col("text").rlike("[0-9@]"), _matches(F.col("text"), "loose", LOOSE)).otherwise(F.array().cast(_SPAN))
+    loose = F.concat(_matches(F.col("text"), "loose", LOOSE), _matches(F.col("text"), "loose", GROUPED))
+    loose = F.when(F.col("text").rlike("[0-9@]"), loose).otherwise(F.array().cast(_SPAN))
     return rows.select("doc_id", "version", F.concat(*KINDS).alias("strict"), loose.alias("loose"))
 
 
@@ -100,6 +108,12 @@ def _outside(span: Column) -> Column:
     return ~F.exists("strict", lambda t: (t["start"] < span["end"]) & (span["start"] < t["end"]))
 
 
+def _outermost(span: Column) -> Column:
+    """Whether no longer span of the same kind in ``added`` holds this one."""
+    longer = lambda t: t["end"] - t["start"] > span["end"] - span["start"]
+    return ~F.exists("added", lambda t: (t["kind"] == span["kind"]) & (t["start"] <= span["start"]) & (span["end"] <= t["end"]) & longer(t))
+
+
 def _like(said: Column) -> dict[str, Column]:
     """Which kinds a string outside the strict rules can be at all."""
     digits = F.length(_digits(said))
@@ -144,6 +158,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
         like = like | ((F.col("kind") == kind) & can)
     span = F.struct("kind", "start", "end", "said", "before")
     added = loose.join(trusted, "before").where(like).groupBy("doc_id", "version").agg(F.collect_set(span).alias("added"))
+    added = added.withColumn("added", F.filter("added", _outermost))
     return found.join(parked(added, "added"), ["doc_id", "version"], "left").select(
         "doc_id", "version", "strict", F.coalesce("added", F.array().cast(_SPAN)).alias("added"))
 
