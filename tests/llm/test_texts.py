@@ -170,6 +170,22 @@ def test_token_totals_follow_changes_once(spark, docs, scratch):
     assert [tuple(r)[3:] for r in token_totals.token_totals(spark, scratch).collect()] == [(2, 3)]
 
 
+def test_totals_of_stored_documents_survive_all_kinds_of_changes(spark, sf0001, monkeypatch):
+    commit, batches, kinds = token_totals.commit_changes, [], set()
+
+    def noted(store, batch, **changes):
+        batches.append(batch)
+        kinds.update(changes)
+        commit(store, batch, **changes)
+
+    monkeypatch.setattr(token_totals, "commit_changes", noted)
+    got = token_totals.token_totals_job(spark, sf0001).collect()
+    counts = token_totals.token_counts(token_totals.read_table(spark, sf0001, "documents"))
+    want = counts.groupBy(*token_totals.KEYS).agg({"*": "count", "tokens": "sum"}).select(*token_totals.KEYS, "count(1)", "sum(tokens)").collect()
+    assert got and set(map(tuple, got)) == set(map(tuple, want)) and len(got) == len(want)
+    assert kinds == {"inserted", "deleted", "revised"} and 1 < len(set(batches)) < len(batches)
+
+
 def test_digest_query(spark, sf0001):
     row = bpe.token_digests_job(spark, sf0001).orderBy("doc_id").first()
     text = spark.read.parquet(f"{sf0001}/documents.parquet").where(f"doc_id = {row.doc_id}").first().text

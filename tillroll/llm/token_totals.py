@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import piece_table
-from tillroll.llm.common import WORD_TOKENIZER, slices, tokenizer_path
+from tillroll.llm.common import WORD_TOKENIZER, parked, slices, tokenizer_path
 from tillroll.session import fresh_dir
 from tillroll.sources.tables import read_table
 
@@ -83,7 +83,12 @@ def token_totals(spark: SparkSession, store: str) -> DataFrame:
 
 
 def token_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token totals after all stored documents have arrived as one batch."""
+    """Token totals of all stored documents, which arrive, leave, return and are recounted in several batches."""
     store = fresh_dir(spark, "token-totals")
-    commit_changes(store, "documents", inserted=token_counts(read_table(spark, tables_dir, "documents")))
+    counts = parked(token_counts(read_table(spark, tables_dir, "documents")), "token-counts")
+    first, second, third = (counts.where(F.pmod(F.xxhash64("doc_id"), F.lit(3)) == i) for i in range(3))
+    for _ in range(2):  # A batch that is delivered twice counts once.
+        commit_changes(store, "first", inserted=first)
+    commit_changes(store, "second", inserted=second.withColumn("tokens", F.lit(0)), deleted=first)
+    commit_changes(store, "third", inserted=third.union(first), revised=second.withColumn("old_tokens", F.lit(0)))
     return token_totals(spark, store)
