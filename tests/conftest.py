@@ -8,7 +8,7 @@ from tillroll.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.driver.memory": "8g"}
+    conf = {"spark.driver.memory": "8g", "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tillroll-test-warehouse-")}
     session = build_session("local[4]", app_name="tillroll-tests", shuffle_partitions=4, conf=conf)
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-test-ckpt-"))

@@ -13,8 +13,10 @@ def test_dashboard_tables_for_one_cluster(spark, sf001):
     assert {r["Cluster"] for r in tables["spend_histogram_by_cluster"].collect()} == {0}
 
 
-def test_exploration_tables_are_written(spark, sf001, scratch):
+def test_exploration_tables_are_stored(spark, sf001):
     seg = read_segments(spark, sf001)
-    manifest = {r["table"]: r["rows"] for r in write_tables(spark, exploration_tables(seg), scratch).collect()}
-    assert manifest["spend_histogram"] == 50 and manifest["spend_density"] == 200
-    assert manifest["segments_profile"] == len(seg.columns) and manifest["feature_correlations"] == 49
+    # Databases may hand the columns over in upper case.
+    named_loudly = seg.toDF(*[c.upper() for c in seg.columns])
+    manifest = {r["table"]: r["rows"] for r in write_tables(spark, exploration_tables(named_loudly), "explored").collect()}
+    assert manifest["explored_spend_histogram"] == 50 and manifest["explored_spend_density"] == 200
+    assert manifest["explored_segments_profile"] == len(seg.columns) and manifest["explored_feature_correlations"] == 49

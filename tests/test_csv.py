@@ -1,6 +1,11 @@
+import csv
 import datetime as dt
 
+import pandas as pd
+
+from helpers import rows_of, segments_frame
 from tillroll.plans.loads import invoice_csv_roundtrip
+from tillroll.plans.segments import segments_file_export
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 
 # Made-up product texts that stress the CSV format: accents, a non-breaking
@@ -30,12 +35,11 @@ def test_latin1_roundtrip_keeps_every_value(spark, scratch):
     assert back.schema == df.schema
     expected = sorted((tuple(None if v == "" else v for v in r) for r in df.collect()), key=repr)
     assert sorted((tuple(r) for r in back.collect()), key=repr) == expected
-    raw = b"".join(open(p, "rb").read() for p in __import__("glob").glob(f"{scratch}/csv/data-*/*.csv"))
+    raw = b"".join(open(p, "rb").read() for p in __import__("glob").glob(f"{scratch}/csv/*.csv"))
     assert "CAFÉ".encode("latin-1") in raw and b'"LAMP 12"", RED"' in raw
 
 
 def test_roundtrip_of_the_line_table(spark, sf0001, scratch):
-    from helpers import rows_of
     from tillroll.sources.tables import read_invoice_lines
     from pyspark.sql import functions as F
 
@@ -46,3 +50,20 @@ def test_roundtrip_of_the_line_table(spark, sf0001, scratch):
     )
     assert back.count() == lines.count()
     assert rows_of(back) == rows_of(blank_to_null)
+
+
+def test_segments_file_is_one_plain_csv_that_a_rerun_replaces(spark, scratch):
+    # Made-up segment names that stress the format: edge blanks, accents, separators, quotes and line breaks.
+    names = [" Gold ", "crème", 'a "b", c', "two\nlines", "two\r\nlines", "a\rb", "", None, "\\", '\\"', "#x", "'"]
+    rows = [(i, 1.0 / (i + 3), i, None if i % 2 else 1e-7 * i, i, None, "Low", 0.1 + i, name) for i, name in enumerate(names)]
+    path = f"{scratch}/customer_segments.csv"
+    segments_file_export(segments_frame(spark, [*rows, *rows]), path)
+    back = segments_file_export(segments_frame(spark, rows), path)
+    assert back.columns == ["CustomerID", "TotalSpend", "NumOrders", "AvgOrderValue", "RecencyDays", "Cluster", "Churn_Risk", "CLV_Estimate", "Segment"]
+    assert sorted(map(tuple, back.collect())) == [r[:8] + (r[8] or None,) for r in rows]
+    with open(path, newline="", encoding="utf-8") as file:
+        plain = list(csv.DictReader(file))
+    assert [r["Segment"] for r in sorted(plain, key=lambda r: int(r["CustomerID"]))] == [n or "" for n in names]
+    assert pd.read_csv(path, float_precision="round_trip").sort_values("CustomerID").TotalSpend.tolist() == [r[1] for r in rows]
+    segments_file_export(segments_frame(spark, []), path)
+    assert pd.read_csv(path).empty and list(pd.read_csv(path).columns) == back.columns

@@ -1,21 +1,26 @@
 """Jobs that cluster freshly built features, and the approximate statistics."""
 
+import os
+
+import pandas as pd
 import pytest
 from helpers import duck_rows, rows_of
 
 from tillroll.operators.features import CUSTOMER_FEATURES_SQL
 from tillroll.plans import clustering, features, segments
-from tillroll.sources import store
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 
 
 def test_full_run_twice_leaves_the_same_tables(spark, sf0001, scratch):
     first = rows_of(clustering.etl_full_run_job(spark, sf0001, scratch))
     second = rows_of(clustering.etl_full_run_job(spark, sf0001, scratch))
-    assert first == second == rows_of(store.read(spark, f"{scratch}/segments_table"))
+    assert first == second == rows_of(spark.table("segments"))
     expected, _ = duck_rows(sf0001, CUSTOMER_FEATURES_SQL)
-    assert rows_of(store.read(spark, f"{scratch}/features_table")) == expected == sorted((r[:5] for r in second), key=repr)
-    assert store.read(spark, f"{scratch}/elbow_curve").count() == 8
+    assert rows_of(spark.table("features")) == expected == sorted((r[:5] for r in second), key=repr)
+    # Each file is an ordinary CSV file that holds the rows of the last run only.
+    assert sorted(f for f in os.listdir(scratch) if not f.startswith(".")) == ["elbow_curve.csv", "features.csv", "segments.csv"]
+    assert len(pd.read_csv(f"{scratch}/elbow_curve.csv")) == 8
+    assert len(pd.read_csv(f"{scratch}/features.csv")) == len(pd.read_csv(f"{scratch}/segments.csv")) == len(first)
 
 
 def test_segmentation_script_upserts_every_built_customer(spark, sf0001):

@@ -10,29 +10,32 @@ from tillroll.sources.tables import SEGMENT_UPDATES_SCHEMA, SEGMENTS_SCHEMA
 SCHEMA = "k long, v double"
 
 
-def test_append_replace_upsert(spark, scratch):
+def stored(spark, table):
+    return sorted(tuple(r) for r in spark.table(table).collect())
+
+
+def test_append_replace_upsert(spark):
     rows = spark.createDataFrame([(1, 1.0), (2, 2.0)], SCHEMA)
-    store.append(rows, f"{scratch}/a")
-    store.append(rows, f"{scratch}/a")
-    assert sorted(tuple(r) for r in store.read(spark, f"{scratch}/a").collect()) == [(1, 1.0), (1, 1.0), (2, 2.0), (2, 2.0)]
-    store.replace(rows, f"{scratch}/r")
-    store.replace(rows, f"{scratch}/r")
-    assert sorted(tuple(r) for r in store.read(spark, f"{scratch}/r").collect()) == [(1, 1.0), (2, 2.0)]
-    store.replace(rows, f"{scratch}/u")
-    store.upsert(spark.createDataFrame([(2, 9.0), (3, 3.0)], SCHEMA), f"{scratch}/u", ["k"])
-    assert sorted(tuple(r) for r in store.read(spark, f"{scratch}/u").collect()) == [(1, 1.0), (2, 9.0), (3, 3.0)]
-    # Earlier versions stay readable.
-    assert sorted(tuple(r) for r in store.read(spark, f"{scratch}/u", version=1).collect()) == [(1, 1.0), (2, 2.0)]
-
-
-def test_replace_keeps_definition(spark, scratch):
-    table = f"{scratch}/t"
-    store.create(spark, table, spark.createDataFrame([], "k long, v double").schema)
-    store.replace(spark.createDataFrame([(1, 5, "x")], "v int, k long, extra string"), table)
-    out = store.read(spark, table)
-    assert out.dtypes == [("k", "bigint"), ("v", "double")] and [tuple(r) for r in out.collect()] == [(5, 1.0)]
+    for _ in range(2):
+        store.append(rows, "appended")
+        store.replace(rows, "replaced")
+    assert stored(spark, "appended") == [(1, 1.0), (1, 1.0), (2, 2.0), (2, 2.0)]
+    assert stored(spark, "replaced") == [(1, 1.0), (2, 2.0)]
+    reader = spark.table("replaced")
+    for _ in range(2):
+        store.upsert(spark.createDataFrame([(2, 9.0), (3, 3.0)], SCHEMA), "replaced", ["k"])
+    assert stored(spark, "replaced") == [(1, 1.0), (2, 9.0), (3, 3.0)]
+    # A job that was already reading still finds the rows it started with.
+    assert sorted(tuple(r) for r in reader.collect()) == [(1, 1.0), (2, 2.0)]
+
+
+def test_replace_keeps_definition(spark):
+    store.create(spark, "defined", spark.createDataFrame([], SCHEMA).schema)
+    store.replace(spark.createDataFrame([(1, 5, "x")], "v int, k long, extra string"), "defined")
+    assert spark.table("defined").dtypes == [("k", "bigint"), ("v", "double")] and stored(spark, "defined") == [(5, 1.0)]
     with pytest.raises(ValueError):
-        store.replace(spark.createDataFrame([(1,)], "k long"), table)
+        store.replace(spark.createDataFrame([(1,)], "k long"), "defined")
+    assert stored(spark, "defined") == [(5, 1.0)]
 
 
 def updates_frame(spark, rows):
@@ -79,13 +82,10 @@ def test_merge_semantics(spark):
     assert sorted(tuple(r) for r in merge_segments(merged, latest).collect()) == got
 
 
-def test_segments_upsert_is_idempotent_and_versioned(spark, sf001, scratch):
+def test_segments_upsert_is_idempotent(spark, sf001):
     from tillroll.sources.tables import read_segment_updates, read_segments
 
-    table = f"{scratch}/segments"
-    store.replace(read_segments(spark, sf001), table)
+    store.replace(read_segments(spark, sf001), "merged_segments")
     updates = read_segment_updates(spark, sf001)
-    once = sorted(tuple(r) for r in segments_upsert(spark, updates, table).collect())
-    twice = sorted(tuple(r) for r in segments_upsert(spark, updates, table).collect())
-    assert once == twice
-    assert store.current(spark, table).version == 3
+    once = sorted((tuple(r) for r in segments_upsert(updates, "merged_segments").collect()), key=repr)
+    assert once == sorted((tuple(r) for r in segments_upsert(updates, "merged_segments").collect()), key=repr)

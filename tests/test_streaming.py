@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck_rows, rows_of
@@ -7,7 +8,7 @@ from tillroll.operators.features import customer_features
 from tillroll.operators.ingest import parse_lines, typed_lines
 from tillroll.plans.loads import segments_upsert
 from tillroll.sources import store
-from tillroll.sources.tables import INVOICE_LINES_SCHEMA, read_invoice_lines, read_segment_updates, read_segments
+from tillroll.sources.tables import INVOICE_LINES_SCHEMA, SEGMENT_UPDATES_SCHEMA, read_invoice_lines, read_segment_updates, read_segments
 from tillroll.streaming import features as sf
 from tillroll.streaming import ingest as si
 from tillroll.streaming import segments as ss
@@ -23,110 +24,79 @@ def land(spark, df, folder, parts):
         part.write.parquet(f"{folder}/part-{i:03d}")
 
 
-def test_incremental_runs_equal_full_rebuild(spark, sf0001, scratch):
+def run_in_two_parts(spark, rows, scratch, start, schema=INVOICE_LINES_SCHEMA):
+    """Land half of ``rows``, run the stream until it has read them, land the rest and run it again."""
+    staging, landing = f"{scratch}/staging", f"{scratch}/landing"
+    land(spark, rows, staging, 4)
+    for parts in ((0, 1), (2, 3)):
+        for i in parts:
+            spark.read.schema(schema).parquet(f"{staging}/part-{i:03d}").write.parquet(f"{landing}/part-{i:03d}")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+        start(stream, f"{scratch}/checkpoint").awaitTermination()
+
+
+def test_incremental_runs_equal_full_rebuild(spark, sf0001):
     lines = read_invoice_lines(spark, sf0001)
-    root = f"{scratch}/state"
     cutoffs = sf.run_cutoffs(lines, 3)
     for cut in cutoffs:
-        sf.refresh_features(spark, lines, root, cut)
-    before = rows_of(sf.current_features(spark, root))
-    sf.refresh_features(spark, lines, root, cutoffs[-1])
-    sf.refresh_features(spark, lines, root, cutoffs[1])
-    assert rows_of(sf.current_features(spark, root)) == before == rows_of(customer_features(lines))
+        before = rows_of(sf.refresh_features(lines, "run_totals", "run_features", cut))
+    assert before == rows_of(customer_features(lines))
+    # Repeated runs count no line twice, nor does a run of an earlier cutoff.
+    for cut in (cutoffs[-1], cutoffs[1]):
+        assert rows_of(sf.refresh_features(lines, "run_totals", "run_features", cut)) == before
+    assert spark.sql("SHOW PARTITIONS run_totals").count() == 3
 
 
-def test_replayed_batch_changes_nothing(spark, sf0001, scratch):
+def test_run_without_new_lines_is_remembered(spark, sf0001):
     lines = read_invoice_lines(spark, sf0001)
-    root = f"{scratch}/state"
-    sf.apply_lines(spark, lines, root, 0)
-    sf.apply_lines(spark, lines, root, 0)
-    assert rows_of(sf.current_features(spark, root)) == rows_of(customer_features(lines))
+    lo, hi = sf.run_cutoffs(lines, 2)
+    early = lines.where(F.col("received_at") <= F.lit(lo))
+    first = rows_of(sf.refresh_features(early, "quiet_totals", "quiet_features", lo))
+    assert rows_of(sf.refresh_features(early, "quiet_totals", "quiet_features", hi)) == first
+    assert spark.sql("SHOW PARTITIONS quiet_totals").count() == 2
 
 
 def test_feature_stream_resumes_after_stop(spark, sf0001, scratch):
     lines = read_invoice_lines(spark, sf0001)
-    staging, landing = f"{scratch}/staging", f"{scratch}/landing"
-    land(spark, lines, staging, 4)
-    root, ck = f"{scratch}/state", f"{scratch}/ck"
-    for i in range(2):
-        spark.read.parquet(f"{staging}/part-{i:03d}").write.parquet(f"{landing}/part-{i:03d}")
-    stream = spark.readStream.schema(INVOICE_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
-    sf.start_feature_stream(stream, root, ck).awaitTermination()
-    for i in range(2, 4):
-        spark.read.parquet(f"{staging}/part-{i:03d}").write.parquet(f"{landing}/part-{i:03d}")
-    stream = spark.readStream.schema(INVOICE_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
-    sf.start_feature_stream(stream, root, ck).awaitTermination()
-    assert rows_of(sf.current_features(spark, root)) == rows_of(customer_features(lines))
+    run_in_two_parts(spark, lines, scratch, lambda stream, ck: sf.start_feature_stream(stream, "live_features", ck))
+    assert rows_of(spark.table("live_features")) == rows_of(customer_features(lines))
+
+
+def test_invalid_time_stops_the_feature_stream(spark, sf0001, scratch):
+    lines = read_invoice_lines(spark, sf0001)
+    run_in_two_parts(spark, lines, scratch, lambda stream, ck: sf.start_feature_stream(stream, "kept_features", ck))
+    before = rows_of(spark.table("kept_features"))
+    # A made-up identified line whose time text is not a time.
+    bad = lines.limit(1).withColumn("invoice_date", F.lit("31/31/2024 99:99")).withColumn("customer_id", F.lit(1).cast("long"))
+    bad.write.parquet(f"{scratch}/landing/part-bad")
+    stream = spark.readStream.schema(INVOICE_LINES_SCHEMA).parquet(f"{scratch}/landing/*")
+    with pytest.raises(Exception, match="invalid invoice_date"):
+        sf.start_feature_stream(stream, "kept_features", f"{scratch}/checkpoint").awaitTermination()
+    assert rows_of(spark.table("kept_features")) == before
 
 
 def test_ingest_stream_writes_each_line_once(spark, sf0001, scratch):
     lines = read_invoice_lines(spark, sf0001)
-    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
-    land(spark, lines, landing, 3)
-    stream = spark.readStream.schema(INVOICE_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
-    si.start_ingest_stream(stream, out, ck).awaitTermination()
-    # Replaying a micro-batch rewrites its own folders only.
-    si.ingest_batch(spark.read.parquet(f"{landing}/part-000"), out, 0)
+    out = f"{scratch}/out"
+    run_in_two_parts(spark, lines, scratch, lambda stream, ck: si.start_ingest_stream(stream, out, ck))
     assert rows_of(si.read_typed(spark, out)) == rows_of(typed_lines(parse_lines(lines)))
-    quarantine = si.read_quarantine(spark, out)
     bad, _ = duck_rows(
         sf0001,
         "SELECT count(*) FROM invoice_lines WHERE invoice_date IS NOT NULL "
         "AND try_strptime(invoice_date, '%m/%d/%Y %H:%M') IS NULL "
         "AND try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') IS NULL",
     )
-    assert quarantine.count() == bad[0][0] > 0
-
-
-def test_segment_stream_newest_wins_in_any_order(spark, sf001, scratch):
-    segments = read_segments(spark, sf001)
-    updates = read_segment_updates(spark, sf001)
-    table = f"{scratch}/batch"
-    store.replace(segments, table)
-    expected = rows_of(segments_upsert(spark, updates, table))
-    root = f"{scratch}/stream"
-    ss.initialize(spark, segments, root)
-    # Newest rows first, so older rows arrive later and must not win.
-    ordered = updates.withColumn("__b", F.when(F.col("updated_at") >= F.lit(dt.datetime(2025, 1, 10)), 0).otherwise(1))
-    ss.apply_updates(spark, ordered.where("__b = 0").drop("__b"), root, 0)
-    ss.apply_updates(spark, ordered.where("__b = 1").drop("__b"), root, 1)
-    ss.apply_updates(spark, ordered.where("__b = 1").drop("__b"), root, 1)
-    ss.apply_updates(spark, updates, root, 2)
-    assert rows_of(ss.stored_segments(spark, root)) == expected
-    ss.compact(spark, root)
-    ss.apply_updates(spark, ordered.where("__b = 1").drop("__b"), root, 3)
-    assert rows_of(ss.stored_segments(spark, root)) == expected
-
-
-def test_invalid_time_stops_a_batch_and_commits_nothing(spark, sf0001, scratch):
-    import pytest
-
-    lines = read_invoice_lines(spark, sf0001)
-    root = f"{scratch}/state"
-    sf.apply_lines(spark, lines, root, 0)
-    before = sf.st.current(spark, root)
-    # A made-up identified line whose time text is not a time.
-    bad = lines.limit(1).withColumn("invoice_date", F.lit("31/31/2024 99:99")).withColumn("customer_id", F.lit(1).cast("long"))
-    with pytest.raises(Exception, match="invalid invoice_date"):
-        sf.apply_lines(spark, bad, root, 1)
-    after = sf.st.current(spark, root)
-    assert (after.version, after.batch_id) == (before.version, before.batch_id)
-
-
-def test_invoice_history_is_compacted(spark, sf0001, scratch, monkeypatch):
-    monkeypatch.setattr(sf, "COMPACT_AFTER", 2)
-    lines = read_invoice_lines(spark, sf0001)
-    root = f"{scratch}/state"
-    cutoffs = sf.run_cutoffs(lines, 4)
-    for cut in cutoffs:
-        sf.refresh_features(spark, lines, root, cut)
-    assert len(sf.st.current(spark, root).parts["invoices"]) <= 2
-    assert rows_of(sf.current_features(spark, root)) == rows_of(customer_features(lines))
-
-
-def test_ingest_batch_with_no_rows(spark, sf0001, scratch):
-    lines = read_invoice_lines(spark, sf0001)
-    out = f"{scratch}/out"
-    si.ingest_batch(lines.limit(0), out, 0)
-    si.ingest_batch(lines, out, 1)
-    assert si.read_typed(spark, out).count() == lines.count()
+    assert si.read_quarantine(spark, out).count() == bad[0][0] > 0
+
+
+def test_segment_stream_newest_wins_in_any_order(spark, sf0001, scratch):
+    segments, updates = read_segments(spark, sf0001), read_segment_updates(spark, sf0001)
+    store.replace(segments, "batch_segments")
+    expected = rows_of(segments_upsert(updates, "batch_segments"))
+    store.replace(segments, "live_segments")
+    # Newest rows land first, so older rows arrive later and must not win.
+    newest_first = updates.withColumn("received_at", F.lit(dt.datetime(2030, 1, 1)) - (F.col("updated_at") - F.lit(dt.datetime(2025, 1, 1))))
+    run_in_two_parts(
+        spark, newest_first, scratch, lambda stream, ck: ss.start_segment_stream(stream, "live_segments", ck), SEGMENT_UPDATES_SCHEMA
+    )
+    assert rows_of(spark.table("live_segments")) == expected

@@ -17,11 +17,12 @@ from pyspark.sql import types as T
 from tillroll.operators import segmentation as sg
 from tillroll.operators.features import CUSTOMER_FEATURES_SQL, customer_features
 from tillroll.operators.merge import merge_segments, segments_from_clusters
-from tillroll.operators.summaries import FEATURE_TO_SEGMENT_NAMES, as_segment_columns, cluster_summary, segment_summary
+from tillroll.operators.summaries import FEATURE_TO_SEGMENT_NAMES, as_segment_columns
 from tillroll.plans.features import build_features, features_as_of_job
-from tillroll.session import fresh_dir, session_is_utc, work_dir
+from tillroll.plans.segments import write_summaries
+from tillroll.session import session_is_utc, work_dir
 from tillroll.sources import store
-from tillroll.sources.files import csv_write_options
+from tillroll.sources.files import publish_csv
 from tillroll.sources.tables import FEATURES_SCHEMA, RAW_LINE_COLUMNS, read_invoice_lines, read_segments, require_columns
 
 log = logging.getLogger(__name__)
@@ -33,23 +34,28 @@ STORED_FEATURES_SCHEMA = T.StructType(
 
 
 def _stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build features once into a fresh stored table and read them back."""
-    table = fresh_dir(spark, "features")
-    store.replace(build_features(spark, tables_dir), table, FEATURES_SCHEMA, note="customer features")
-    return store.read(spark, table)
-
-
-def customer_segmentation(features: DataFrame, out_dir: str, k: int = sg.DEFAULT_K, seed: int = sg.DEFAULT_SEED, max_k: int = sg.DEFAULT_MAX_K) -> DataFrame:
-    """Cluster features into ``k`` segments, writing the elbow curve and the segments file.
-
-    Returns the segments as written (one row per customer, ``Cluster`` NULL
-    for customers missing a feature).
+    """Build features once, so that later steps read the written rows."""
+    return store.parked(build_features(spark, tables_dir), "features")
+
+
+def customer_segmentation(
+    features: DataFrame,
+    out_dir: str,
+    segments_table: str = "customer_clusters",
+    k: int = sg.DEFAULT_K,
+    seed: int = sg.DEFAULT_SEED,
+    max_k: int = sg.DEFAULT_MAX_K,
+) -> DataFrame:
+    """Cluster features into ``k`` segments, writing the elbow curve and the stored segments.
+
+    The curve is the file ``<out_dir>/elbow_curve.csv``. Returns the segments
+    as stored (one row per customer, ``Cluster`` NULL for customers missing a
+    feature).
     """
     clustered, result, elbow = sg.segment_with_elbow(features, k=k, seed=seed, max_k=max_k)
-    store.replace(elbow, f"{out_dir}/elbow_curve", fmt="csv", options=csv_write_options(), single_file=True, order_by=["k"])
+    publish_csv(elbow, f"{out_dir}/elbow_curve.csv", order_by="k")
     log.info("cluster sizes %s, inertia %s", result.sizes, result.inertia)
-    store.replace(clustered, f"{out_dir}/segments", SEGMENTATION_SCHEMA, note="segments")
-    return store.read(features.sparkSession, f"{out_dir}/segments")
+    return store.replace(clustered, segments_table, SEGMENTATION_SCHEMA)
 
 
 def customer_segmentation_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +79,7 @@ def cluster_centroids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sg.cluster_centroids(_stored_features(spark, tables_dir))
 
 
-def segment_migration_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def segment_migration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who moved between segments in the last 90 days.
 
     Clusters the features as of 90 days ago, stores the fitted model, and
@@ -82,126 +88,105 @@ def segment_migration_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     last 90 days never influence the model. Customers without a line back
     then, or with a NULL feature, have a NULL cluster for that time.
     """
-    out = out_dir or fresh_dir(spark, "segment-migration")
-    store.replace(features_as_of_job(spark, tables_dir), f"{out}/features_then", FEATURES_SCHEMA, note="features 90 days ago")
-    then = store.read(spark, f"{out}/features_then")
+    then = store.parked(features_as_of_job(spark, tables_dir), "features-then")
     clustered, result = sg.segment_customers(then)
-    store.replace(clustered, f"{out}/segments_then", SEGMENTATION_SCHEMA, note="segments 90 days ago")
-    store.replace(sg.fitted_model(then, result), f"{out}/model", note="means, deviations and centroids")
+    before = store.parked(clustered, "segments-then").select("CustomerID", F.col("Cluster").alias("Previous_Cluster"))
+    model = store.replace(sg.fitted_model(then, result), "segment_model")
     result.assigned.unpersist()
 
-    before = store.read(spark, f"{out}/segments_then").select("CustomerID", F.col("Cluster").alias("Previous_Cluster"))
-    now = sg.place_customers(build_features(spark, tables_dir), store.read(spark, f"{out}/model"))
+    now = sg.place_customers(build_features(spark, tables_dir), model)
     return now.join(before, "CustomerID", "left").select(*FEATURES_SCHEMA.fieldNames(), "Previous_Cluster", "Cluster")
 
 
 def fresh_cluster_summary(segments: DataFrame, out_dir: str) -> DataFrame:
     """Summaries of freshly built segments: churn by the recency rule, no CLV column.
 
-    Writes the cluster summary file and the segment summary file (empty, as
-    fresh segments carry no segment names). Returns the cluster summary.
+    Writes both summary files (the segment summary is empty, as fresh segments
+    carry no segment names). Returns the cluster summary.
     """
-    seg = as_segment_columns(segments)
-    clusters = cluster_summary(seg)
-    opts = csv_write_options()
-    store.replace(clusters, f"{out_dir}/summary_metrics", fmt="csv", options=opts, single_file=True, order_by=["Cluster"])
-    store.replace(segment_summary(seg), f"{out_dir}/segment_summary", fmt="csv", options=opts, single_file=True)
-    return store.read(seg.sparkSession, f"{out_dir}/summary_metrics").orderBy("Cluster")
+    return write_summaries(as_segment_columns(segments), out_dir)
 
 
 def fresh_cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment freshly built features and summarise them per cluster."""
-    out = fresh_dir(spark, "fresh-summary")
-    segments = customer_segmentation(_stored_features(spark, tables_dir), out)
-    return fresh_cluster_summary(segments, out)
-
-
-def etl_full_run(spark: SparkSession, lines: DataFrame, out_dir: str, zone_safe: bool = False) -> DataFrame:
+    out = work_dir(spark, "fresh-summary")
+    return fresh_cluster_summary(customer_segmentation(_stored_features(spark, tables_dir), out), out)
+
+
+def etl_full_run(
+    spark: SparkSession,
+    lines: DataFrame,
+    out_dir: str,
+    features_table: str = "features",
+    segments_table: str = "segments",
+    zone_safe: bool = False,
+) -> DataFrame:
     """The main run: features → stored features → segmentation → stored segments.
 
-    Replaces the stored ``features_table``, writes the ``features`` CSV file,
-    writes the elbow curve and the ``segments`` file, and replaces the stored
-    ``segments_table``; each file is a new version of its stored folder. Any failure stops the run; no later step runs. A rerun
-    on the same input leaves the same stored contents.
+    Replaces both stored tables and the files ``features.csv``,
+    ``elbow_curve.csv`` and ``segments.csv`` in ``out_dir``. Any failure stops
+    the run; no later step runs. A rerun on the same input leaves the same
+    stored contents.
     """
     require_columns(lines, RAW_LINE_COLUMNS)
-    features_table = f"{out_dir}/features_table"
-    store.replace(customer_features(lines, zone_safe), features_table, FEATURES_SCHEMA, note="full run")
-    features = store.read(spark, features_table)
-    store.replace(features, f"{out_dir}/features", fmt="csv", options=csv_write_options())
-    segments = customer_segmentation(features, out_dir)
-    store.replace(segments, f"{out_dir}/segments_csv", fmt="csv", options=csv_write_options())
-    segments_table = f"{out_dir}/segments_table"
-    store.replace(segments, segments_table, SEGMENTATION_SCHEMA, note="full run")
-    return store.read(spark, segments_table)
+    features = store.replace(customer_features(lines, zone_safe), features_table, FEATURES_SCHEMA)
+    publish_csv(features, f"{out_dir}/features.csv")
+    segments = customer_segmentation(features, out_dir, segments_table)
+    publish_csv(segments, f"{out_dir}/segments.csv")
+    return segments
 
 
 def etl_full_run_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The full run over the raw lines, storing under the shared work folder."""
-    return etl_full_run(spark, read_invoice_lines(spark, tables_dir), out_dir or work_dir(spark, "etl"), not session_is_utc(spark))
+    return etl_full_run(spark, read_invoice_lines(spark, tables_dir), out_dir or work_dir(spark, "etl"), zone_safe=not session_is_utc(spark))
 
 
-def segment_script_upsert(spark: SparkSession, features: DataFrame, segments_table: str, out_dir: str) -> DataFrame:
+def segment_script_upsert(features: DataFrame, segments_table: str, out_dir: str) -> DataFrame:
     """Cluster the features and upsert them into the stored segment table on customer id.
 
     Stored rows of clustered customers take the new features and cluster and
     keep their supplied labels; other stored rows stay; new customers are
-    added once. Returns the stored table after the upsert.
+    added once. Also writes the file ``<out_dir>/segments.csv``. Returns the
+    stored table after the upsert.
     """
     segments = customer_segmentation(features, out_dir)
-    updates = segments_from_clusters(segments)
-    target = store.read(spark, segments_table)
-    store.commit_rows(merge_segments(target, updates), segments_table, "upsert", note="segmentation script")
-    return store.read(spark, segments_table)
-
-
-def _seeded_segments_store(spark: SparkSession, tables_dir: str) -> str:
-    """A fresh stored segment table holding the given customer_segments rows."""
-    table = fresh_dir(spark, "segments")
-    seg = read_segments(spark, tables_dir)
-    store.replace(seg, table, seg.schema, note="initial load")
-    return table
+    publish_csv(segments, f"{out_dir}/segments.csv")
+    target = features.sparkSession.table(segments_table)
+    return store.replace(merge_segments(target, segments_from_clusters(segments)), segments_table)
 
 
 def segment_script_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster built features and upsert them into a copy of the stored segments."""
-    table = _seeded_segments_store(spark, tables_dir)
-    return segment_script_upsert(spark, _stored_features(spark, tables_dir), table, fresh_dir(spark, "segment-script"))
+    table = "segments_after_script"
+    store.replace(read_segments(spark, tables_dir), table)
+    return segment_script_upsert(_stored_features(spark, tables_dir), table, work_dir(spark, "segment-script"))
 
 
-def features_table_append(spark: SparkSession, features: DataFrame, table: str) -> DataFrame:
+def features_table_append(features: DataFrame, table: str) -> DataFrame:
     """Append built features to a stored features table, creating it when absent.
 
     Rows are matched to the table's column names (feature names map to the
     stored names); nothing is deduplicated, so a rerun appends again.
     """
     rows = features.withColumnsRenamed({k: v for k, v in FEATURE_TO_SEGMENT_NAMES.items() if k in features.columns})
-    store.append(rows, table, STORED_FEATURES_SCHEMA, note="append features")
-    return store.read(spark, table)
+    return store.append(rows, table, STORED_FEATURES_SCHEMA)
 
 
 def features_table_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append built features to a features table holding the stored rows."""
-    table = fresh_dir(spark, "features-append")
-    existing = read_segments(spark, tables_dir).select(*STORED_FEATURES_SCHEMA.fieldNames())
-    store.replace(existing, table, STORED_FEATURES_SCHEMA, note="existing features")
-    return features_table_append(spark, build_features(spark, tables_dir), table)
-
-
-def features_table_replace(spark: SparkSession, features: DataFrame, table: str) -> DataFrame:
-    """Replace the stored features table's content as one visible change."""
-    store.replace(features, table, FEATURES_SCHEMA, note="replace features")
-    return store.read(spark, table)
+    table = "features_history"
+    store.replace(read_segments(spark, tables_dir).select(*STORED_FEATURES_SCHEMA.fieldNames()), table, STORED_FEATURES_SCHEMA)
+    return features_table_append(build_features(spark, tables_dir), table)
 
 
 def features_table_replace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace a features table holding older rows with built features."""
-    table = fresh_dir(spark, "features-replace")
+    """Replace the content of a features table that holds older rows with built features."""
+    table = "current_features"
     old = read_segments(spark, tables_dir).select(
         *[F.col(FEATURE_TO_SEGMENT_NAMES[f.name]).alias(f.name) for f in FEATURES_SCHEMA.fields]
     )
-    store.replace(old, table, FEATURES_SCHEMA, note="older features")
-    return features_table_replace(spark, build_features(spark, tables_dir), table)
+    store.replace(old, table, FEATURES_SCHEMA)
+    return store.replace(build_features(spark, tables_dir), table)
 
 
 # The stored features table after appending built features to the stored rows, as DuckDB SQL.

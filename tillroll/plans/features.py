@@ -2,8 +2,7 @@
 
 Each job takes a Spark session and the folder holding the shop's tables
 (``invoice_lines.parquet`` and friends) and returns a DataFrame. Jobs that
-store results write them under the session's shared checkpoint folder unless
-given an output path.
+store results write them to tables of the session's catalog.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from tillroll.functions.labels import DEFAULT_CHURN_DAYS, churn_label
 from tillroll.operators import features as feat
 from tillroll.operators.statistics import table_profile
 from tillroll.operators.summaries import churn_group_profile
-from tillroll.session import session_is_utc, work_dir
+from tillroll.session import session_is_utc
 from tillroll.sources import store
 from tillroll.sources.tables import FEATURES_SCHEMA, read_invoice_lines
 
@@ -35,15 +34,13 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.customer_features(read_invoice_lines(spark, tables_dir), zone_safe=_zone_safe(spark))
 
 
-def customer_features_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+def customer_features_job(spark: SparkSession, tables_dir: str, table: str = "customer_features") -> DataFrame:
     """Build customer features and store them, replacing the older content.
 
     Returns the stored table, so callers read the written rows instead of
     recomputing the lines.
     """
-    table = table or work_dir(spark, "features")
-    store.replace(build_features(spark, tables_dir), table, FEATURES_SCHEMA, note="customer features")
-    out = store.read(spark, table)
+    out = store.replace(build_features(spark, tables_dir), table, FEATURES_SCHEMA)
     for row in out.orderBy("CustomerID").limit(5).collect():
         log.info("feature row %s", row)
     return out

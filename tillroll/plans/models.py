@@ -45,7 +45,7 @@ from tillroll.operators.features import (
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.scalars import attach_scalars
 from tillroll.plans.features import build_features
-from tillroll.session import session_is_utc, work_dir
+from tillroll.session import session_is_utc
 from tillroll.sources import store
 from tillroll.sources.tables import read_invoice_lines
 
@@ -103,15 +103,13 @@ def churn_model(training: DataFrame, seed: int = 42, num_trees: int = 60, max_de
     return out, float(auc)
 
 
-def churn_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and score the churn model; writes the scores and the held-out AUC."""
+def churn_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and score the churn model; stores the scores and the held-out AUC."""
     lines = read_invoice_lines(spark, tables_dir)
     scored, auc = churn_model(churn_training_set(lines, zone_safe=not session_is_utc(spark)))
-    out_dir = out_dir or work_dir(spark, "churn_model")
     log.info("churn model held-out AUC %.4f", auc)
-    store.replace(scored, f"{out_dir}/scores", note="churn scores")
-    store.replace(spark.createDataFrame([(auc,)], "held_out_auc double"), f"{out_dir}/metrics", note="held-out AUC")
-    return store.read(spark, f"{out_dir}/scores")
+    store.replace(spark.createDataFrame([(auc,)], "held_out_auc double"), "churn_model_quality")
+    return store.replace(scored, "churn_scores")
 
 
 # A shop that has lost nobody yet still expects a customer to stay ten years at most.

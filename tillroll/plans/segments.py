@@ -15,8 +15,8 @@ from tillroll.operators import statistics as st
 from tillroll.operators import summaries as sm
 from tillroll.session import work_dir
 from tillroll.sources import store
-from tillroll.sources.files import csv_write_options
-from tillroll.sources.tables import read_segments, read_table
+from tillroll.sources.files import publish_csv, read_csv
+from tillroll.sources.tables import lowercase_columns, read_segments, read_table
 
 
 def _seg(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,24 +48,58 @@ def approx_cluster_profile_job(spark: SparkSession, tables_dir: str) -> DataFram
     return sm.cluster_profile(_seg(spark, tables_dir), exact=False)
 
 
-def summary_export(segments: DataFrame, out_dir: str) -> DataFrame:
-    """Write the cluster summary (ordered by cluster) and the segment summary as CSV files.
+def write_summaries(segments: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``summary_metrics.csv`` (ordered by cluster) and ``segment_summary.csv``, replacing older files.
 
-    Each file is a new version of its stored folder, replacing the older
-    output as one visible change, in one part. Returns the cluster
-    summary as written.
+    Returns the cluster summary.
     """
-    clusters = sm.cluster_summary(segments)
-    segments_by_name = sm.segment_summary(segments)
-    opts = csv_write_options()
-    store.replace(clusters, f"{out_dir}/summary_metrics", fmt="csv", options=opts, single_file=True, order_by=["Cluster"])
-    store.replace(segments_by_name, f"{out_dir}/segment_summary", fmt="csv", options=opts, single_file=True, order_by=["Segment"])
-    return store.read(segments.sparkSession, f"{out_dir}/summary_metrics").orderBy("Cluster")
+    clusters = store.parked(sm.cluster_summary(segments).coalesce(1), "cluster-summary")
+    publish_csv(clusters, f"{out_dir}/summary_metrics.csv", order_by="Cluster")
+    publish_csv(sm.segment_summary(segments), f"{out_dir}/segment_summary.csv", order_by="Segment")
+    return clusters.orderBy("Cluster")
 
 
 def summary_export_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cluster and segment summary files of the stored segments."""
-    return summary_export(_seg(spark, tables_dir), out_dir or work_dir(spark, "summaries"))
+    return write_summaries(_seg(spark, tables_dir), out_dir or work_dir(spark, "summaries"))
+
+
+# Column names of the published segment file, which the dashboard and the summary script read.
+SEGMENTS_FILE_COLUMNS = {
+    "customer_id": "CustomerID",
+    "total_spend": "TotalSpend",
+    "num_orders": "NumOrders",
+    "avg_order_value": "AvgOrderValue",
+    "recency_days": "RecencyDays",
+    "cluster": "Cluster",
+    "churn_risk": "Churn_Risk",
+    "clv_estimate": "CLV_Estimate",
+    "segment": "Segment",
+}
+
+
+def segments_file_export(segments: DataFrame, path: str) -> DataFrame:
+    """Publish the stored segments as one CSV file at ``path``; returns the rows read back from it.
+
+    A rerun replaces the file. Empty text reads back as NULL.
+    """
+    named = segments.withColumnsRenamed(SEGMENTS_FILE_COLUMNS)
+    publish_csv(named, path)
+    return read_csv(segments.sparkSession, path, named.schema, multi_line=True)
+
+
+def segments_file_export_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the segment file that the dashboard and the summary script open."""
+    return segments_file_export(_seg(spark, tables_dir), path or work_dir(spark, "customer_segments.csv"))
+
+
+# The published segment file as read back: the stored rows under their new names, as DuckDB SQL.
+SEGMENTS_FILE_SQL = """
+SELECT customer_id AS CustomerID, total_spend AS TotalSpend, num_orders AS NumOrders, avg_order_value AS AvgOrderValue,
+       recency_days AS RecencyDays, cluster AS Cluster, nullif(churn_risk, '') AS Churn_Risk,
+       clv_estimate AS CLV_Estimate, nullif(segment, '') AS Segment
+FROM customer_segments
+"""
 
 
 def selection_kpis_job(spark: SparkSession, tables_dir: str, cluster: int | None = None) -> DataFrame:
@@ -204,8 +238,11 @@ def dashboard_tables(segments: DataFrame, cluster: int | None = None) -> dict[st
 
 
 def exploration_tables(segments: DataFrame) -> dict[str, DataFrame]:
-    """Every table of the segment exploration: statistics, distributions, profile, correlations."""
-    seg = segments.persist()
+    """Every table of the segment exploration: statistics, distributions, profile, correlations.
+
+    Column names may differ in case, as some databases hand them over.
+    """
+    seg = lowercase_columns(segments).persist()
     return {
         "segments_profile": st.table_profile(seg),
         "describe": st.describe(seg, st.SEGMENT_NUMERIC_COLUMNS),
@@ -222,25 +259,21 @@ def exploration_tables(segments: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Store each named table as a new version under ``out_dir``; return (table, path, rows)."""
-    rows = []
-    for name, df in tables.items():
-        path = f"{out_dir}/{name}"
-        store.replace(df, path, note=name)
-        rows.append((name, path, store.read(spark, path).count()))
-    return spark.createDataFrame(rows, "table string, path string, rows long")
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], prefix: str) -> DataFrame:
+    """Store each named table as ``<prefix>_<name>``, replacing older rows; return (table, rows)."""
+    rows = [(f"{prefix}_{name}", store.replace(df, f"{prefix}_{name}").count()) for name, df in tables.items()]
+    return spark.createDataFrame(rows, "table string, rows long")
 
 
-def dashboard_tables_job(spark: SparkSession, tables_dir: str, cluster: int | None = None, out_dir: str | None = None) -> DataFrame:
-    """Write the dashboard's tables for one selection; return the list of written tables."""
+def dashboard_tables_job(spark: SparkSession, tables_dir: str, cluster: int | None = None) -> DataFrame:
+    """Store the dashboard's tables for one selection; return the list of written tables."""
     tables = dashboard_tables(_seg(spark, tables_dir), cluster)
-    return write_tables(spark, tables, out_dir or work_dir(spark, "dashboard", "all" if cluster is None else str(cluster)))
+    return write_tables(spark, tables, "dashboard" if cluster is None else f"dashboard_{cluster}")
 
 
-def exploration_tables_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the exploration's tables; return the list of written tables."""
-    return write_tables(spark, exploration_tables(_seg(spark, tables_dir)), out_dir or work_dir(spark, "exploration"))
+def exploration_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the exploration's tables; return the list of written tables."""
+    return write_tables(spark, exploration_tables(_seg(spark, tables_dir)), "exploration")
 
 
 # The first five stored rows by customer id, then every other column, nulls first, as DuckDB SQL.

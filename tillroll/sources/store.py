@@ -1,231 +1,70 @@
-"""Stored tables on shared storage: create, replace, append and upsert.
+"""Stored tables in the session's Spark catalog: create, replace, append and upsert.
 
-A stored table is a folder on the cluster's shared file system::
-
-    <root>/_log/      one small Parquet file per committed change
-    <root>/<data-id>/ data written by one change (Parquet, or CSV for files
-                      that people open)
-
-Each log row names the version, the data folders that make up the table at
-that version, and the table's declared schema (its definition). A change
-writes its data into a new folder first and commits by appending one log
-row; Spark's job commit makes that file appear at once, so readers see the
-old or the new content and never a partial table, and a job never overwrites
-the files it is reading. The definition is fixed at creation: later writes
-are matched to it by column name and cast to its types.
-
-Old data folders are kept, so any committed version can be read again; a
-failed change leaves an unreferenced folder and no log row. One writer per
-table at a time is assumed.
+A stored table is an ordinary Parquet table that any Spark job, SQL client or
+tool sharing the catalog reads by name. Give the cluster a persistent catalog
+(for example a Hive metastore) so that tables outlive the session. Rows are
+matched to the table's columns by name and cast to its types, so a table keeps
+the definition with which it was created.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("paths", T.ArrayType(T.StringType())),
-        T.StructField("schema_json", T.StringType()),
-        T.StructField("operation", T.StringType()),
-        T.StructField("note", T.StringType()),
-        T.StructField("format", T.StringType()),
-        T.StructField("options", T.MapType(T.StringType(), T.StringType())),
-    ]
-)
-
-
-@dataclass
-class Version:
-    version: int
-    paths: list[str]
-    schema: T.StructType
-    operation: str
-    note: str | None
-    format: str = "parquet"
-    options: dict[str, str] | None = None
-
-
-def _version_of(r) -> Version:
-    return Version(
-        version=int(r["version"]),
-        paths=list(r["paths"]),
-        schema=T.StructType.fromJson(json.loads(r["schema_json"])),
-        operation=r["operation"],
-        note=r["note"],
-        format=r["format"] or "parquet",
-        options=dict(r["options"] or {}),
-    )
-
-
-def _log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_log"
-
-
-def history(spark: SparkSession, root: str) -> DataFrame | None:
-    """All committed changes of the table, or None when it does not exist."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
-    except AnalysisException:
-        return None
-
-
-def current(spark: SparkSession, root: str) -> Version | None:
-    """The latest committed version, or None when the table does not exist."""
-    log = history(spark, root)
-    if log is None:
-        return None
-    rows = log.orderBy(F.desc("version")).limit(1).collect()
-    return _version_of(rows[0]) if rows else None
-
-
-def exists(spark: SparkSession, root: str) -> bool:
-    """True when a table has been created at ``root``."""
-    return current(spark, root) is not None
+from tillroll.session import fresh_dir
+from tillroll.sources.tables import conform
 
 
-def read(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
-    """The table's content at its latest (or the given) version."""
-    if version is None:
-        v = current(spark, root)
-    else:
-        log = history(spark, root)
-        rows = [] if log is None else log.where(F.col("version") == version).collect()
-        v = _version_of(rows[0]) if rows else None
-    if v is None:
-        raise FileNotFoundError(f"no stored table at {root}" + (f" version {version}" if version is not None else ""))
-    if not v.paths:
-        return spark.createDataFrame([], v.schema)
-    return spark.read.format(v.format).options(**(v.options or {})).schema(v.schema).load(v.paths)
-
-
-def _commit(
-    spark: SparkSession,
-    root: str,
-    version: int,
-    paths: Sequence[str],
-    schema: T.StructType,
-    operation: str,
-    note: str | None,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-) -> Version:
-    row = [(version, list(paths), json.dumps(schema.jsonValue()), operation, note, fmt, dict(options or {}))]
-    spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
-    return Version(version, list(paths), schema, operation, note, fmt, dict(options or {}))
-
-
-def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"rows lack the table's columns {missing}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def _write_data(
-    df: DataFrame,
-    root: str,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-    partition_by: Sequence[str] | None = None,
-) -> str:
-    path = f"{root.rstrip('/')}/data-{uuid.uuid4().hex}"
-    writer = df.write.format(fmt).options(**(options or {})).mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return path
-
-
-def create(spark: SparkSession, root: str, schema: T.StructType, note: str | None = None) -> Version:
+def create(spark: SparkSession, table: str, schema: T.StructType) -> None:
     """Create an empty table with this definition, unless it already exists."""
-    v = current(spark, root)
-    if v is not None:
-        return v
-    return _commit(spark, root, 0, [], schema, "create", note)
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=fresh_dir(spark, table), source="parquet", schema=schema)
 
 
-def replace(
-    df: DataFrame,
-    root: str,
-    schema: T.StructType | None = None,
-    note: str | None = None,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-    single_file: bool = False,
-    order_by: Sequence[str] | None = None,
-    partition_by: Sequence[str] | None = None,
-) -> Version:
-    """Replace the whole content as one visible change, keeping the definition.
+def replace(df: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
+    """Replace the whole content as one visible change; returns the stored table.
 
-    The table is created with ``schema`` (default: the rows' schema) when
-    absent. ``fmt`` and ``options`` choose the file format of this version
-    (Parquet by default, CSV for files people open); ``single_file`` writes
-    one part, in ``order_by`` order, and suits small outputs only.
-    ``partition_by`` lays the data out in one folder per value, so readers
-    that filter on those columns skip the other folders.
+    The rows are written to a new folder, then the catalog entry is pointed at
+    it. Readers see the old or the new rows, never a mix or an empty table, and
+    ``df`` may be computed from the table itself. The folder of the old rows
+    stays for the jobs that still read it. Another session that has read the
+    table before sees the new rows after ``spark.catalog.refreshTable``. A missing table is created with
+    ``schema`` (default: that of ``df``).
     """
     spark = df.sparkSession
-    v = current(spark, root) or create(spark, root, schema or df.schema, note)
-    rows = _conform(df, v.schema)
-    if order_by:
-        rows = rows.orderBy(*order_by)
-    if single_file:
-        rows = rows.coalesce(1)
-    path = _write_data(rows, root, fmt, options, partition_by)
-    opts = dict(options or {})
-    if partition_by:
-        opts["basePath"] = path
-    return _commit(spark, root, v.version + 1, [path], v.schema, "replace", note, fmt, opts)
+    create(spark, table, schema or df.schema)
+    path = fresh_dir(spark, table)
+    conform(df, spark.table(table).schema).write.parquet(path)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    return spark.table(table)
 
 
-def append(df: DataFrame, root: str, schema: T.StructType | None = None, note: str | None = None) -> Version:
-    """Add rows without matching or deduplicating; a rerun adds them again.
-
-    Earlier data folders are referenced, not copied.
-    """
+def append(df: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
+    """Add rows without matching or deduplicating; a rerun adds them again. Returns the stored table."""
     spark = df.sparkSession
-    v = current(spark, root) or create(spark, root, schema or df.schema, note)
-    path = _write_data(_conform(df, v.schema), root)
-    return _commit(spark, root, v.version + 1, [*v.paths, path], v.schema, "append", note)
+    create(spark, table, schema or df.schema)
+    conform(df, spark.table(table).schema).write.insertInto(table)
+    return spark.table(table)
 
 
-def commit_rows(df: DataFrame, root: str, operation: str, note: str | None = None) -> Version:
-    """Write ``df`` (computed from the current version) as the next version.
+def upsert(updates: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """Replace the rows whose keys occur in ``updates``, add the new keys, keep the rest.
 
-    Used by upserts and merges: the new content is written to a new folder
-    while the old one is still being read, then committed.
+    ``updates`` holds one row per key. Applying it again changes nothing.
     """
-    spark = df.sparkSession
-    v = current(spark, root)
-    if v is None:
-        raise FileNotFoundError(f"no stored table at {root}")
-    path = _write_data(_conform(df, v.schema), root)
-    return _commit(spark, root, v.version + 1, [path], v.schema, operation, note)
+    create(updates.sparkSession, table, updates.schema)
+    old = updates.sparkSession.table(table)
+    return replace(old.join(updates.select(*keys), list(keys), "left_anti").unionByName(conform(updates, old.schema)), table)
 
 
-def upsert(updates: DataFrame, root: str, keys: Sequence[str], note: str | None = None) -> Version:
-    """Replace the rows whose keys occur in ``updates``, add the new keys, keep the rest.
-
-    ``updates`` must hold one row per key. Rows are matched by a shuffle join
-    on the keys (Spark's adaptive execution splits skewed keys).
-    """
-    spark = updates.sparkSession
-    v = current(spark, root) or create(spark, root, updates.schema, note)
-    old = read(spark, root)
-    merged = old.join(updates.select(*keys).distinct(), list(keys), "left_anti").unionByName(
-        _conform(updates, v.schema)
-    )
-    return commit_rows(merged, root, "upsert", note)
+def parked(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back, so later steps don't compute it again."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # JDBC sinks. A database table is written from the executors in parallel

@@ -1,153 +1,112 @@
 """Customer features kept current from invoice lines that arrive over time.
 
-The same batch step serves a Structured Streaming query (one step per
-micro-batch, through ``foreachBatch``) and scheduled incremental runs (one
-step per run, over the lines received since the previous run's cutoff).
-
-State, committed atomically per batch (see :mod:`tillroll.streaming.state`):
-
-* ``customers`` and ``deltas``: per customer, exact spend (in 1/10,000
-  units), number of distinct invoices and latest invoice time. Each batch
-  appends one folder of its own per-customer deltas, so its cost follows the
-  batch, not the number of customers; reads add the deltas to the base
-  totals (sums and a maximum, combined map-side), and every
-  ``COMPACT_AFTER`` batches the deltas are folded into a new base.
-* ``invoices``: every (customer, invoice) pair already counted, appended per
-  batch (and compacted into one folder every ``COMPACT_AFTER`` batches). A
-  late line of a known invoice adds its amount but no order, so an invoice
-  spread over several batches counts once.
-
-Features are derived from ``customers`` on read: RecencyDays uses the latest
-invoice time seen so far, so it moves as that anchor moves. After every line
-has been applied they equal a full rebuild over all lines. Late lines count
-whenever they arrive; repeated lines count each time, as in a rebuild.
+As a stream, Spark's keyed state holds each customer's running totals and the
+(customer, invoice) pairs already counted, so an invoice spread over several
+micro-batches is one order and each micro-batch costs its own lines, not the
+history. RecencyDays counts from the latest invoice time seen so far and so
+changes for every customer as new lines arrive: each micro-batch replaces the
+stored features as a whole, in one step. A micro-batch that is replayed after a
+stop stores the same rows again.
+
+As scheduled runs, each run adds one partition to a table of invoice totals,
+named for the run's cutoff. That partition holds only what the lines received
+since the last cutoff add, and appears in one step; a repeated run finds it and
+adds nothing. Features come from the invoice totals, never from old lines.
+
+Both end with the features of a full rebuild. Late lines count whenever they
+arrive; repeated lines count each time, as in a rebuild.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.timeparse import ntz_literal
-from tillroll.operators.features import anchor_of, finish_features, identified_lines, invoice_rollup
+from tillroll.operators.features import anchor_of, customer_rollup, finish_features, identified_lines, invoice_rollup
 from tillroll.session import fresh_dir, session_is_utc
-from tillroll.sources.tables import read_invoice_lines
-from tillroll.streaming import state as st
-
-CUSTOMER_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("spend", T.LongType()),
-        T.StructField("rest", T.DoubleType()),
-        T.StructField("orders", T.LongType()),
-        T.StructField("last_ts", T.TimestampNTZType()),
-    ]
-)
-INVOICE_STATE_SCHEMA = T.StructType(
-    [T.StructField("customer_id", T.LongType()), T.StructField("invoice_no", T.StringType())]
-)
-
-# A batch with at most this many distinct (customer, invoice) pairs is
-# broadcast to find the pairs already counted, so the large pair history is
-# scanned in place instead of shuffled.
-BROADCAST_PAIRS_LIMIT = 2_000_000
-# The invoice history and the per-customer deltas gain one folder per batch;
-# once either has more than this many, the batch also rewrites it as one
-# folder, so reads stay cheap in a stream that runs for months.
-COMPACT_AFTER = 64
-
-
-def _new_invoices(batch_pairs: DataFrame, seen: DataFrame) -> DataFrame:
-    keys = ["customer_id", "invoice_no"]
-    n = batch_pairs.count()
-    if n <= BROADCAST_PAIRS_LIMIT:
-        already = seen.join(F.broadcast(batch_pairs), keys, "left_semi")
-        return batch_pairs.join(already, keys, "left_anti")
-    return batch_pairs.join(seen, keys, "left_anti")
-
-
-def apply_lines(spark: SparkSession, lines: DataFrame, root: str, batch_id: int, note: dict | None = None) -> st.State:
-    """Fold one batch of raw lines into the feature state at ``root``.
-
-    Skips a batch already committed (same or lower ``batch_id``). Fails, and
-    commits nothing, when an identified line has invalid time text.
-    """
-    prev = st.current(spark, root)
-    if batch_id <= prev.batch_id:
-        return prev
-    ident = identified_lines(lines, zone_safe=not session_is_utc(spark))
-    inv = invoice_rollup(ident).persist()
-    pairs = inv.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no").persist()
-    seen = st.read_part(spark, prev, "invoices", INVOICE_STATE_SCHEMA)
-    new_pairs = _new_invoices(pairs, seen).persist()
-    new_orders = new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_orders"))
-    delta = (
-        inv.groupBy("customer_id")
-        .agg(F.sum("spend").alias("d_spend"), F.sum("rest").alias("rest"), F.max("last_ts").alias("d_last"))
-        .join(new_orders, "customer_id", "left")
-    )
-    batch_totals = delta.select(
-        "customer_id",
-        F.col("d_spend").alias("spend"),
-        "rest",
-        F.coalesce("new_orders", F.lit(0)).cast("long").alias("orders"),
-        F.col("d_last").alias("last_ts"),
-    )
-    delta_paths = [*prev.parts.get("deltas", []), st.write_part(batch_totals, root, "deltas")]
-    invoice_paths = [*prev.parts.get("invoices", []), st.write_part(new_pairs, root, "invoices")]
-    customer_paths = prev.parts.get("customers", [])
-    if len(delta_paths) > COMPACT_AFTER:
-        folded = _totals(spark, st.State(parts={"customers": customer_paths, "deltas": delta_paths}))
-        customer_paths, delta_paths = [st.write_part(folded, root, "customers")], []
-    if len(invoice_paths) > COMPACT_AFTER:
-        history = spark.read.schema(INVOICE_STATE_SCHEMA).parquet(*invoice_paths)
-        invoice_paths = [st.write_part(history, root, "invoices")]
-    for df in (inv, pairs, new_pairs):
-        df.unpersist()
-    parts = {"customers": customer_paths, "deltas": delta_paths, "invoices": invoice_paths}
-    return st.commit(spark, root, prev, batch_id, parts, json.dumps(note or {}, default=str))
-
-
-def _totals(spark: SparkSession, state: st.State) -> DataFrame:
-    """Per-customer totals: the base plus every delta folder."""
-    rows = st.read_part(spark, state, "customers", CUSTOMER_STATE_SCHEMA).unionByName(
-        st.read_part(spark, state, "deltas", CUSTOMER_STATE_SCHEMA)
-    )
-    return rows.groupBy("customer_id").agg(
-        F.sum("spend").alias("spend"),
-        F.sum("rest").alias("rest"),
-        F.sum("orders").cast("long").alias("orders"),
-        F.max("last_ts").alias("last_ts"),
+from tillroll.sources import store
+from tillroll.sources.tables import FEATURES_SCHEMA, read_invoice_lines
+
+# Text form of a run's cutoff: sorts like the time and needs no escaping in a partition name.
+CUTOFF_FORMAT = "%Y%m%dT%H%M%S%f"
+
+
+def running_totals(lines_stream: DataFrame) -> DataFrame:
+    """Exact spend, distinct invoices and last purchase per customer, over all lines so far."""
+    lines = identified_lines(lines_stream, zone_safe=not session_is_utc(lines_stream.sparkSession))
+    amounts = lines.select("customer_id", "amount", "rest", "invoice_ts", F.lit(0).alias("first_seen"))
+    invoices = lines.where("invoice_no IS NOT NULL").select("customer_id", "invoice_no").dropDuplicates()
+    orders = invoices.select("customer_id", F.lit(1).alias("first_seen"))
+    return (
+        amounts.unionByName(orders, allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(
+            F.sum("amount").alias("spend"),
+            F.sum("rest").alias("rest"),
+            F.sum("first_seen").alias("orders"),
+            F.max("invoice_ts").alias("last_ts"),
+        )
     )
 
 
-def current_features(spark: SparkSession, root: str) -> DataFrame:
-    """Features from the committed state, anchored at the latest invoice time seen."""
-    customers = _totals(spark, st.current(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-    return finish_features(customers, anchor_of(customers))
+def start_feature_stream(lines_stream: DataFrame, features_table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps ``features_table`` current.
+
+    An identified line with invalid time text stops it with an error.
+    """
+
+    spark = lines_stream.sparkSession
 
+    def refresh(customers: DataFrame, batch_id: int) -> None:
+        customers = customers.persist()
+        store.replace(finish_features(customers, anchor_of(customers)), features_table, FEATURES_SCHEMA)
+        spark.catalog.refreshTable(features_table)  # the stream runs in a session of its own
+        customers.unpersist()
 
-def refresh_features(spark: SparkSession, lines: DataFrame, root: str, cutoff: dt.datetime) -> st.State:
-    """One incremental run: apply the lines received after the last run's cutoff, up to ``cutoff``.
+    writer = running_totals(lines_stream).writeStream.outputMode("complete").foreachBatch(refresh)
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
-    The run's cutoff is recorded with the state. Repeating a run with the
-    same cutoff, or rerunning it after a failure, applies nothing twice.
+
+def add_invoice_totals(lines: DataFrame, totals_table: str, cutoff: dt.datetime) -> DataFrame:
+    """Add what the lines received after the last run's cutoff and up to ``cutoff`` add per invoice.
+
+    Adds nothing when a run up to ``cutoff`` or later is already there.
+    Returns the table of invoice totals, one row per customer, invoice and run.
     """
-    prev = st.current(spark, root)
-    last_cut = json.loads(prev.note)["cutoff"] if prev.note else None
-    last_cut = dt.datetime.fromisoformat(last_cut) if last_cut else None
-    if last_cut is not None and cutoff <= last_cut:
-        return prev
-    window = F.col("received_at") <= ntz_literal(cutoff)
-    if last_cut is not None:
-        window = window & (F.col("received_at") > ntz_literal(last_cut))
-    return apply_lines(spark, lines.where(window), root, prev.batch_id + 1, {"cutoff": cutoff.isoformat()})
+    spark = lines.sparkSession
+    received = F.col("received_at")
+    if not spark.catalog.tableExists(totals_table):
+        empty = invoice_rollup(identified_lines(lines.limit(0))).withColumn("cutoff", F.lit(""))
+        empty.write.partitionBy("cutoff").option("path", fresh_dir(spark, totals_table)).saveAsTable(totals_table)
+    earlier = [r.partition.removeprefix("cutoff=") for r in spark.sql(f"SHOW PARTITIONS {totals_table}").collect()]
+    this_run, last_run = cutoff.strftime(CUTOFF_FORMAT), max(earlier, default=None)
+    if last_run is None or this_run > last_run:
+        new = received <= ntz_literal(cutoff)
+        if last_run is not None:
+            new = new & (received > ntz_literal(dt.datetime.strptime(last_run, CUTOFF_FORMAT)))
+        path = fresh_dir(spark, totals_table)
+        invoice_rollup(identified_lines(lines.where(new), zone_safe=not session_is_utc(spark))).write.parquet(path)
+        spark.sql(f"ALTER TABLE {totals_table} ADD PARTITION (cutoff = '{this_run}') LOCATION '{path}'")
+    return spark.table(totals_table)
+
+
+def refresh_features(lines: DataFrame, totals_table: str, features_table: str, cutoff: dt.datetime) -> DataFrame:
+    """One scheduled run: count the lines received up to ``cutoff`` and replace the stored features."""
+    runs = add_invoice_totals(lines, totals_table, cutoff)
+    invoices = runs.groupBy("customer_id", "invoice_no").agg(
+        F.sum("spend").alias("spend"), F.sum("rest").alias("rest"), F.max("last_ts").alias("last_ts")
+    )
+    customers = customer_rollup(invoices).persist()
+    stored = store.replace(finish_features(customers, anchor_of(customers)), features_table, FEATURES_SCHEMA)
+    customers.unpersist()
+    return stored
 
 
 def run_cutoffs(lines: DataFrame, runs: int) -> list[dt.datetime]:
@@ -158,42 +117,14 @@ def run_cutoffs(lines: DataFrame, runs: int) -> list[dt.datetime]:
     return [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
 
 
-def incremental_features_refresh_job(spark: SparkSession, tables_dir: str, runs: int = 4, root: str | None = None) -> DataFrame:
+def incremental_features_refresh_job(spark: SparkSession, tables_dir: str, runs: int = 4) -> DataFrame:
     """Refresh stored features in ``runs`` receive-time runs over the raw lines.
 
-    The last run's cutoff is the greatest received_at, so the final stored
-    features equal a full rebuild. The last run is repeated once to show it
-    changes nothing. Returns the stored features after the last run.
+    The last run's cutoff is the greatest received_at, so the stored features
+    end up equal to a full rebuild. Starts from no invoice totals.
     """
-    root = root or fresh_dir(spark, "features-state")
+    totals_table = f"invoice_totals_{uuid.uuid4().hex}"
     lines = read_invoice_lines(spark, tables_dir)
-    cutoffs = run_cutoffs(lines, runs)
-    for cut in cutoffs:
-        refresh_features(spark, lines, root, cut)
-    refresh_features(spark, lines, root, cutoffs[-1])
-    return current_features(spark, root)
-
-
-def start_feature_stream(
-    lines_stream: DataFrame,
-    root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    query_name: str | None = None,
-) -> StreamingQuery:
-    """Start a stream that folds each micro-batch of raw lines into the feature state.
-
-    Progress is checkpointed at ``checkpoint``; a restarted query resumes
-    after the last committed micro-batch, and a micro-batch replayed after a
-    failure is recognised by its id and skipped.
-    """
-    spark = lines_stream.sparkSession
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        apply_lines(spark, batch, root, batch_id, {"micro_batch": batch_id})
-
-    writer = lines_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    for cutoff in run_cutoffs(lines, runs):
+        features = refresh_features(lines, totals_table, "refreshed_features", cutoff)
+    return features

@@ -1,79 +1,36 @@
 """Streaming ingest of raw invoice lines into the typed line table.
 
-Every micro-batch is parsed once and written once, to a new ``lines`` folder
-laid out by time status (valid, missing, invalid). The typed line table is
-every committed row's typed columns; the quarantine is the raw columns of the
-``invalid`` folders only. Each folder is committed with its micro-batch id
-(see :mod:`tillroll.streaming.state`); a micro-batch replayed after a failure
-is recognised by its id and skipped, so with the query checkpoint every
-source line is written once. No watermark is set, so no
-line is dropped for arriving late.
+Every line is parsed and written once, by Spark's own file sink, which records
+the files of each finished micro-batch: after a stop or a failure the query
+resumes from its checkpoint and readers see each line exactly once. The output
+is laid out by time status (valid, missing, invalid), so the quarantine reads
+the invalid lines only. No watermark is set, so no line is dropped for arriving
+late.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.ingest import (
-    INGESTED_LINES_SCHEMA,
-    INVALID,
-    parse_lines,
-    quarantined_lines,
-    typed_lines,
-    with_time_status,
-)
+from tillroll.operators.ingest import INGESTED_LINES_SCHEMA, INVALID, parse_lines, quarantined_lines, typed_lines, with_time_status
 from tillroll.session import session_is_utc
-from tillroll.streaming import state as st
-
-
-def ingest_batch(batch: DataFrame, out_dir: str, batch_id: int) -> st.State:
-    """Write and commit one micro-batch's typed and quarantined rows."""
-    spark = batch.sparkSession
-    prev = st.current(spark, out_dir)
-    if batch_id <= prev.batch_id:
-        return prev
-    ingested = with_time_status(parse_lines(batch, zone_safe=not session_is_utc(spark)))
-    path = f"{_lines_root(out_dir)}/attempt={batch_id}-{uuid.uuid4().hex}"
-    ingested.write.mode("errorifexists").partitionBy("time_status").parquet(path)
-    parts = {"lines": [*prev.parts.get("lines", []), path]}
-    return st.commit(spark, out_dir, prev, batch_id, parts, f"micro-batch {batch_id}")
 
 
 def start_ingest_stream(lines_stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the streaming ingest; progress is checkpointed at ``checkpoint``."""
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, out_dir, batch_id)
-
-    writer = lines_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    """Start the streaming ingest into ``out_dir``; progress is checkpointed at ``checkpoint``."""
+    ingested = with_time_status(parse_lines(lines_stream, zone_safe=not session_is_utc(lines_stream.sparkSession)))
+    writer = ingested.writeStream.format("parquet").partitionBy("time_status").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def _lines_root(out_dir: str) -> str:
-    return f"{out_dir.rstrip('/')}/lines"
-
-
-def _ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows of the committed micro-batch folders only; other attempts are never listed."""
-    paths = st.current(spark, out_dir).parts.get("lines", [])
-    if not paths:
-        return spark.createDataFrame([], INGESTED_LINES_SCHEMA)
-    schema = T.StructType([*INGESTED_LINES_SCHEMA.fields, T.StructField("attempt", T.StringType())])
-    rows = spark.read.schema(schema).option("basePath", _lines_root(out_dir)).parquet(*paths)
-    return rows.select(*INGESTED_LINES_SCHEMA.fieldNames())
+    return writer.start(out_dir)
 
 
 def read_typed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The typed line table committed so far."""
-    return typed_lines(_ingested(spark, out_dir))
+    """The typed line table written so far."""
+    return typed_lines(spark.read.schema(INGESTED_LINES_SCHEMA).parquet(out_dir))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The quarantined raw lines committed so far (only the invalid folders are read)."""
-    return quarantined_lines(_ingested(spark, out_dir).where(F.col("time_status") == INVALID))
+    """The quarantined raw lines written so far."""
+    return quarantined_lines(spark.read.schema(INGESTED_LINES_SCHEMA).parquet(out_dir).where(F.col("time_status") == INVALID))

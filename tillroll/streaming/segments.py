@@ -1,80 +1,32 @@
 """Applying segment updates that arrive as a stream to the stored segment table.
 
-State, committed per micro-batch with its id (see
-:mod:`tillroll.streaming.state`):
-
-* ``segments``: the stored segment table as of the last compaction.
-* ``latest``: for every customer with updates, the winning update so far:
-  the row with the greatest ``updated_at``, ties broken by the rest of the
-  row, the same order the batch merge uses.
-
-A micro-batch only folds its rows into ``latest`` (one map-side combined
-aggregation over the previous winners and the new rows), so its cost follows
-the number of updated customers, not the size of the stored table. The
-stored table is ``segments`` merged with ``latest`` when it is read
-(:func:`stored_segments`); :func:`compact` writes that merge as the new
-``segments``. Because merging the same winners again changes nothing, reads
-before and after a compaction agree, and the result equals the batch merge of
-all updates whatever their arrival order: an older row arriving later never
-beats a newer one. A replayed micro-batch is recognised by its id and
-skipped.
+Spark's keyed streaming state holds every customer's latest update so far, so an
+older row that arrives later never wins. Each micro-batch merges the customers
+whose latest update changed into the stored table and replaces it in one step.
+Merging the same updates again changes nothing, so a micro-batch that is
+replayed after a stop does no harm.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.merge import latest_updates, merge_segments
-from tillroll.sources.tables import SEGMENT_UPDATES_SCHEMA, SEGMENTS_SCHEMA
-from tillroll.streaming import state as st
-
-
-def initialize(spark: SparkSession, segments: DataFrame, root: str) -> st.State:
-    """Start the state from a stored segment table (no-op when already started)."""
-    prev = st.current(spark, root)
-    if prev.version >= 0:
-        return prev
-    path = st.write_part(segments.select(*SEGMENTS_SCHEMA.fieldNames()), root, "segments")
-    return st.commit(spark, root, prev, -1, {"segments": [path], "latest": []}, "initial")
-
-
-def apply_updates(spark: SparkSession, updates: DataFrame, root: str, batch_id: int) -> st.State:
-    """Fold one batch of update rows into the winning update per customer."""
-    prev = st.current(spark, root)
-    if batch_id <= prev.batch_id:
-        return prev
-    applied = st.read_part(spark, prev, "latest", SEGMENT_UPDATES_SCHEMA)
-    batch = updates.select(*SEGMENT_UPDATES_SCHEMA.fieldNames())
-    winners = latest_updates(applied.unionByName(batch)).select(*SEGMENT_UPDATES_SCHEMA.fieldNames())
-    latest_path = st.write_part(winners, root, "latest")
-    parts = {"segments": prev.parts["segments"], "latest": [latest_path]}
-    return st.commit(spark, root, prev, batch_id, parts, f"batch {batch_id}")
+from tillroll.sources import store
 
 
-def stored_segments(spark: SparkSession, root: str) -> DataFrame:
-    """The stored segment table: the base merged with every winning update."""
-    state = st.current(spark, root)
-    base = st.read_part(spark, state, "segments", SEGMENTS_SCHEMA)
-    latest = st.read_part(spark, state, "latest", SEGMENT_UPDATES_SCHEMA)
-    return merge_segments(base, latest)
-
-
-def compact(spark: SparkSession, root: str) -> st.State:
-    """Write the merged table as the new base; reads give the same rows before and after."""
-    prev = st.current(spark, root)
-    path = st.write_part(stored_segments(spark, root), root, "segments")
-    parts = {"segments": [path], "latest": prev.parts.get("latest", [])}
-    return st.commit(spark, root, prev, prev.batch_id, parts, "compaction")
-
-
-def start_segment_stream(updates_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_segment_stream(updates_stream: DataFrame, segments_table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the stored segment table current."""
+
     spark = updates_stream.sparkSession
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        apply_updates(spark, batch, root, batch_id)
+    def merge(latest: DataFrame, batch_id: int) -> None:
+        changed = store.parked(latest, "latest-updates")
+        store.replace(merge_segments(latest.sparkSession.table(segments_table), changed), segments_table)
+        spark.catalog.refreshTable(segments_table)  # the stream runs in a session of its own
 
-    writer = updates_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    writer = latest_updates(updates_stream).writeStream.outputMode("update").foreachBatch(merge)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
