@@ -152,7 +152,9 @@ def _settle(found: DataFrame, name: str) -> DataFrame:
     compared with. A repeated run is also open where others need it for that.
     """
     samples = found.groupBy("sample").agg(F.sum("copies").alias("all"), F.min("copies").alias("least"))
-    shared = parked(found.join(samples.where("all > 1 AND least = 1").select("sample"), "sample", "left_semi"), name)
+    # Stored first, so that Spark can split the join where one sample has very many runs.
+    samples = parked(samples.where("all > 1 AND least = 1").select("sample"), name)
+    shared = parked(found.join(samples, "sample", "left_semi"), name)
     whole = shared.groupBy("sample", "content").agg(F.sum("copies").alias("all"), F.min(F.struct("slice", "at")).alias("one"))
     unsure = whole.where("all = 1").select("sample").distinct().withColumn("unsure", F.lit(True))
     told = whole.where("all > 1").join(unsure, "sample", "left")
