@@ -40,6 +40,20 @@ def test_search_is_exact(spark):
     assert len(got) == 35
 
 
+def test_search_keeps_vectors_with_huge_components(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CANDIDATE_ROWS", 7)
+    rng = np.random.default_rng(6)
+    rows = [(i, (rng.integers(-9, 9, 6) * 10.0 ** (9 if i % 10 == 0 else 30 if i == 33 else 0)).tolist(), "x") for i in range(60)]
+    frame = spark.createDataFrame([*rows, rows[3]], "vec_id bigint, embedding array<double>, candidates string")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_matches(frame, vector_search.F.col("vec_id") % 25 == 0).collect()}
+    whole = [[int(v) for v in r[1]] for r in rows]
+    for q in (0, 25, 50):
+        score = [max(-(2**63), min(2**63 - 1, sum(a * b for a, b in zip(whole[q], x, strict=True)))) for x in whole]
+        best = sorted((i for i in range(60) if i != q), key=lambda i: (-score[i], i))[:5]
+        assert [got[q, k + 1] for k in range(5)] == [(i, score[i]) for i in best]
+    assert vector_search.top_matches(frame.limit(0), vector_search.F.col("vec_id") >= 0).collect() == []
+
+
 def held_out_scores(spark, folder, job):
     return job(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").toPandas()
 

@@ -10,6 +10,8 @@ cuts a true result, so the answer is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import nsmallest
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,8 @@ TOP = 5
 STEP = 16
 QUERY_ROWS = 512
 CANDIDATE_ROWS = 4096
-# Integer components beyond this size could give scores outside 64 bits.
-LARGEST = float(1 << 26)
+# Vectors with a larger component are scored in Python's integers, as their products may not fit 64 bits.
+LARGE = float(1 << 26)
 
 _RESULT = "query_id bigint, vec_id bigint, score bigint"
 
@@ -79,36 +81,60 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, columns: np.ndarray
     return rows[top], cols[top], score[top].astype(np.int64)
 
 
+def search_large(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
+    """The k best candidates of each query by whole numbers of any size; scores beyond 64 bits become the nearest 64-bit number."""
+    most = (1 << 63) - 1
+    columns = [[int(v) for v in x] for x in vectors.tolist()]
+    for query, own in zip(queries.tolist(), query_ids.tolist(), strict=True):
+        q = [int(v) for v in query]
+        scores = ((sum(map(mul, q, x)), i) for x, i in zip(columns, ids.tolist(), strict=True) if i != own)
+        for score, i in nsmallest(k, scores, key=lambda s: (-s[0], s[1])):
+            yield own, i, max(-most - 1, min(most, score))
+
+
+def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """Candidates that hold the k best of each query, as (query_id, vec_id, score)."""
+    large_q, large_x = (np.abs(v).max(axis=1, initial=0) > LARGE for v in (queries, vectors))
+    found = []
+    if not large_q.all() and not large_x.all():
+        rows, cols, score = search_block(queries[~large_q], query_ids[~large_q], np.ascontiguousarray(vectors[~large_x].T), ids[~large_x], k)
+        found.append((query_ids[~large_q][rows], ids[~large_x][cols], score))
+    for q, x in ((large_q, np.ones(len(ids), bool)), (~large_q, large_x)):
+        if q.any() and x.any():
+            found.append(np.array(list(search_large(queries[q], query_ids[q], vectors[x], ids[x], k)), np.int64).reshape(-1, 3).T)
+    for columns in found:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
+
+
 def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
     """The ``k`` highest inner products of each query with all other vectors.
 
     ``vectors`` has vec_id and embedding (whole numbers). Returns query_id,
     rank, vec_id and score; ties go to the smaller vec_id. Only vectors with
-    equally many components are compared. Null vectors take no part, nor do
-    vectors with components that are null, not finite or beyond ``LARGEST``.
-    Rows that repeat a vec_id count as one vector, the smallest. Without
-    queries the result is empty.
+    equally many components are compared. Null vectors and those with null or
+    non-finite components take no part. A score beyond 64 bits is given as the
+    nearest number that fits. Rows that repeat a vec_id count as one vector, the
+    smallest. Without queries, or in an empty table, the result is empty.
+
+    Blocks of candidates are dealt over numbered groups, each of which gets all
+    queries: one task per group, however many blocks there are.
     """
-    fits = usable() & F.forall("embedding", lambda x: F.abs(x) <= LARGEST)
-    known = vectors.where(fits & F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    known = vectors.where(usable() & F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     known = known.withColumn("dims", F.size("embedding"))
+    blocks = -(-vectors.count() // CANDIDATE_ROWS)
+    groups = max(1, min(blocks, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    every_group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group")
     candidates = blocked(known, ["dims"], CANDIDATE_ROWS, "candidates")
-    queries = blocked(known.where(is_query), ["dims"], QUERY_ROWS, "queries").select("queries")
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = candidates.select("dims", "candidates", F.pmod(F.xxhash64("candidates.vec_id"), F.lit(groups)).cast("int").alias("group"))
+    queries = blocked(known.where(is_query), ["dims"], QUERY_ROWS, "queries").select("dims", "queries", every_group)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one, others in zip(batch.column(0), batch.column(1), strict=True):
                 query_ids, q = matrix(one)
-                ids, x = matrix(others)
-                if q.shape[1] != x.shape[1]:
-                    continue
-                rows, cols, score = search_block(q, query_ids, np.ascontiguousarray(x.T), ids, k)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[rows]), pa.array(ids[cols]), pa.array(score)], names=["query_id", "vec_id", "score"])
-
-    # The query set meets all rows block by block; Spark deals the pairs of blocks to tasks.
-    pairs = candidates.select("candidates").repartition(tasks).crossJoin(queries).select("queries", "candidates")
-    found = pairs.mapInArrow(run, _RESULT)
+                yield from search(q, query_ids, *reversed(matrix(others)), k)
+
+    found = candidates.join(queries, ["dims", "group"]).select("queries", "candidates").mapInArrow(run, _RESULT)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
