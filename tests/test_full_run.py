@@ -7,7 +7,7 @@ import pytest
 from helpers import duck_rows, rows_of
 
 from tillroll.operators.features import CUSTOMER_FEATURES_SQL
-from tillroll.plans import clustering, features, segments
+from tillroll.plans import clustering, features, models, segments
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 
 
@@ -49,3 +49,4 @@ def test_approximate_quartiles_are_near_the_exact_ones(spark, sf001):
 def test_features_as_of_without_lines(spark, scratch):
     spark.createDataFrame([], INVOICE_LINES_SCHEMA).write.parquet(f"{scratch}/invoice_lines.parquet")
     assert features.features_as_of_job(spark, scratch).count() == 0
+    assert models.churn_model_job(spark, scratch).count() == 0

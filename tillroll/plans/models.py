@@ -64,7 +64,7 @@ def churn_training_set(lines: DataFrame, horizon_days: int = DEFAULT_CHURN_DAYS,
     timed = timed_rollup(lines, zone_safe).persist(StorageLevel.MEMORY_AND_DISK)
     last = timed.groupBy("customer_id").agg(F.max("invoice_ts").alias("last_ts"))
     anchor = timed.agg(F.max("invoice_ts")).first()[0]
-    cutoff = anchor - dt.timedelta(days=horizon_days)
+    cutoff = anchor - dt.timedelta(days=horizon_days) if anchor else dt.datetime.min
     feats = features_upto(timed, cutoff)
     later = last.select(
         F.col("customer_id").alias("CustomerID"),
@@ -104,9 +104,15 @@ def churn_model(training: DataFrame, seed: int = 42, num_trees: int = 60, max_de
 
 
 def churn_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and score the churn model; stores the scores and the held-out AUC."""
+    """Train and score the churn model; stores the scores and the held-out AUC.
+
+    Without purchases to learn from there are no rows.
+    """
     lines = read_invoice_lines(spark, tables_dir)
-    scored, auc = churn_model(churn_training_set(lines, zone_safe=not session_is_utc(spark)))
+    training = churn_training_set(lines, zone_safe=not session_is_utc(spark))
+    if training.isEmpty():
+        return training.select("CustomerID", "churned", F.lit(False).alias("held_out"), F.lit(0.0).alias("churn_probability"))
+    scored, auc = churn_model(training)
     log.info("churn model held-out AUC %.4f", auc)
     store.replace(spark.createDataFrame([(auc,)], "held_out_auc double"), "churn_model_quality")
     return store.replace(scored, "churn_scores")
