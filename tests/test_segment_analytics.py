@@ -3,10 +3,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import segments_frame
 from tillroll.operators import reporting as rep
 from tillroll.operators import statistics as st
 from tillroll.operators import summaries as sm
 from tillroll.operators.segmentation import standardize
+from tillroll.operators.separation import cluster_separation
 
 # Made-up stored segments: eight customers in three clusters, one without a
 # segment name and one without a lifetime value.
@@ -156,3 +158,14 @@ def test_table_profile(seg):
     got = {r["column_name"]: tuple(r) for r in st.table_profile(seg).collect()}
     assert got["clv_estimate"] == ("clv_estimate", "double", 7, 8, 8)
     assert got["recency_days"][1] == "int"
+
+
+def test_separation_of_lone_equal_and_single_clusters(spark):
+    def rows(*pairs):
+        return segments_frame(spark, [(i, float(x), 1, 1.0, 5, cluster, None, None, None) for i, (cluster, x) in enumerate(pairs)])
+
+    far = {r.Cluster: (r.num_rows, r.silhouette) for r in cluster_separation(rows((0, 1), (0, 2), (7, 900), (None, 5))).collect()}
+    assert far[7] == (1, 0.0) and far[0][0] == 2 and far[0][1] > 0.99
+    assert {r.silhouette for r in cluster_separation(rows((0, 3), (0, 3), (1, 3), (1, 3))).collect()} == {0.0}
+    assert [r.silhouette for r in cluster_separation(rows((0, 1), (0, 2))).collect()] == [None]
+    assert cluster_separation(rows((None, 1))).collect() == []

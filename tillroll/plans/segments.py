@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import reporting as rep
 from tillroll.operators import statistics as st
 from tillroll.operators import summaries as sm
+from tillroll.operators.separation import cluster_separation
 from tillroll.session import work_dir
 from tillroll.sources import store
 from tillroll.sources.files import publish_csv, read_csv
@@ -38,6 +39,11 @@ def cluster_segment_crosstab_job(spark: SparkSession, tables_dir: str) -> DataFr
     return sm.cluster_segment_crosstab(_seg(spark, tables_dir))
 
 
+def cluster_separation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How clearly the stored clusters differ, by mean silhouette."""
+    return cluster_separation(_seg(spark, tables_dir))
+
+
 def cluster_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-cluster means, sums and exact medians of the stored segments."""
     return sm.cluster_profile(_seg(spark, tables_dir), exact=True)
