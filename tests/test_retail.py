@@ -121,3 +121,13 @@ def test_lifetime_value_without_churn_and_by_recency(spark):
     lines = lines_frame(spark, [line("1", 1, "1/1/2024 9:00"), line("2", 1, "3/1/2024 9:00"), line("3", 2, "1/1/2024 9:00"), line("4", 2, "2/1/2024 9:00")])
     value = {r.CustomerID: r.CLV_Estimate for r in clv_estimate(lines).collect()}
     assert value[1] > value[2] > 0
+
+
+def test_unusual_lines_stand_out_from_their_product(spark):
+    # Made-up lines: usual ones, a slipped decimal point, an order a thousand times too large, and codes without a usual price.
+    usual = [("1", "12345", None, q, None, 2.0 + q / 10, 7, "x") for q in (1, 2, 3, 4) * 5]
+    odd = [("2", "12345", None, 2, None, 220.0, None, "x"), ("C3", "12345", None, -3000, None, 2.2, 7, "x"), ("4", "12345", None, 3, None, 0.02, 7, "x")]
+    other = [("5", "POSTAGE", None, 1, None, p, 7, "x") for p in (1.0, 1.0, 900.0)] + [("6", "12345", None, None, None, None, 7, "x"), ("7", "12345", None, 0, None, 0.0, 7, "x")]
+    found = {(r.invoice_no, r.unusual): r.times_usual > 1 for r in retail.unusual_lines(lines_frame(spark, usual + odd + other)).collect()}
+    assert found == {("2", "unit_price"): True, ("C3", "quantity"): True, ("4", "unit_price"): False}
+    assert retail.unusual_lines(lines_frame(spark, [])).collect() == []

@@ -172,6 +172,38 @@ def rfm_scores(features: DataFrame) -> DataFrame:
     return out.select("CustomerID", "RecencyDays", "NumOrders", "TotalSpend", *measures, cell.alias("rfm_cell"))
 
 
+def unusual_lines(lines: DataFrame, times: float = 10.0) -> DataFrame:
+    """Lines whose quantity or price is probably mistyped, next to what is usual for the product.
+
+    A value is unusual when it is at least ``times`` the product's median and
+    lies beyond three times the spread of its middle half, both as ratios, so a
+    product that wholesalers also buy has room for large orders. Prices may be
+    unusually low in the same way. Cancellations are judged by their units.
+    Service codes, which have no usual price, and zero values are left out. A line
+    that is unusual in both ways gives two rows.
+    """
+    goods = lines.where(F.col("stock_code").rlike("^[0-9]{5}")).withColumns({"units": F.abs(F.col("quantity").cast("double")), "price": F.col("unit_price")})
+    quartiles = [F.percentile_approx(F.when(F.col(c) > 0, F.col(c)), [0.25, 0.5, 0.75]).alias(f"usual_{c}") for c in ("units", "price")]
+    known = goods.join(goods.groupBy("stock_code").agg(*quartiles), "stock_code")
+
+    def factor(value: str) -> Column:
+        """How many times the usual value this one is, null when it is nothing unusual."""
+        low, middle, high = (F.col(f"usual_{value}")[i] for i in range(3))
+        room = F.greatest(F.pow(high / low, F.lit(3.0)), F.lit(1.0))
+        above = F.col(value) >= F.greatest(high * room, times * middle)
+        below = (F.lit(value) == "price") & (F.col(value) > 0) & (F.col(value) <= F.least(low / room, middle / times))
+        return F.when(above | below, F.col(value) / middle)
+
+    findings = F.array(*[F.struct(F.lit(name).alias("unusual"), F.col(f"usual_{c}")[1].alias("usual_value"), factor(c).alias("times_usual")) for c, name in (("units", "quantity"), ("price", "unit_price"))])
+    found = known.select(*lines.columns, F.explode(findings).alias("finding")).where("finding.times_usual IS NOT NULL")
+    return found.select(*lines.columns, "finding.*")
+
+
+def unusual_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored lines whose quantity or price is probably mistyped."""
+    return unusual_lines(read_invoice_lines(spark, tables_dir))
+
+
 def product_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold, cancelled and the cancellation rate of every stock code."""
     return product_returns(read_invoice_lines(spark, tables_dir))

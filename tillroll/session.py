@@ -3,7 +3,7 @@
 Jobs that write tables or cut lineage put their files under the shared folder
 the cluster names in ``spark.checkpoint.dir``. The setting is read from the
 session; only when it is unset (a laptop or a test) does :func:`work_dir`
-create a folder of its own and register it.
+create a folder of its own and register it; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -59,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
     sc.setCheckpointDir(local)
     return local
