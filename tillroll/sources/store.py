@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.session import fresh_dir
@@ -50,6 +51,29 @@ def append(df: DataFrame, table: str, schema: T.StructType | None = None) -> Dat
     return spark.table(table)
 
 
+def add_partition(df: DataFrame, table: str, column: str, value: str) -> None:
+    """Add ``df`` as the partition ``value`` of ``table`` in one step, unless that partition is there.
+
+    A job that is run again after a failure so adds its rows once. ``value`` must
+    need no escaping in a folder name. A missing table is created.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        empty = df.limit(0).withColumn(column, F.lit(""))
+        empty.write.partitionBy(column).option("path", fresh_dir(spark, table)).saveAsTable(table)
+    if value not in partitions(spark, table):
+        path = fresh_dir(spark, table)
+        df.write.parquet(path)
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION ({column} = '{value}') LOCATION '{path}'")
+
+
+def partitions(spark: SparkSession, table: str) -> set[str]:
+    """Values of a table's one partition column; none when there is no table."""
+    if not spark.catalog.tableExists(table):
+        return set()
+    return {r.partition.partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
 def upsert(updates: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     """Replace the rows whose keys occur in ``updates``, add the new keys, keep the rest.
 

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.timeparse import ntz_literal
 from tillroll.operators.features import anchor_of, customer_rollup, finish_features, identified_lines, invoice_rollup
-from tillroll.session import fresh_dir, session_is_utc
+from tillroll.session import session_is_utc
 from tillroll.sources import store
 from tillroll.sources.tables import FEATURES_SCHEMA, read_invoice_lines
 
@@ -82,18 +82,13 @@ def add_invoice_totals(lines: DataFrame, totals_table: str, cutoff: dt.datetime)
     """
     spark = lines.sparkSession
     received = F.col("received_at")
-    if not spark.catalog.tableExists(totals_table):
-        empty = invoice_rollup(identified_lines(lines.limit(0))).withColumn("cutoff", F.lit(""))
-        empty.write.partitionBy("cutoff").option("path", fresh_dir(spark, totals_table)).saveAsTable(totals_table)
-    earlier = [r.partition.removeprefix("cutoff=") for r in spark.sql(f"SHOW PARTITIONS {totals_table}").collect()]
-    this_run, last_run = cutoff.strftime(CUTOFF_FORMAT), max(earlier, default=None)
+    this_run, last_run = cutoff.strftime(CUTOFF_FORMAT), max(store.partitions(spark, totals_table), default=None)
     if last_run is None or this_run > last_run:
         new = received <= ntz_literal(cutoff)
         if last_run is not None:
             new = new & (received > ntz_literal(dt.datetime.strptime(last_run, CUTOFF_FORMAT)))
-        path = fresh_dir(spark, totals_table)
-        invoice_rollup(identified_lines(lines.where(new), zone_safe=not session_is_utc(spark))).write.parquet(path)
-        spark.sql(f"ALTER TABLE {totals_table} ADD PARTITION (cutoff = '{this_run}') LOCATION '{path}'")
+        totals = invoice_rollup(identified_lines(lines.where(new), zone_safe=not session_is_utc(spark)))
+        store.add_partition(totals, totals_table, "cutoff", this_run)
     return spark.table(totals_table)
 
 
