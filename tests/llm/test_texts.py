@@ -209,3 +209,15 @@ def test_unrelated_large_sets_share_no_signature():
     rng = np.random.default_rng(2)
     marks = np.concatenate([ngram_join.signatures(np.unique(rng.integers(0, 2**64, 3000, dtype=np.uint64)), 80) for _ in range(50)])
     assert len(np.unique(marks)) == len(marks)
+
+
+def test_spans_of_long_lists_are_those_of_short_ones(docs, monkeypatch):
+    # Made-up addresses and numbers, more than one run of spans holds.
+    monkeypatch.setattr(personal_data, "CHUNK", 3)
+    words = [w for i in range(20) for w in (f"é{i}", f"user{i}@mail.example", "or", f"10.0.0.{i}", f"call +1 (988) 555-24{i:02d}")]
+    text = " ".join(words)
+    found = personal_data.personal_spans(docs((1, text))).first()
+    assert [s.said for s in found.strict] == re.findall(r"\S+@\S+", text) + re.findall(r"10\.\S+", text) + re.findall(r"\+1 \S+ \S+", text)
+    assert all(text[s.start : s.end] == s.said for s in found.strict)
+    masked = re.sub(r"\S+@\S+", "<email>", re.sub(r"10\.\S+", "<ip>", re.sub(r"\+1 \S+ \S+", "<phone>", text)))
+    assert personal_data.mask_personal_data(docs((1, text))).first().text == masked

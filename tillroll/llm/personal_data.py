@@ -43,7 +43,10 @@ MOST_SENT_MASKS = 100_000
 LEAST_SEEDS = 4
 TRUSTED = 0.7
 
-_SPAN = "array<struct<kind:string,start:int,end:int,said:string,before:string>>"
+_ONE_SPAN = "struct<kind:string,start:int,end:int,said:string,before:string>"
+_SPAN = f"array<{_ONE_SPAN}>"
+# Long lists of spans are worked on in runs of so many.
+CHUNK = 256
 
 
 def _digits(x: Column) -> Column:
@@ -69,26 +72,63 @@ def _of(kind: str) -> Callable[[Column], Column]:
     return lambda span: span["kind"] == kind
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunks(items: Column) -> Column:
+    """A list as a list of runs of ``CHUNK`` items; an empty list is one empty run."""
+    last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / CHUNK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda c: F.slice(items, c * CHUNK + 1, F.lit(CHUNK)))
+
+
+def _scan(items: Column, kind: str, step: Callable[[Column, Column, Column], tuple[Column, Column]], view: Callable[[Column, Column], Column]) -> Column:
+    """Go through ``items`` carrying a place in the text; returns the last place (``at``) and the list of outputs (``out``).
+
+    ``step(at, item, view)`` gives the next place and an output of type ``kind``;
+    ``view(at, chunk)`` is computed once for each run of items. Adding to a list
+    copies it, so outputs are gathered run by run and long lists take linear time.
+    """
+    def run(at: Column, chunk: Column) -> Column:
+        def add(seen: Column) -> Callable[[Column, Column], Column]:
+            def one(done: Column, item: Column) -> Column:
+                place, out = step(done["at"], item, seen)
+                return F.struct(place.alias("at"), F.concat(done["out"], F.array(out)).alias("out"))
+            return one
+        start = F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+        return _with(view(at, chunk), lambda seen: F.aggregate(chunk, start, add(seen)))
+
+    def join(done: Column, chunk: Column) -> Column:
+        return _with(run(done["at"], chunk), lambda r: F.struct(r["at"].alias("at"), F.concat(done["out"], F.array(r["out"])).alias("out")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    done = F.aggregate(_with(items, _chunks), start, join)
+    return _with(done, lambda d: F.struct(d["at"].alias("at"), F.flatten(d["out"]).alias("out")))
+
+
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """Every match with its place, in characters, and the words before it."""
     gaps = F.split(text, pattern)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("out"))
 
-    def add(done: Column, one: Column) -> Column:
-        begin = done["at"] + F.length(one["gap"])
+    def step(at: Column, one: Column, _: Column) -> tuple[Column, Column]:
+        begin = at + F.length(one["gap"])
         end = begin + F.length(one["said"])
         before = F.lower(F.regexp_extract(F.substring(one["gap"], -60, 60), r"(?:\S+\s+){%d}$" % CONTEXT_WORDS, 0))
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), one["said"].alias("said"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
+        return end, F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), one["said"].alias("said"), before.alias("before"))
 
-    pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), found.alias("said"))
-    listed = F.aggregate(pairs, start, add)["out"]
+    pairs = _with(found, lambda said: F.arrays_zip(F.slice(gaps, F.lit(1), F.size(said)).alias("gap"), said.alias("said")))
+    listed = _scan(pairs, _ONE_SPAN, step, lambda at, chunk: F.lit(0))["out"]
     return F.when(text.rlike(pattern), listed).otherwise(F.array().cast(_SPAN))
 
 
+def _named(span: Column) -> Column:
+    return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+
 def _joined(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return F.array_join(F.transform(spans, _named), ",")
 
 
 def strict_spans(docs: DataFrame) -> DataFrame:
@@ -104,14 +144,27 @@ def strict_spans(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "version", F.concat(*KINDS).alias("strict"), loose.alias("loose"))
 
 
-def _outside(span: Column) -> Column:
-    return ~F.exists("strict", lambda t: (t["start"] < span["end"]) & (span["start"] < t["end"]))
+def _without(spans: Column, others: Column, clash: Callable[[Column, Column], Column]) -> Column:
+    """The spans that clash with none of the others; only spans that share a character can clash.
+
+    The others are put in order and looked up by runs, so that not every span meets every other one.
+    """
+    def ranged(run: Column) -> Column:
+        return F.struct(F.array_min(F.transform(run, lambda s: s["start"])).alias("start"), F.array_max(F.transform(run, lambda s: s["end"])).alias("end"), run.alias("run"))
+
+    def meets(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
+    placed = F.array_sort(F.transform(others, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    runs = F.transform(_with(placed, _chunks), ranged)
+    left = _with(runs, lambda rs: F.filter(spans, lambda s: ~F.exists(rs, lambda r: meets(r, s) & F.exists(r["run"], lambda t: meets(t, s) & clash(t, s)))))
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(left)
 
-def _outermost(span: Column) -> Column:
-    """Whether no longer span of the same kind in ``added`` holds this one."""
-    longer = lambda t: t["end"] - t["start"] > span["end"] - span["start"]
-    return ~F.exists("added", lambda t: (t["kind"] == span["kind"]) & (t["start"] <= span["start"]) & (span["end"] <= t["end"]) & longer(t))
+
+def _holds_whole(longer: Column, span: Column) -> Column:
+    """Whether a longer span of the same kind holds this one."""
+    inside = (longer["start"] <= span["start"]) & (span["end"] <= longer["end"])
+    return (longer["kind"] == span["kind"]) & inside & (longer["end"] - longer["start"] > span["end"] - span["start"])
 
 
 def _like(said: Column) -> dict[str, Column]:
@@ -150,7 +203,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     Strict spans come by kind, then place; places count characters, ends
     exclusive. ``added`` holds the strings that only their context gives away.
     """
-    found = parked(strict_spans(docs), "spans").withColumn("loose", F.filter("loose", _outside))
+    found = parked(strict_spans(docs), "spans").withColumn("loose", _without(F.col("loose"), F.col("strict"), lambda strict, loose: F.lit(True)))
     trusted = trusted_strings(found)
     loose = found.select("doc_id", "version", F.explode("loose").alias("s")).select("doc_id", "version", "s.*").drop("kind")
     like = F.lit(False)
@@ -158,7 +211,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
         like = like | ((F.col("kind") == kind) & can)
     span = F.struct("kind", "start", "end", "said", "before")
     added = loose.join(trusted, "before").where(like).groupBy("doc_id", "version").agg(F.collect_set(span).alias("added"))
-    added = added.withColumn("added", F.filter("added", _outermost))
+    added = added.withColumn("added", _without(F.col("added"), F.col("added"), _holds_whole))
     return found.join(parked(added, "added"), ["doc_id", "version"], "left").select(
         "doc_id", "version", "strict", F.coalesce("added", F.array().cast(_SPAN)).alias("added"))
 
@@ -168,19 +221,20 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     spans = F.array_sort(F.transform(F.concat("strict", "added"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     found = personal_spans(docs).select("doc_id", F.col("version").alias("__version"), spans.alias("__spans")).where(F.size("__spans") > 0).distinct()
 
-    def step(done: Column, s: Column) -> Column:
+    def view(at: Column, chunk: Column) -> Column:
+        # The part of the text that this run of spans cuts: finding a place takes time from the text's start.
+        return F.struct(at.alias("from"), F.substring("text", at + 1, F.greatest(F.element_at(chunk, -1)["start"] - at, F.lit(0))).alias("part"))
+
+    def step(at: Column, s: Column, seen: Column) -> tuple[Column, Column]:
         # A span that begins inside the one before it only moves the place where the text goes on.
-        fresh = s["start"] >= done["at"]
-        cut = F.substring("text", done["at"] + 1, s["start"] - done["at"])
-        piece = F.when(fresh, F.concat(cut, F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], F.array(piece)).alias("out"))
+        cut = F.substring(seen["part"], at - seen["from"] + 1, s["start"] - at)
+        return F.greatest(at, s["end"]), F.when(s["start"] >= at, F.concat(cut, F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
 
     found = parked(found, "masks")
     few = found.limit(MOST_SENT_MASKS + 1).count() <= MOST_SENT_MASKS
     joined = docs.withColumn("__version", F.xxhash64("text")).join(F.broadcast(found) if few else found, ["doc_id", "__version"], "left")
-    done = F.aggregate("__spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), step)
-    masked = joined.withColumn("__done", done).withColumn(
-        "text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join("__done.out", ""), F.substring("text", F.col("__done.at") + 1, F.length("text")))))
+    masked = _with(_scan(F.col("__spans"), "string", step, view), lambda done: F.concat(F.array_join(done["out"], ""), F.substring("text", done["at"] + 1, F.length("text"))))
+    masked = joined.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.when(F.col("__spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return masked.select(*docs.columns)
@@ -195,5 +249,5 @@ def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         *[F.size(F.filter("strict", _of(k))).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(_joined(F.col("strict")), 256).alias("base_sha256"),
-        _joined(F.array_sort(F.array_distinct(placed))).alias("spans"),
+        F.array_join(F.array_distinct(F.transform(F.array_sort(placed), _named)), ",").alias("spans"),
     )
