@@ -99,6 +99,26 @@ def test_scores_do_not_depend_on_neighbours():
     assert (quality.fit_quality(["a", "b"], [1, 1]).score(texts) == 0.5).all()
 
 
+@pytest.mark.parametrize("length", [1, 255, 256, 257, 1024, 1025, 1151, 1152, 1153, 5000])
+def test_long_texts_score_like_short_ones(monkeypatch, length):
+    rng = np.random.default_rng(length)
+    text = (b"so it goes, so it goes. " * 300 + rng.integers(1, 127, 5000, np.uint8).tobytes())[-length - 900 :][:length]
+    net = quality.ByteNetwork()
+    whole = net.forward([text])[0][0]
+    monkeypatch.setattr(quality, "SLICE", 4 * quality.HALF)
+    assert net.forward_long(text) == pytest.approx(whole, abs=1e-4)
+    assert net.score([text.decode(), "x"]) == pytest.approx([1 / (1 + np.exp(-whole)), net.score(["x"])[0]], abs=1e-4)
+
+
+def test_training_sample_is_full_when_most_texts_are_long(spark, docs):
+    from tillroll.llm.common import training_sample
+
+    texts = docs(*((i, "short" if i % 10 == 0 else "long" * 10) for i in range(400)), (400, None))
+    labels = spark.createDataFrame([(i, i % 20 // 10) for i in range(401)], "doc_id bigint, quality int")
+    rows = training_sample(texts, labels, "quality", 12, 20).collect()
+    assert len(rows) == 12 and {r.text for r in rows} == {"short"} and {r.label for r in rows} == {0, 1}
+
+
 def test_toxicity_from_blank_texts_scores_close_to_zero():
     from tillroll.llm.toxicity import fit_toxicity
 

@@ -53,11 +53,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, m
 
     The choice follows a hash of the id, so it is the same on every run.
     Texts over ``most_chars`` characters are not learned from (they are still
-    scored). Both bounds keep what reaches the Spark driver small.
+    scored); others take their place. Both bounds keep what reaches the Spark
+    driver small.
     """
     known = labels.where(F.col(label).isNotNull() & ~held_out()).select("doc_id", F.col(label).cast("int").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", "text").where(F.length("text").between(1, most_chars))
+    chosen = known.join(texts.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
 

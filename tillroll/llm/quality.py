@@ -30,7 +30,7 @@ HALF = 128
 # A byte whose four-byte group was last seen this close before counts as a symbol of its own.
 REPEATS = range(2, 21)
 GAP = 24
-# Bytes of text that one pass works on; each takes some 60 bytes of memory.
+# Bytes of text that one pass works on, a multiple of HALF; each takes some 60 bytes of memory.
 SLICE = 1 << 20
 
 
@@ -49,28 +49,46 @@ class ByteNetwork:
         return [self.table, self.hidden, self.hidden_bias, self.out, self.out_bias]
 
     @staticmethod
-    def symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Symbols of all texts with gaps between them, each text's start and length (1 at least)."""
-        gap = bytes(GAP)
-        raw = np.frombuffer(gap + gap.join([t or b"\0" for t in texts]) + gap, np.uint8)
-        lengths = np.array([max(1, len(t)) for t in texts])
-        starts = GAP + np.cumsum(lengths + GAP) - (lengths + GAP)
-        wide = raw.astype(np.uint32)
+    def symbols(raw: bytes) -> np.ndarray:
+        """Each byte's symbol; the last three are never repeats."""
+        seen = np.frombuffer(raw, np.uint8)
+        wide = seen.astype(np.uint32)
         group = wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24
-        again = np.zeros(len(raw), bool)
+        again = np.zeros(len(seen), bool)
         for k in REPEATS:
             again[k:-3] |= group[k:] == group[:-k]
-        return raw + again * np.int64(256), starts, lengths
+        return seen + again * np.int64(256)
 
     def forward(self, texts: list[bytes]) -> tuple[np.ndarray, tuple]:
         """Log-odds of quality 1 for each text, and what the backward pass needs."""
-        symbols, starts, lengths = self.symbols(texts)
+        gap = bytes(GAP)
+        lengths = np.array([max(1, len(t)) for t in texts])
+        starts = GAP + np.cumsum(lengths + GAP) - (lengths + GAP)
+        most, seen = self.strongest(gap + gap.join([t or b"\0" for t in texts]) + gap, starts, lengths)
+        return most @ self.out + self.out_bias[0], seen
+
+    def forward_long(self, text: bytes) -> np.float32:
+        """Log-odds of one text of any length, read window by window; only the strongest responses are kept.
+
+        Windows overlap by half a chunk and see the bytes around them, so they give the chunks of the whole text.
+        """
+        most = np.full(HIDDEN, -np.inf, np.float32)
+        padded = memoryview(bytes(GAP) + text + bytes(GAP))
+        for begin in range(0, max(1, len(text) - HALF), SLICE):
+            size = min(len(text) - begin, SLICE + HALF)
+            found, _ = self.strongest(padded[begin : begin + size + 2 * GAP], np.array([GAP]), np.array([size]))
+            np.maximum(most, found[0], out=most)
+        return most @ self.out + self.out_bias[0]
+
+    def strongest(self, raw: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """Each hidden unit's strongest response in every text of ``raw``, and what the backward pass needs."""
+        symbols = self.symbols(raw)
         response = self.table[0][symbols[: len(symbols) - WIDTH]]
         for j in range(1, WIDTH):
             response += self.table[j][symbols[j : len(symbols) - WIDTH + j]]
         np.maximum(response, 0, out=response)
         halves = -(-lengths // HALF)
-        text = np.repeat(np.arange(len(texts)), halves)
+        text = np.repeat(np.arange(len(lengths)), halves)
         place = np.arange(len(text)) - np.repeat(np.cumsum(halves) - halves, halves)
         begin = starts[text] + place * HALF
         size = np.minimum(HALF, lengths[text] - place * HALF)
@@ -84,9 +102,9 @@ class ByteNetwork:
         count = (size[chunk] + size[other] * with_next[:, 0])[:, None].astype(np.float32)
         mean = (sums[chunk] + sums[other] * with_next) / count
         units = np.maximum(mean @ self.hidden + self.hidden_bias, 0)
-        first = np.searchsorted(text[chunk], np.arange(len(texts)))
+        first = np.searchsorted(text[chunk], np.arange(len(lengths)))
         most = np.maximum.reduceat(units, first, axis=0)
-        return most @ self.out + self.out_bias[0], (symbols, response, text, begin, size, chunk, other, with_next, count, mean, units, first, most)
+        return most, (symbols, response, text, begin, size, chunk, other, with_next, count, mean, units, first, most)
 
     def gradients(self, slope: np.ndarray, seen: tuple) -> list[np.ndarray]:
         """Gradients of the parameters, given the loss's slope for each text's log-odds."""
@@ -107,7 +125,13 @@ class ByteNetwork:
         return [table, mean.T @ d_units, d_units.sum(0), most.T @ slope, slope.sum(keepdims=True)]
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.forward([(t or "").encode() for t in texts])[0].astype(float), -60, 60)))
+        raw = [(t or "").encode() for t in texts]
+        short = np.array([len(t) <= SLICE for t in raw], bool)
+        z = np.empty(len(raw))
+        if short.any():
+            z[short] = self.forward([t for t in raw if len(t) <= SLICE])[0]
+        z[~short] = [self.forward_long(t) for t in raw if len(t) > SLICE]
+        return 1 / (1 + np.exp(-np.clip(z, -60, 60)))
 
 
 def fit_quality(texts: list[str], labels: list[int]) -> ByteNetwork:
