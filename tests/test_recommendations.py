@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
+
 from helpers import lines_frame
+from tillroll.plans import recommendations
 from tillroll.plans.recommendations import product_recommendations
 
 CUTOFF = dt.datetime(2024, 6, 1)
@@ -39,3 +43,17 @@ def test_few_products_and_no_lines(spark):
     assert [tuple(r) for r in recommended.collect()] == [(2, 1, "10000", True)] and tuple(shares.first()) == (1.0, 1.0)
     recommended, shares = product_recommendations(few.limit(0))
     assert recommended.collect() == [] and tuple(shares.first()) == (None, None)
+
+
+def test_only_lacked_products_are_listed(monkeypatch):
+    monkeypatch.setattr(recommendations, "MOST_RATINGS", 100)
+    rng = np.random.default_rng(1)
+    products, people, ranks = rng.normal(size=(40, 4)).astype("f4"), rng.normal(size=(9, 4)).astype("f4"), rng.permutation(40) + 1
+    has = [sorted(rng.choice(ranks, n, replace=False).tolist()) for n in (1, 5, 20, 31, 35, 39, 40, 2, 3)]
+    buyers = pa.table({"customer": range(100, 109), "features": people.tolist(), "has": has})
+    found = recommendations._best_lacked(buyers, pa.table({"rank": ranks, "features": products.tolist()})).to_pylist()
+    expected = []
+    for c in range(9):
+        lacked = sorted((-float(people[c] @ products[i]), int(ranks[i])) for i in range(40) if ranks[i] not in has[c])[:10]
+        expected += [{"customer": 100 + c, "place": k, "rank": rank} for k, (_, rank) in enumerate(lacked, 1)]
+    assert found == expected

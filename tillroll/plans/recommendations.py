@@ -9,8 +9,9 @@ best-seller list, which needs no model.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,12 @@ HELD_OUT_DAYS = 90
 TRAITS = 4
 # Customers are numbered in so many groups, so that no task has to order them all.
 NUMBERING_GROUPS = 1000
+# Purchases that one block of the factorisation holds, customers rated together, and ratings held at a time.
+BLOCK_PURCHASES = 5_000_000
+GROUP_CUSTOMERS = 1000
+MOST_RATINGS = 1 << 22
+
+_PLACED = "customer int, place int, rank int"
 
 
 def first_purchases(lines: DataFrame) -> DataFrame:
@@ -67,29 +74,56 @@ def product_recommendations(lines: DataFrame, cutoff: dt.datetime | None = None)
     bought = pairs.where("first_ts IS NOT NULL").join(products, "stock_code").join(customers, "customer_id")
     bought = store.parked(bought.select("customer", "rank", (F.col("first_ts") > ntz_literal(cutoff)).alias("later")), "purchases")
 
-    likely = _likely_products(bought.where("NOT later"), customers)
-    fresh = likely.join(bought, ["customer", "rank"], "left").where("later IS NULL OR later")
-    place = F.row_number().over(Window.partitionBy("customer").orderBy(F.desc("rating"), "rank"))
-    chosen = fresh.withColumn("place", place).where(F.col("place") <= PLACES)
+    chosen = _likely_products(bought.where("NOT later"), customers.count())
+    chosen = chosen.join(bought.where("later"), ["customer", "rank"], "left")
     named = chosen.join(customers, "customer").join(products, "rank")
     result = store.parked(named.select(F.col("customer_id").alias("CustomerID"), "place", "stock_code", F.coalesce("later", F.lit(False)).alias("bought_later")), "recommendations")
     share = result.agg(F.avg(F.col("bought_later").cast("double")).alias("bought_later"))
     return result, attach_scalars(share, _best_seller_share(bought, products.count()))
 
 
-def _likely_products(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each customer's best rated products, enough of them to leave ten that the customer lacks."""
+def _likely_products(purchases: DataFrame, customers: int) -> DataFrame:
+    """The best rated products that each customer lacks, with their place.
+
+    Customers are rated in groups, each next to the traits of the whole catalogue.
+    """
     spark = purchases.sparkSession
-    if purchases.isEmpty():
-        return spark.createDataFrame([], "customer int, rank int, rating float")
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bought = purchases.count()
+    if not bought:
+        return spark.createDataFrame([], _PLACED)
+    blocks = max(10, bought // BLOCK_PURCHASES)
     als = ALS(userCol="customer", itemCol="rank", ratingCol="bought", implicitPrefs=True, rank=TRAITS, alpha=1.0, regParam=0.1, seed=1, numUserBlocks=blocks, numItemBlocks=blocks)
     model = als.fit(purchases.select("customer", "rank", F.lit(1.0).alias("bought")))
-    # Customers with many purchases need longer lists: one length for each power of eight.
-    power = F.ceil(F.log(8.0, F.col("products"))).cast("int")
-    powers = sorted(r[0] for r in customers.select(power).distinct().collect())
-    lists = [model.recommendForUserSubset(customers.where(power == p), PLACES + 8**p) for p in powers]
-    return reduce(DataFrame.union, lists).select("customer", F.inline("recommendations"))
+    groups = customers // GROUP_CUSTOMERS + 1
+    has = purchases.groupBy("customer").agg(F.collect_list("rank").alias("has"))
+    buyers = model.userFactors.withColumnRenamed("id", "customer").join(has, "customer").withColumn("group", F.pmod(F.xxhash64("customer"), F.lit(groups)))
+    catalogue = model.itemFactors.select(F.explode(F.expr(f"sequence(0L, {groups - 1}L)")).alias("for_group"), F.col("id").alias("rank"), "features")
+    return buyers.groupBy("group").cogroup(catalogue.groupBy("for_group")).applyInArrow(_best_lacked, _PLACED)
+
+
+def _best_lacked(buyers: pa.Table, catalogue: pa.Table) -> pa.Table:
+    """The best rated products that each of the buyers lacks, equal ratings by rank."""
+    ranks = catalogue["rank"].to_numpy()
+    order = np.argsort(ranks)
+    ranks, products = ranks[order], _traits(catalogue)[order]
+    people, has, most = _traits(buyers), buyers["has"].to_pylist(), min(PLACES, len(ranks))
+    found = [(np.zeros(0, np.int64),) * 3]
+    step = max(1, MOST_RATINGS // len(ranks))
+    for first in range(0, len(people), step):
+        ratings = people[first : first + step] @ products.T
+        for row, own in zip(ratings, has[first : first + step], strict=True):
+            row[np.searchsorted(ranks, own)] = -np.inf
+        best = np.sort(np.argpartition(-ratings, most - 1)[:, :most])
+        rated = np.take_along_axis(ratings, best, 1)
+        by_rating = np.argsort(-rated, kind="stable")
+        who, place = np.nonzero(np.isfinite(np.take_along_axis(rated, by_rating, 1)))
+        found.append((who + first, place + 1, ranks[np.take_along_axis(best, by_rating, 1)[who, place]]))
+    who, place, rank = map(np.concatenate, zip(*found, strict=True))
+    return pa.table({"customer": buyers["customer"].to_numpy()[who], "place": place.astype(np.int32), "rank": rank.astype(np.int32)})
+
+
+def _traits(table: pa.Table) -> np.ndarray:
+    return table["features"].combine_chunks().flatten().to_numpy().reshape(-1, TRAITS)
 
 
 def _best_seller_share(bought: DataFrame, catalogue: int) -> DataFrame:
