@@ -60,6 +60,8 @@ def test_feature_stream_resumes_after_stop(spark, sf0001, scratch):
     lines = read_invoice_lines(spark, sf0001)
     run_in_two_parts(spark, lines, scratch, lambda stream, ck: sf.start_feature_stream(stream, "live_features", ck))
     assert rows_of(spark.table("live_features")) == rows_of(customer_features(lines))
+    # A small table is one file, not one for every shuffle partition.
+    assert len(spark.table("live_features").inputFiles()) == 1
 
 
 def test_invalid_time_stops_the_feature_stream(spark, sf0001, scratch):

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tillroll session should carry: adaptive execution for runtime
 # coalescing and skew splitting, and a UTC session zone so that zone-free
@@ -80,3 +80,12 @@ def session_is_utc(spark: SparkSession) -> bool:
     """True when the session zone has no offset and no daylight saving."""
     zone = spark.conf.get("spark.sql.session.timeZone", "UTC") or "UTC"
     return zone.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "ETC/GMT", "+00:00")
+
+
+def plan_by_size(batch: DataFrame) -> None:
+    """Let Spark fit partitions and joins to the size of a stream's micro-batch.
+
+    Spark switches this off in the session that each stream has of its own, as
+    keyed state needs a fixed number of partitions. Call it only in streams without state.
+    """
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")

@@ -1,12 +1,11 @@
 """Customer features kept current from invoice lines that arrive over time.
 
-As a stream, Spark's keyed state holds each customer's running totals and the
-(customer, invoice) pairs already counted, so an invoice spread over several
-micro-batches is one order and each micro-batch costs its own lines, not the
-history. RecencyDays counts from the latest invoice time seen so far and so
-changes for every customer as new lines arrive: each micro-batch replaces the
-stored features as a whole, in one step. A micro-batch that is replayed after a
-stop stores the same rows again.
+As a stream, each micro-batch adds one partition to a table of invoice totals
+that belongs to the stream, so an invoice spread over several micro-batches is
+one order and old lines are never read again. RecencyDays counts from the latest
+invoice time seen so far and so changes for every customer as new lines arrive:
+each micro-batch replaces the stored features as a whole, in one step. A
+micro-batch that is replayed after a stop finds its partition and adds nothing.
 
 As scheduled runs, each run adds one partition to a table of invoice totals,
 named for the run's cutoff. That partition holds only what the lines received
@@ -28,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.timeparse import ntz_literal
 from tillroll.operators.features import anchor_of, customer_rollup, finish_features, identified_lines, invoice_rollup
-from tillroll.session import session_is_utc
+from tillroll.session import plan_by_size, session_is_utc
 from tillroll.sources import store
 from tillroll.sources.tables import FEATURES_SCHEMA, read_invoice_lines
 
@@ -36,40 +35,27 @@ from tillroll.sources.tables import FEATURES_SCHEMA, read_invoice_lines
 CUTOFF_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
-def running_totals(lines_stream: DataFrame) -> DataFrame:
-    """Exact spend, distinct invoices and last purchase per customer, over all lines so far."""
-    lines = identified_lines(lines_stream, zone_safe=not session_is_utc(lines_stream.sparkSession))
-    amounts = lines.select("customer_id", "amount", "rest", "invoice_ts", F.lit(0).alias("first_seen"))
-    invoices = lines.where("invoice_no IS NOT NULL").select("customer_id", "invoice_no").dropDuplicates()
-    orders = invoices.select("customer_id", F.lit(1).alias("first_seen"))
-    return (
-        amounts.unionByName(orders, allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(
-            F.sum("amount").alias("spend"),
-            F.sum("rest").alias("rest"),
-            F.sum("first_seen").alias("orders"),
-            F.max("invoice_ts").alias("last_ts"),
-        )
-    )
-
-
 def start_feature_stream(lines_stream: DataFrame, features_table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps ``features_table`` current.
 
-    An identified line with invalid time text stops it with an error.
+    An identified line with invalid time text stops it with an error. After a
+    stop the catalog must still have the stream's table of invoice totals.
     """
 
     spark = lines_stream.sparkSession
 
-    def refresh(customers: DataFrame, batch_id: int) -> None:
-        customers = customers.persist()
-        store.replace(finish_features(customers, anchor_of(customers)), features_table, FEATURES_SCHEMA)
-        spark.catalog.refreshTable(features_table)  # the stream runs in a session of its own
-        customers.unpersist()
-
-    writer = running_totals(lines_stream).writeStream.outputMode("complete").foreachBatch(refresh)
-    writer = writer.option("checkpointLocation", checkpoint)
+    def refresh(lines: DataFrame, batch_id: int) -> None:
+        plan_by_size(lines)
+        own = lines.sparkSession  # the stream runs in a session of its own
+        totals_table = "invoice_totals_" + own.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "_")
+        if batch_id > 0 and not own.catalog.tableExists(totals_table):
+            raise ValueError(f"{totals_table} is missing, which has what the stream counted before")
+        totals = invoice_rollup(identified_lines(lines, zone_safe=not session_is_utc(own)))
+        store.add_partition(totals, totals_table, "batch", str(batch_id))
+        replace_features(own.table(totals_table), features_table)
+        spark.catalog.refreshTable(features_table)
+
+    writer = lines_stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -92,16 +78,18 @@ def add_invoice_totals(lines: DataFrame, totals_table: str, cutoff: dt.datetime)
     return spark.table(totals_table)
 
 
-def refresh_features(lines: DataFrame, totals_table: str, features_table: str, cutoff: dt.datetime) -> DataFrame:
-    """One scheduled run: count the lines received up to ``cutoff`` and replace the stored features."""
-    runs = add_invoice_totals(lines, totals_table, cutoff)
-    invoices = runs.groupBy("customer_id", "invoice_no").agg(
+def replace_features(totals: DataFrame, features_table: str) -> DataFrame:
+    """Replace the stored features by those of all invoice totals."""
+    invoices = totals.groupBy("customer_id", "invoice_no").agg(
         F.sum("spend").alias("spend"), F.sum("rest").alias("rest"), F.max("last_ts").alias("last_ts")
     )
-    customers = customer_rollup(invoices).persist()
-    stored = store.replace(finish_features(customers, anchor_of(customers)), features_table, FEATURES_SCHEMA)
-    customers.unpersist()
-    return stored
+    customers = store.parked(customer_rollup(invoices), "customer-totals")
+    return store.replace(finish_features(customers, anchor_of(customers)), features_table, FEATURES_SCHEMA)
+
+
+def refresh_features(lines: DataFrame, totals_table: str, features_table: str, cutoff: dt.datetime) -> DataFrame:
+    """One scheduled run: count the lines received up to ``cutoff`` and replace the stored features."""
+    return replace_features(add_invoice_totals(lines, totals_table, cutoff), features_table)
 
 
 def run_cutoffs(lines: DataFrame, runs: int) -> list[dt.datetime]:
