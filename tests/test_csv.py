@@ -1,11 +1,13 @@
 import csv
 import datetime as dt
+import glob
 
 import pandas as pd
 
-from helpers import rows_of, segments_frame
+from helpers import lines_frame, rows_of, segments_frame
 from tillroll.plans.loads import invoice_csv_roundtrip
 from tillroll.plans.segments import segments_file_export
+from tillroll.sources import files
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 
 # Made-up product texts that stress the CSV format: accents, a non-breaking
@@ -39,6 +41,13 @@ def test_latin1_roundtrip_keeps_every_value(spark, scratch):
     assert "CAFÉ".encode("latin-1") in raw and b'"LAMP 12"", RED"' in raw
 
 
+def test_an_extract_is_cut_into_files_of_bounded_length(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_FILE", 2)
+    lines = lines_frame(spark, [(str(i), "x", 'made-up "text",\n', i, None, 1.0, i, "x") for i in range(5)]).coalesce(1)
+    assert rows_of(invoice_csv_roundtrip(lines, f"{scratch}/csv")) == rows_of(lines)
+    assert len(glob.glob(f"{scratch}/csv/*.csv")) == 3
+
+
 def test_roundtrip_of_the_line_table(spark, sf0001, scratch):
     from tillroll.sources.tables import read_invoice_lines
     from pyspark.sql import functions as F
