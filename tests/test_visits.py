@@ -17,6 +17,8 @@ def test_streamed_visits_equal_the_whole_table(spark, sf0001, scratch):
     expected, _ = duck_rows(sf0001, SHOPPING_VISITS_SQL)
     assert rows_of(shopping_visits(spark.table("visit_orders"))) == expected
     assert len(store.partitions(spark, "visit_orders")) == spark.table("visit_orders").select("batch").distinct().count() > 2
+    # Each small micro-batch adds one file, not one for every shuffle partition.
+    assert len(spark.table("visit_orders").inputFiles()) == len(store.partitions(spark, "visit_orders"))
 
 
 def test_visits_by_hand(spark):

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import money_value
 from tillroll.operators.features import identified_lines
-from tillroll.session import session_is_utc
+from tillroll.session import plan_by_size, session_is_utc
 from tillroll.sources import store
 
 VISIT_GAP = dt.timedelta(hours=4)
@@ -40,6 +40,7 @@ def start_visit_stream(lines_stream: DataFrame, orders_table: str, checkpoint: s
     """
 
     def add(lines: DataFrame, batch_id: int) -> None:
+        plan_by_size(lines)
         stream_id = lines.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store.add_partition(timed_orders(lines), orders_table, "batch", f"{stream_id}-{batch_id}")
 
