@@ -72,6 +72,12 @@ def test_cohort_retention(spark):
     ]
 
 
+def test_cohort_retention_reads_the_lines_once(spark, scratch):
+    lines_frame(spark, [line("1", 1), line("2", 2)]).write.parquet(f"{scratch}/lines")
+    found = retail.cohort_retention(spark.read.parquet(f"{scratch}/lines"))
+    assert found.count() == 1 and not any(f"{scratch}/lines" in file for file in found.inputFiles())
+
+
 def test_rfm_scores(spark, sf0001):
     rows = [(i, float(i), 1 if i < 6 else i, 1.0, 100 - i if i else None) for i in range(10)]
     got = {r.CustomerID: r for r in retail.rfm_scores(spark.createDataFrame(rows, FEATURES_SCHEMA)).collect()}

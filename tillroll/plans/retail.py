@@ -14,6 +14,7 @@ from tillroll.functions.timeparse import parse_invoice_time, require_valid_time
 from tillroll.operators.features import customer_features, identified_lines
 from tillroll.operators.scalars import attach_scalars
 from tillroll.session import fresh_dir, session_is_utc
+from tillroll.sources.store import parked
 from tillroll.sources.tables import read_invoice_lines
 
 
@@ -124,7 +125,7 @@ def cohort_retention(lines: DataFrame, zone_safe: bool = False) -> DataFrame:
     returning customer have 0.
     """
     bought = identified_lines(lines, zone_safe).where(F.col("invoice_ts").isNotNull())
-    months = bought.select("customer_id", F.trunc("invoice_ts", "month").alias("month")).distinct()
+    months = parked(bought.select("customer_id", F.trunc("invoice_ts", "month").alias("month")).distinct(), "purchase-months")
     first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     later = F.round(F.months_between("month", "cohort_month")).cast("int")
     active = (
