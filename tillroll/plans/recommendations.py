@@ -91,7 +91,7 @@ def _likely_products(purchases: DataFrame, customers: int) -> DataFrame:
     bought = purchases.count()
     if not bought:
         return spark.createDataFrame([], _PLACED)
-    blocks = max(10, bought // BLOCK_PURCHASES)
+    blocks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(10, bought // BLOCK_PURCHASES))
     als = ALS(userCol="customer", itemCol="rank", ratingCol="bought", implicitPrefs=True, rank=TRAITS, alpha=1.0, regParam=0.1, seed=1, numUserBlocks=blocks, numItemBlocks=blocks)
     model = als.fit(purchases.select("customer", "rank", F.lit(1.0).alias("bought")))
     groups = customers // GROUP_CUSTOMERS + 1
