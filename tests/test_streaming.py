@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from tillroll.operators.features import customer_features
 from tillroll.operators.ingest import parse_lines, typed_lines
 from tillroll.plans.loads import segments_upsert
 from tillroll.sources import store
-from tillroll.sources.tables import INVOICE_LINES_SCHEMA, SEGMENT_UPDATES_SCHEMA, read_invoice_lines, read_segment_updates, read_segments
+from tillroll.sources.tables import INVOICE_LINES_SCHEMA, SEGMENT_UPDATES_SCHEMA, SEGMENTS_SCHEMA, read_invoice_lines, read_segment_updates, read_segments
 from tillroll.streaming import features as sf
 from tillroll.streaming import ingest as si
 from tillroll.streaming import segments as ss
@@ -102,3 +103,20 @@ def test_segment_stream_newest_wins_in_any_order(spark, sf0001, scratch):
         spark, newest_first, scratch, lambda stream, ck: ss.start_segment_stream(stream, "live_segments", ck), SEGMENT_UPDATES_SCHEMA
     )
     assert rows_of(spark.table("live_segments")) == expected
+
+
+def test_segment_stream_keeps_no_files_for_each_shuffle_partition(spark, scratch):
+    at = dt.datetime(2025, 1, 1)
+    segments = spark.createDataFrame([(c, 1.0, 1, 1.0, 5, 0, "Low", 2.0, "Gold") for c in range(40)], SEGMENTS_SCHEMA)
+    store.replace(segments, "few_segments")
+    # Customer 1's newest update comes first, customer 50 is new, and a row without a customer counts for nobody.
+    for i, rows in enumerate(([(1, 9.0, 9, 1.0, 1, 2, at + dt.timedelta(days=2))], [(1, 3.0, 3, 1.0, 1, 1, at), (50, 4.0, 4, 1.0, 1, 3, at), (None, 5.0, 5, 1.0, 1, 3, at)])):
+        spark.createDataFrame(rows, SEGMENT_UPDATES_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/part-{i}")
+        stream = spark.readStream.schema(SEGMENT_UPDATES_SCHEMA).parquet(f"{scratch}/landing/*")
+        ss.start_segment_stream(stream, "few_segments", f"{scratch}/checkpoint").awaitTermination()
+    live = spark.table("few_segments")
+    changed = live.where("cluster > 0").select("customer_id", "total_spend", "segment")
+    assert rows_of(changed) == rows_of(spark.createDataFrame([(1, 9.0, "Gold"), (50, 4.0, None)], changed.schema))
+    assert live.count() == 41
+    # Each micro-batch would write files for every shuffle partition there, however few its updates.
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
