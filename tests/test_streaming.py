@@ -92,6 +92,19 @@ def test_ingest_stream_writes_each_line_once(spark, sf0001, scratch):
     assert si.read_quarantine(spark, out).count() == bad[0][0] > 0
 
 
+def test_ingest_stream_writes_lines_of_every_time_status_without_sorting_them(spark, scratch):
+    # Made-up lines: a valid, a missing and an invalid time.
+    times = ("3/5/2023 8:22", None, "31/31/2023 99:99")
+    lines = [("1", "A", "pen", 1, t, 2.0, 1, "France", dt.datetime(2023, 3, 5)) for t in times]
+    spark.createDataFrame(lines, INVOICE_LINES_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/part-0")
+    stream = spark.readStream.schema(INVOICE_LINES_SCHEMA).parquet(f"{scratch}/landing/*")
+    si.start_ingest_stream(stream, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert si.read_typed(spark, f"{scratch}/out").where("invoice_ts IS NULL").count() == 2
+    assert [r.invoice_date for r in si.read_quarantine(spark, f"{scratch}/out").collect()] == [times[2]]
+    # Folders by status would need the lines of each task in order of status.
+    assert len([f for f in os.listdir(f"{scratch}/out") if f.endswith(".parquet")]) == 1
+
+
 def test_segment_stream_newest_wins_in_any_order(spark, sf0001, scratch):
     segments, updates = read_segments(spark, sf0001), read_segment_updates(spark, sf0001)
     store.replace(segments, "batch_segments")
